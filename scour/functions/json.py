@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scour.functions.text import col_of
+from scour.operators.compute import with_computed
 
 _END = "__scour_end_of_object__"
 
@@ -64,11 +65,11 @@ def with_json_object(df: DataFrame, text: Column | str, schema: T.StructType | S
     """Add column ``name``: the fields of ``schema`` when ``text`` is exactly one JSON
     object, else NULL. With ``only_if``, rows where it is not true are not parsed.
 
-    The parse is kept in a column of its own before it is checked, so each line is
-    parsed once however many fields are read from the result.
+    The parse is produced by :func:`scour.operators.compute.with_computed`, so each
+    line is parsed once however many fields, filters and checks read the result.
     """
     parsed = parse_wrapped(text, schema)
     if only_if is not None:
         parsed = F.when(only_if, parsed)
     tmp = f"__{name}_parsed"
-    return df.withColumn(tmp, parsed).withColumn(name, object_of(F.col(tmp))).drop(tmp)
+    return with_computed(df, tmp, parsed).withColumn(name, object_of(F.col(tmp))).drop(tmp)
