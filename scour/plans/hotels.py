@@ -131,7 +131,7 @@ def hotel_export_malformed(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- row filters and audits
 
-def _sparse_rule() -> Column:
+def sparse_rule() -> Column:
     return first_failing_rule([("malformed", F.col("kind") == "malformed"),
                                ("sparse", missing_count() > MAX_MISSING)])
 
@@ -163,7 +163,7 @@ def _audit(lines: DataFrame, rule: Column, reject_names: tuple[str, ...]) -> Dat
 
 def hotels_drop_sparse_audit(spark: SparkSession, root: str) -> DataFrame:
     """Header lines skipped, data lines, and those rejected (malformed, sparse) or kept."""
-    return _audit(_lines(spark, root), _sparse_rule(), ("malformed", "sparse"))
+    return _audit(_lines(spark, root), sparse_rule(), ("malformed", "sparse"))
 
 
 def hotels_require_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +181,7 @@ def hotels_require_ratings_audit(spark: SparkSession, root: str) -> DataFrame:
 def hotels_sparse_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Data lines that hotels_drop_sparse rejects, with the reason and the counts."""
     staged = split_hotel_lines(_lines(spark, root)).filter(F.col("kind").isin("data", "malformed"))
-    staged = staged.withColumn("reason", _sparse_rule()).filter(F.col("reason").isNotNull())
+    staged = staged.withColumn("reason", sparse_rule()).filter(F.col("reason").isNotNull())
     return once_per_line(staged, "line", "reason", "field_count",
                          F.when(F.col("kind") == "data", missing_count()).cast("int").alias("missing_count"),
                          keep_key=True)
