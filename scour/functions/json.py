@@ -52,12 +52,13 @@ def parse_wrapped(text: Column | str, schema: T.StructType | Sequence[str]) -> C
     return F.from_json(wrapped, T.ArrayType(element), STRICT_JSON)
 
 
-def object_of(parsed: Column) -> Column:
+def object_of(parsed: Column, has_fields: bool = True) -> Column:
     """Step two of :func:`with_json_object`: the object, or NULL when the parse in
-    ``parsed`` was not exactly one JSON object."""
+    ``parsed`` was not exactly one JSON object. Without fields, the result is just
+    TRUE for an object."""
     first = parsed.getItem(0)
     ok = (F.size(parsed) == 2) & (parsed.getItem(1).getField(_END) == 1) & first.isNotNull()
-    return F.when(ok, first.dropFields(_END))
+    return F.when(ok, first.dropFields(_END) if has_fields else F.lit(True))
 
 
 def with_json_object(df: DataFrame, text: Column | str, schema: T.StructType | Sequence[str],
@@ -71,5 +72,6 @@ def with_json_object(df: DataFrame, text: Column | str, schema: T.StructType | S
     parsed = parse_wrapped(text, schema)
     if only_if is not None:
         parsed = F.when(only_if, parsed)
+    has_fields = len(schema.fields if isinstance(schema, T.StructType) else schema) > 0
     tmp = f"__{name}_parsed"
-    return with_computed(df, tmp, parsed).withColumn(name, object_of(F.col(tmp))).drop(tmp)
+    return with_computed(df, tmp, parsed).withColumn(name, object_of(F.col(tmp), has_fields)).drop(tmp)

@@ -89,7 +89,7 @@ def split_hotel_lines(lines: DataFrame) -> DataFrame:
     df = with_computed(lines, "_fields", csv_fields(F.col("line")))
     first = F.get(F.col("_fields"), 0)
     count = F.size(F.col("_fields"))
-    kind = (F.when(F.col("line") == "", "empty").when(first == HEADER_LABEL, "header")
+    kind = (F.when(F.coalesce(F.col("line"), F.lit("")) == "", "empty").when(first == HEADER_LABEL, "header")
             .when(count != len(HOTEL_FIELDS), "malformed").otherwise("data"))
     df = df.withColumn("kind", kind).withColumn("field_count", count.cast("int"))
     named = []
