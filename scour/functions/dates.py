@@ -25,15 +25,15 @@ MONTHS = {
 _MON = "(" + "|".join(sorted(MONTHS, key=len, reverse=True)) + ")"
 _SUF = "(?:st|nd|rd|th)"
 
-# (layout number, pattern, group of year, group of month, group of day, month is a name)
+# (layout number, pattern); tried in this order.
 LAYOUTS = [
-    (0, r"(\d{4})-(\d{1,2})-(\d{1,2})", 1, 2, 3, False),                                    # 2019-03-28
-    (1, _MON + r" (\d{1,2}) (\d{4}) \d{1,2}:\d{2} (?:am|pm)", 3, 1, 2, True),               # Mar 28 2019 11:45 PM
-    (2, r"(\d{1,2})-(\d{1,2})-(\d{4})", 3, 1, 2, False),                                    # 03-28-2019
-    (3, r"(\d{1,2}) " + _MON + r" (\d{4}) \d{1,2}:\d{2}:\d{2}", 3, 2, 1, True),             # 28 Mar 2019 16:25:46
-    (4, r"(\d{1,2})" + _SUF + "," + _MON + r",(\d{4}),\d{1,2}:\d{2}:\d{2}:\d{6}", 3, 2, 1, True),  # 28th,Mar,2019,10:52:53:000000
-    (5, _MON + r",(\d{1,2})" + _SUF + r",(\d{4}),\d{1,2}:\d{2} (?:am|pm)", 3, 1, 2, True),  # Mar,28th,2019,10:46 AM
-    (6, r"(\d{1,2})" + _SUF + "," + _MON + r",(\d{4}) \d{1,2}:\d{2}:\d{2}", 3, 2, 1, True), # 28th,Mar,2019 10:52:53
+    (0, r"(\d{4})-(\d{1,2})-(\d{1,2})"),                                    # 2019-03-28
+    (1, _MON + r" (\d{1,2}) (\d{4}) \d{1,2}:\d{2} (?:am|pm)"),               # Mar 28 2019 11:45 PM
+    (2, r"(\d{1,2})-(\d{1,2})-(\d{4})"),                                    # 03-28-2019
+    (3, r"(\d{1,2}) " + _MON + r" (\d{4}) \d{1,2}:\d{2}:\d{2}"),             # 28 Mar 2019 16:25:46
+    (4, r"(\d{1,2})" + _SUF + "," + _MON + r",(\d{4}),\d{1,2}:\d{2}:\d{2}:\d{6}"),  # 28th,Mar,2019,10:52:53:000000
+    (5, _MON + r",(\d{1,2})" + _SUF + r",(\d{4}),\d{1,2}:\d{2} (?:am|pm)"),  # Mar,28th,2019,10:46 AM
+    (6, r"(\d{1,2})" + _SUF + "," + _MON + r",(\d{4}) \d{1,2}:\d{2}:\d{2}"), # 28th,Mar,2019 10:52:53
 ]
 
 ISO_LAYOUT = 0
@@ -47,25 +47,41 @@ def date_layout(c: Column | str) -> Column:
     """Number of the first layout matching the whole text, else NULL."""
     c = col_of(c)
     expr = None
-    for number, pattern, *_ in LAYOUTS:
+    for number, pattern in LAYOUTS:
         cond = c.rlike(_anchored(pattern))
         expr = F.when(cond, F.lit(number)) if expr is None else expr.when(cond, F.lit(number))
     return expr
 
 
+# Positions of year, month and day among a layout's tokens (runs of digits or of
+# letters), and whether the month is a name. '18th,Apr,2019' gives 18, th, apr, 2019.
+_TOKEN_POSITIONS = {
+    0: (0, 1, 2, False),
+    1: (2, 0, 1, True),
+    2: (2, 0, 1, False),
+    3: (2, 1, 0, True),
+    4: (3, 2, 0, True),
+    5: (3, 0, 1, True),
+    6: (3, 2, 0, True),
+}
+
+
 def _ymd(c: Column, layout: Column) -> tuple[Column, Column, Column]:
+    """Year, month and day of a text whose layout is known, from one tokenizing pass."""
     month_map = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    year = month = day = None
-    for number, pattern, gy, gm, gd, named in LAYOUTS:
-        p = _anchored(pattern)
-        y = F.regexp_extract(c, p, gy).cast("int")
-        m_text = F.regexp_extract(c, p, gm)
-        m = F.try_element_at(month_map, F.lower(m_text)) if named else m_text.cast("int")
-        d = F.regexp_extract(c, p, gd).cast("int")
-        is_it = layout == number
-        year = F.when(is_it, y) if year is None else year.when(is_it, y)
-        month = F.when(is_it, m) if month is None else month.when(is_it, m)
-        day = F.when(is_it, d) if day is None else day.when(is_it, d)
+    tokens = F.regexp_extract_all(F.lower(c), F.lit(r"[0-9]+|[a-z]+"), 0)
+
+    def pick(slot: int) -> Column:
+        expr = None
+        for number, positions in _TOKEN_POSITIONS.items():
+            pos = F.lit(positions[slot])
+            expr = F.when(layout == number, pos) if expr is None else expr.when(layout == number, pos)
+        return F.get(tokens, expr)
+
+    named = layout.isin(*[n for n, p in _TOKEN_POSITIONS.items() if p[3]])
+    year = pick(0).cast("int")
+    month = F.when(named, F.try_element_at(month_map, pick(1))).otherwise(pick(1).cast("int"))
+    day = pick(2).cast("int")
     return year, month, day
 
 
@@ -80,7 +96,7 @@ def parse_layout_date(c: Column | str, layout: Column | None = None) -> Column:
     c = col_of(c)
     layout = date_layout(c) if layout is None else layout
     year, month, day = _ymd(c, layout)
-    return valid_date(year, month, day)
+    return F.when(layout.isNotNull(), valid_date(year, month, day))
 
 
 def parse_slash_date(c: Column | str) -> Column:

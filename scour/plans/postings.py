@@ -95,16 +95,17 @@ def clean_postings(parsed: DataFrame) -> DataFrame:
     holding only a line break is incomplete. Kept fields lose 【 and 】 (skills) and
     U+0000-U+0020 at both ends (all fields).
     """
-    unbroken = {c: strip_line_breaks(F.coalesce(F.col(c), F.lit(""))) for c in POSTING_COLUMNS}
+    keep = [c for c in parsed.columns if c not in POSTING_COLUMNS]
+    unbroken = parsed.select(*keep, *[strip_line_breaks(F.coalesce(F.col(c), F.lit(""))).alias(c)
+                                      for c in POSTING_COLUMNS])
     rule = first_failing_rule([
         ("malformed", F.col("_post").isNull()),
-        ("incomplete", any_token(list(unbroken.values()))),
-        ("negative_salary", any_contains([unbroken["salary_max"], unbroken["salary_min"]], "-")),
+        ("incomplete", any_token(POSTING_COLUMNS)),
+        ("negative_salary", any_contains(["salary_max", "salary_min"], "-")),
     ])
-    tidy = {c: strip_blanks(delete_chars(v, SKILL_BRACKETS) if c == "skills" else v)
-            for c, v in unbroken.items()}
-    keep = [c for c in parsed.columns if c not in POSTING_COLUMNS]
-    return parsed.select(*keep, rule.alias("rule"), *[tidy[c].alias(c) for c in POSTING_COLUMNS])
+    tidy = {c: strip_blanks(delete_chars(F.col(c), SKILL_BRACKETS) if c == "skills" else F.col(c))
+            for c in POSTING_COLUMNS}
+    return unbroken.select(*keep, rule.alias("rule"), *[tidy[c].alias(c) for c in POSTING_COLUMNS])
 
 
 def merge_salary(clean: DataFrame) -> DataFrame:
@@ -129,13 +130,17 @@ def merge_salary(clean: DataFrame) -> DataFrame:
     return clean.select(*cols, swapped.alias("salary_swapped"))
 
 
-def normalize_dates(salaried: DataFrame) -> DataFrame:
+def normalize_dates(salaried: DataFrame, trim: bool = True) -> DataFrame:
     """Trim every curated text field and turn ``posted_on`` into a date.
 
     Adds ``date_layout`` (the layout number the text matched, NULL if none).
+    ``trim=False`` skips the trim for rows that are trimmed already (the output of
+    :func:`clean_postings`, where trimming again changes nothing).
     """
-    trimmed = {c: strip_blanks(F.col(c)) for c in CURATED_COLUMNS}
-    out = salaried.select(*[trimmed[c].alias(c) if c in trimmed else F.col(c) for c in salaried.columns])
+    out = salaried
+    if trim:
+        trimmed = {c: strip_blanks(F.col(c)) for c in CURATED_COLUMNS}
+        out = salaried.select(*[trimmed[c].alias(c) if c in trimmed else F.col(c) for c in salaried.columns])
     out = out.withColumn("date_layout", date_layout(F.col("posted_on")))
     return out.withColumn("posted_on", parse_layout_date(F.col("posted_on"), F.col("date_layout")))
 
@@ -143,7 +148,7 @@ def normalize_dates(salaried: DataFrame) -> DataFrame:
 def curate(lines: DataFrame) -> DataFrame:
     """All stages per line: parse, clean, merge salary, normalize dates (rejected
     rows keep NULL-free placeholders and are marked by ``rule``)."""
-    return normalize_dates(merge_salary(clean_postings(parse_records(lines))))
+    return normalize_dates(merge_salary(clean_postings(parse_records(lines))), trim=False)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
