@@ -338,3 +338,18 @@ def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool =
     hotels_drop_sparse_audit(spark, root).coalesce(1).write.mode("overwrite").parquet(f"{out}/audit")
     write_capacity_report(city_capacity(spark, root), f"{out}/city_capacity")
     write_rate_report(province_rejection_rate(spark, root), f"{out}/province_rate")
+
+
+def hotel_export_file_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per export file: lines, empty lines, header lines, data lines and malformed
+    lines, each line once. A file with several header lines was concatenated from
+    several exports; a high malformed share points at a broken export."""
+    staged = split_hotel_lines(_lines(spark, root))
+    per_line = once_per_line(staged, "kind", keep_key=True)
+    kind = F.col("kind")
+    return per_line.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(kind == "empty").alias("empty_lines"),
+        F.count_if(kind == "header").alias("header_lines"),
+        F.count_if(kind.isin("data", "malformed")).alias("data_lines"),
+        F.count_if(kind == "malformed").alias("malformed"))

@@ -108,3 +108,40 @@ def salary_midpoint_quantiles_approx(spark: SparkSession, root: str, accuracy: i
     q = F.percentile_approx("salary_midpoint", [0.5, 0.9], accuracy)
     return rows.groupBy("city").agg(F.count(F.lit(1)).alias("postings"), q.alias("q")).select(
         "city", "postings", F.col("q")[0].alias("median_midpoint"), F.col("q")[1].alias("p90_midpoint"))
+
+
+def salary_midpoint_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Salary midpoints per posting title: count, mean, exact median, spread and range.
+
+    The title is the strongest driver of salary in the postings, so this is the
+    first table to read when pricing a role. The median is exact (Spark keeps a count
+    per distinct midpoint of each title, bounded by the salary range, not the rows).
+    """
+    rows = with_midpoint(_curated(spark, root, "title", "salary_range"))
+    rows = rows.filter(F.col("salary_midpoint").isNotNull())
+    return rows.groupBy("title").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.avg("salary_midpoint").alias("avg_midpoint"),
+        F.median("salary_midpoint").alias("median_midpoint"),
+        F.stddev_samp("salary_midpoint").alias("stddev_midpoint"),
+        F.min("salary_midpoint").alias("min_midpoint"),
+        F.max("salary_midpoint").alias("max_midpoint"))
+
+
+def posting_load_delay(spark: SparkSession, root: str, late_after_days: int = 30) -> DataFrame:
+    """How long postings take to arrive: days from the normalized posting date to the
+    load time of the posting's line, per month of loading.
+
+    Per load month: postings with a date, their mean and largest delay in days, and
+    how many arrived more than ``late_after_days`` after being posted. Undated
+    postings are counted apart.
+    """
+    lines = read_table(spark, root, postings.TABLE)
+    rows = postings.curated_postings(lines, "posted_on", "loaded_at")
+    delay = F.datediff(F.to_date("loaded_at"), F.col("posted_on"))
+    return rows.groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("load_month")).agg(
+        F.count(F.col("posted_on")).alias("dated_postings"),
+        F.count_if(F.col("posted_on").isNull()).alias("undated_postings"),
+        F.avg(delay).alias("avg_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+        F.count_if(delay > late_after_days).alias("late_postings"))
