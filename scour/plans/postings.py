@@ -36,6 +36,7 @@ from scour.functions.dates import ISO_LAYOUT, date_layout, parse_layout_date
 from scour.functions.json import text_struct, with_json_object
 from scour.functions.numbers import digits_value
 from scour.functions.text import SKILL_BRACKETS, delete_chars, strip_blanks, strip_line_breaks
+from scour.operators.compute import with_computed, with_computed_columns
 from scour.operators.quality import any_contains, any_token, audit_counts, first_failing_rule
 from scour.sources.delimited import read_delimited, write_delimited
 from scour.sources.lines import framed_text, is_record, once_per_line, read_table, record_lines
@@ -82,10 +83,11 @@ def parse_records(lines: DataFrame) -> DataFrame:
     rec = with_json_object(rec, F.col("record"), _RECORD_DETAIL_AS_TEXT, "_as_text", only_if=retry)
     rec = with_json_object(rec, F.col("_as_text.detail"), DETAIL_KEYS, "_inner",
                            only_if=F.col("_as_text.detail").isNotNull())
-    rec = rec.withColumn("_detail", F.coalesce(F.col("_post.detail"), F.col("_inner")))
+    detail = F.coalesce(F.col("_post.detail"), F.col("_inner"))
     fields = [F.col("_post.name").alias("title")] + [
-        F.col("_detail").getField(key).alias(name) for key, name in DETAIL_FIELDS]
-    return rec.drop("_as_text", "_inner").select("*", *fields)
+        detail.getField(key).alias(name) for key, name in DETAIL_FIELDS]
+    keep = [c for c in rec.columns if c not in ("_as_text", "_inner")]
+    return with_computed_columns(rec, fields, keep)
 
 
 def clean_postings(parsed: DataFrame) -> DataFrame:
@@ -105,7 +107,10 @@ def clean_postings(parsed: DataFrame) -> DataFrame:
     ])
     tidy = {c: strip_blanks(delete_chars(F.col(c), SKILL_BRACKETS) if c == "skills" else F.col(c))
             for c in POSTING_COLUMNS}
-    return unbroken.select(*keep, rule.alias("rule"), *[tidy[c].alias(c) for c in POSTING_COLUMNS])
+    # Behind a generator, so that filters on the rule are not rewritten into copies
+    # of every field's cleanup below it.
+    return with_computed_columns(unbroken, [rule.alias("rule")] + [tidy[c].alias(c) for c in POSTING_COLUMNS],
+                                 keep)
 
 
 def merge_salary(clean: DataFrame) -> DataFrame:
@@ -121,13 +126,14 @@ def merge_salary(clean: DataFrame) -> DataFrame:
     swapped = known & (lo_v > hi_v)
     salary_range = F.when(known, F.when(swapped, F.concat(lo, F.lit("-"), hi))
                           .otherwise(F.concat(hi, F.lit("-"), lo)))
+    merged = with_computed_columns(clean, [salary_range.alias("salary_range"), swapped.alias("salary_swapped")])
     cols = []
     for c in clean.columns:
         if c == "salary_max":
-            cols.append(salary_range.alias("salary_range"))
+            cols.append(F.col("salary_range"))
         elif c != "salary_min":
             cols.append(F.col(c))
-    return clean.select(*cols, swapped.alias("salary_swapped"))
+    return merged.select(*cols, "salary_swapped")
 
 
 def normalize_dates(salaried: DataFrame, trim: bool = True) -> DataFrame:
@@ -141,8 +147,9 @@ def normalize_dates(salaried: DataFrame, trim: bool = True) -> DataFrame:
     if trim:
         trimmed = {c: strip_blanks(F.col(c)) for c in CURATED_COLUMNS}
         out = salaried.select(*[trimmed[c].alias(c) if c in trimmed else F.col(c) for c in salaried.columns])
-    out = out.withColumn("date_layout", date_layout(F.col("posted_on")))
-    return out.withColumn("posted_on", parse_layout_date(F.col("posted_on"), F.col("date_layout")))
+    out = with_computed(out, "date_layout", date_layout(F.col("posted_on")))
+    out = with_computed(out, "_date", parse_layout_date(F.col("posted_on"), F.col("date_layout")))
+    return out.withColumn("posted_on", F.col("_date")).drop("_date")
 
 
 def curate(lines: DataFrame) -> DataFrame:
