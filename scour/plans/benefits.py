@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.functions.csv import plain_fields
 from scour.functions.dates import parse_slash_date
 from scour.functions.numbers import digits_value
-from scour.operators.compute import with_computed
+from scour.sources.csv_lines import split_csv_lines
 from scour.sources.lines import once_per_line, read_table
 
 TABLE = "benefit_roll_lines"
-BOM = "﻿"
 ROLL_COLUMNS = ["record_id", "district", "street", "community", "household_head", "member_name",
                 "masked_id", "person_category", "health_status", "record_date", "amount"]
 _TEXT_COLUMNS = ROLL_COLUMNS[1:9]
@@ -33,11 +31,9 @@ def load_roll(lines: DataFrame) -> DataFrame:
     do not split into exactly 11 fields are dropped. Ids and amounts must be 1-18
     ASCII digits; blank texts become NULL; dates must exist.
     """
-    text = F.when(F.col("line").startswith(BOM), F.substring(F.col("line"), 2, 1 << 30)).otherwise(F.col("line"))
-    rows = with_computed(lines.withColumn("text", text).filter(F.col("text") != ""),
-                         "_fields", plain_fields(F.col("text"), ","))
-    rows = rows.filter(F.size("_fields") == len(ROLL_COLUMNS))
-    f = [F.col("_fields")[i] for i in range(len(ROLL_COLUMNS))]
+    rows = split_csv_lines(lines, [f"_{c}" for c in ROLL_COLUMNS], quoted=False, null_token=None,
+                           strip_bom=True).filter(F.col("kind") == "data")
+    f = [F.col(f"_{c}") for c in ROLL_COLUMNS]
     typed = ([digits_value(f[0]).alias("record_id")]
              + [F.nullif(f[i], F.lit("")).alias(ROLL_COLUMNS[i]) for i in range(1, 9)]
              + [parse_slash_date(f[9]).alias("record_date"), digits_value(f[10]).alias("amount")])

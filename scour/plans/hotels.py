@@ -23,13 +23,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.functions.csv import csv_fields
 from scour.functions.numbers import digits_value
-from scour.operators.compute import with_computed
 from scour.operators.quality import audit_counts, count_missing, first_failing_rule
 from scour.operators.reports import sort_by_keys, sort_by_measure
 from scour.session import new_work_path
-from scour.sources.delimited import read_delimited, write_delimited, write_report
+from scour.sources.csv_lines import split_csv_lines
+from scour.sources.delimited import format_fixed, read_delimited, write_delimited, write_report
 from scour.sources.lines import once_per_line, read_table
 
 TABLE = "hotel_export_lines"
@@ -86,17 +85,7 @@ def rate_fraction(c: Column | str) -> Column:
 def split_hotel_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (empty, header, malformed or data), ``field_count`` and the 26
     named fields (data lines only; NULL where the field is exactly 'NULL')."""
-    df = with_computed(lines, "_fields", csv_fields(F.col("line")))
-    first = F.get(F.col("_fields"), 0)
-    count = F.size(F.col("_fields"))
-    kind = (F.when(F.coalesce(F.col("line"), F.lit("")) == "", "empty").when(first == HEADER_LABEL, "header")
-            .when(count != len(HOTEL_FIELDS), "malformed").otherwise("data"))
-    df = df.withColumn("kind", kind).withColumn("field_count", count.cast("int"))
-    named = []
-    for i, name in enumerate(HOTEL_COLUMNS):
-        value = F.get(F.col("_fields"), i)
-        named.append(F.when((F.col("kind") == "data") & (value != NULL_TOKEN), value).alias(name))
-    return df.select(*[c for c in df.columns if c != "_fields"], *named)
+    return split_csv_lines(lines, HOTEL_COLUMNS, header_label=HEADER_LABEL, null_token=NULL_TOKEN)
 
 
 def hotel_rows(lines: DataFrame) -> DataFrame:
@@ -272,8 +261,6 @@ def province_city_rejection_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def write_rate_report(rates: DataFrame, path: str) -> None:
     """The province rate report: tab-separated, the rate with six decimals."""
-    from scour.sources.delimited import format_fixed
-
     write_report(rates.select("province", format_fixed("avg_rejection_rate", 6).alias("rate")), path,
                  order_by=["province"])
 

@@ -113,19 +113,23 @@ def clean_postings(parsed: DataFrame) -> DataFrame:
                                  keep)
 
 
-def merge_salary(clean: DataFrame) -> DataFrame:
+def merge_salary(clean: DataFrame, order: str = "high-low") -> DataFrame:
     """Replace salary_max and salary_min by ``salary_range``, larger bound first.
 
     A bound is known when it is 1 to 18 ASCII digits. Both known: the two texts
-    joined by '-', numerically larger first (equal bounds keep max first). Either
-    unknown: NULL. ``salary_swapped`` marks rows whose min exceeded their max.
+    joined by '-', numerically larger first (equal bounds keep max first), or
+    smaller first with ``order="low-high"``. Either unknown: NULL.
+    ``salary_swapped`` marks rows whose min exceeded their max.
     """
+    if order not in ("high-low", "low-high"):
+        raise ValueError(f"order must be 'high-low' or 'low-high', not {order!r}")
     hi, lo = F.col("salary_max"), F.col("salary_min")
     hi_v, lo_v = digits_value(hi), digits_value(lo)
     known = hi_v.isNotNull() & lo_v.isNotNull()
     swapped = known & (lo_v > hi_v)
-    salary_range = F.when(known, F.when(swapped, F.concat(lo, F.lit("-"), hi))
-                          .otherwise(F.concat(hi, F.lit("-"), lo)))
+    larger, smaller = F.when(swapped, lo).otherwise(hi), F.when(swapped, hi).otherwise(lo)
+    first, second = (larger, smaller) if order == "high-low" else (smaller, larger)
+    salary_range = F.when(known, F.concat(first, F.lit("-"), second))
     merged = with_computed_columns(clean, [salary_range.alias("salary_range"), swapped.alias("salary_swapped")])
     cols = []
     for c in clean.columns:

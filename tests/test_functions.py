@@ -109,3 +109,26 @@ def test_split_tags_and_strip(spark):
     r = df.select(split_tags(F.col("s")).alias("t"), strip_blanks(F.lit("\x00 a　 \t")).alias("b")).first()
     assert r.t == ["spark", "hbase", "java ，hive", "ｓｐａｒｋ", "sql"]
     assert r.b == "a　"
+
+
+def test_merge_salary_orders(spark):
+    from scour.plans.postings import merge_salary
+
+    rows = [("7001", "12000"), ("15000", "9000"), ("8000", "8000"), ("面议", "5000"), ("007", "12")]
+    df = spark.createDataFrame(rows, "salary_max string, salary_min string")
+    high = [(r.salary_range, r.salary_swapped) for r in merge_salary(df).collect()]
+    low = [r.salary_range for r in merge_salary(df, order="low-high").collect()]
+    assert high == [("12000-7001", True), ("15000-9000", False), ("8000-8000", False), (None, False),
+                    ("12-007", True)]
+    assert low == ["7001-12000", "9000-15000", "8000-8000", None, "007-12"]
+
+
+def test_split_csv_lines_kinds(spark):
+    from scour.sources.csv_lines import split_csv_lines
+
+    lines = ["A,B,C", "1,NULL,x", '2,"y,z",', "3,4", "", "A,B,C"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    out = split_csv_lines(df, ["a", "b", "c"], header_label="A").collect()
+    assert [(r.kind, r.field_count, r.a, r.b, r.c) for r in out] == [
+        ("header", 3, None, None, None), ("data", 3, "1", None, "x"), ("data", 3, "2", "y,z", ""),
+        ("malformed", 2, None, None, None), ("empty", 1, None, None, None), ("header", 3, None, None, None)]
