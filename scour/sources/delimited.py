@@ -2,7 +2,8 @@
 
 Writers always emit every separator, keep leading and trailing blanks, quote values
 that hold the separator, quotes or line breaks, and write the empty text as ``""``
-so that it reads back as '' while NULL reads back as NULL.
+so that it reads back as '' while NULL (an unquoted empty field) reads back as NULL.
+Spark's CSV writer turns a CR LF inside a value into LF.
 """
 
 from __future__ import annotations
@@ -21,13 +22,19 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Reading: an unquoted empty field is NULL and a quoted one ("") is ''. Spark turns a
+# parsed value equal to nullValue into NULL, so nullValue must not be '' (which a
+# quoted empty field also parses to); the parser hands back nullValue itself for an
+# unquoted empty field, so any text that never occurs in the data will do.
+_NULL_MARK = "\u0000scour-null\u0000"
+
 _READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": _NULL_MARK,
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
     "mode": "FAILFAST",

@@ -143,3 +143,16 @@ def test_flatten_feed_a(spark, tmp_path):
     mid = {r.company_name: (r.salary_low, r.salary_high, r.salary_midpoint)
            for r in results.result_feed_salary_midpoint(spark, folder).collect()}
     assert mid == {"甲": (5000, 10000, 7500), "乙": (None, None, None)}
+
+
+def test_file_check_framing_rules(spark, tmp_path):
+    # Made-up dump files: one closed then padded with empty lines, one never closed,
+    # one without an opening bracket.
+    rows = (line_rows(["[", _rec("a", **FULL) + ",", _rec("b", **FULL), "]", "", "  \r"], "dump/closed.json")
+            + line_rows(["[", _rec("a", **FULL) + ",", '{"name": "cut'], "dump/open.json")
+            + line_rows([_rec("a", **FULL), "]"], "dump/no_open.json"))
+    folder = write_tables(spark, str(tmp_path), posting_dump_lines=rows)
+    got = {r.file_name: (r.lines, r.records, r.malformed, r.opens, r.closes)
+           for r in postings.posting_dump_file_check(spark, folder).collect()}
+    assert got == {"dump/closed.json": (6, 2, 0, True, True), "dump/open.json": (3, 2, 1, True, False),
+                   "dump/no_open.json": (2, 1, 0, False, True)}
