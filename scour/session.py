@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings these jobs are planned for: adaptive execution re-plans shuffles at run
-# time (coalescing small partitions, splitting skewed ones), and times are UTC.
+# time (coalescing small partitions, splitting skewed ones), and times are UTC. The
+# jobs build large expressions column by column; recording the Python call site of
+# every column operation (for error messages) adds a JVM round trip to each, which
+# roughly doubles the time to build a job's plan, so it is off.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -42,14 +42,17 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a table that arrives as fewer splits than the cluster has cores.
 
     Parsing lines is CPU work done before the first shuffle, so a table stored as a
-    few large files or row groups would leave most cores idle. Such a table is dealt
-    round-robin over all cores first; a large table already arrives as many splits
-    and passes through untouched, with no extra shuffle.
+    few large files or row groups would leave most cores idle. Such a table is hash
+    partitioned on the line key over all cores first: copies of a line meet in one
+    partition, so taking each line once later needs no second exchange. A large
+    table already arrives as many splits and passes through untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if all(k in df.columns for k in LINE_KEY):
+        return df.repartition(cores, *LINE_KEY)
+    return df.repartition(cores)
 
 
 def once_per_line(df: DataFrame, *columns: str | Column, keep_key: bool = False) -> DataFrame:
