@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,12 +42,12 @@ def range_midpoint(c: Column | str) -> Column:
     return F.shiftright(a + b, 1)
 
 
-def percent_fraction(c: Column | str, scale: int = 10) -> Column:
-    """'7.90%' -> 0.079 as an exact decimal; NULL unless digits[.digits]%."""
+def percent_fraction(c: Column | str) -> Column:
+    """'7.90%' -> 0.079 as an exact decimal(32,14); NULL unless the text is
+    digits, optionally a point and digits, then '%'."""
     c = col_of(c)
-    number = F.regexp_extract(c, PERCENT, 1)
-    value = F.try_divide(number.try_cast(f"decimal(28,{scale})"), F.lit(100))
-    return F.when(c.rlike(PERCENT), value)
+    number = F.regexp_extract(c, PERCENT, 1).try_cast("decimal(30,12)")
+    return F.when(c.rlike(PERCENT), (number * F.lit(Decimal("0.01"))).try_cast("decimal(32,14)"))
 
 
 RANGE_MIDPOINT_SQL = (

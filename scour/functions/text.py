@@ -30,9 +30,3 @@ def delete_chars(c: Column | str, chars: str) -> Column:
 def strip_line_breaks(c: Column | str) -> Column:
     """Delete CR and LF, leaving no space in their place."""
     return delete_chars(c, "\r\n")
-
-
-def is_blank_or_null_token(c: Column | str, tokens: tuple[str, ...] = ("", "null")) -> Column:
-    """True when the value is NULL or exactly one of ``tokens`` (case-sensitive, untrimmed)."""
-    c = col_of(c)
-    return c.isNull() | c.isin(*tokens)

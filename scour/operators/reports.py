@@ -15,17 +15,17 @@ def group_count_sum(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean") -> DataFrame:
-    """Unweighted mean of ``value`` per key, as a double.
+    """Unweighted mean of the non-NULL ``value`` per key, as a double.
 
-    Decimal values are summed exactly and divided once, so the mean does not depend
-    on the order rows arrive in.
+    Decimal values are summed exactly; the sum and the count meet as doubles in one
+    division at the end, so the mean does not depend on the order rows arrive in.
     """
-    return df.groupBy(*keys).agg((F.sum(value) / F.count(value)).cast("double").alias(name))
+    return df.groupBy(*keys).agg((F.sum(value).cast("double") / F.count(value).cast("double")).alias(name))
 
 
-def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
-    """Occurrences of each value of ``column``."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
+def value_counts(df: DataFrame, column: str, name: str = "count", keys: Sequence[str] = ()) -> DataFrame:
+    """Occurrences of each value of ``column`` (within each of ``keys``)."""
+    return df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias(name))
 
 
 def sort_by_measure(df: DataFrame, measure: str, tie_break: Sequence[str]) -> DataFrame:

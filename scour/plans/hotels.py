@@ -18,14 +18,13 @@ Reports built on the data lines:
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.functions.numbers import digits_value
-from scour.operators.quality import audit_counts, count_missing, first_failing_rule
-from scour.operators.reports import sort_by_keys, sort_by_measure
+from scour.functions.numbers import digits_value, percent_fraction
+from scour.operators.quality import (audit_counts, count_missing, drop_sparse_rows, first_failing_rule,
+                                     require_columns)
+from scour.operators.reports import group_count_sum, group_mean, sort_by_keys, sort_by_measure
 from scour.session import new_work_path
 from scour.sources.csv_lines import split_csv_lines
 from scour.sources.delimited import format_fixed, read_delimited, write_delimited, write_report
@@ -69,17 +68,6 @@ MAX_MISSING = 3
 RATING_COLUMNS = ("star_level", "score", "review_count")
 CAPACITY_SCHEMA = "province string, city string, hotel_count bigint, room_total bigint"
 
-# Exact percentages: 'digits[.digits]%' as a fraction with room for 16 integer digits.
-_PERCENT = r"^([0-9]+(?:\.[0-9]+)?)%$"
-
-
-def rate_fraction(c: Column | str) -> Column:
-    """'7.90%' -> 0.079 exactly (decimal); NULL unless the text is digits[.digits]%."""
-    c = F.col(c) if isinstance(c, str) else c
-    number = F.regexp_extract(c, _PERCENT, 1).try_cast("decimal(30,12)")
-    return F.when(c.rlike(_PERCENT), (number * F.lit(Decimal("0.01"))).try_cast("decimal(32,14)"))
-
-
 # ---------------------------------------------------------------- stages (narrow)
 
 def split_hotel_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +120,7 @@ def _ratings_rule() -> Column:
 
 def kept_sparse_rows(lines: DataFrame) -> DataFrame:
     """Hotel rows with at most three missing fields (not yet taken once per line)."""
-    return hotel_rows(lines).filter(missing_count() <= MAX_MISSING)
+    return drop_sparse_rows(hotel_rows(lines), MAX_MISSING, HOTEL_COLUMNS)
 
 
 def hotels_drop_sparse(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +145,7 @@ def hotels_drop_sparse_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def hotels_require_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of 26 fields that have a star level, a score and a review count."""
-    rows = hotel_rows(_lines(spark, root)).na.drop(how="any", subset=list(RATING_COLUMNS))
+    rows = require_columns(hotel_rows(_lines(spark, root)), RATING_COLUMNS)
     return _once(rows, *HOTEL_COLUMNS)
 
 
@@ -190,8 +178,7 @@ def capacity_by_city(lines: DataFrame) -> DataFrame:
     rows = rows.filter(F.col("province").isNotNull() & F.col("city").isNotNull()
                        & F.col("rooms").isNotNull())
     once = _once(rows, "province", "city", "rooms")
-    return once.groupBy("province", "city").agg(F.count(F.lit(1)).alias("hotel_count"),
-                                                 F.sum("rooms").alias("room_total"))
+    return group_count_sum(once, ["province", "city"], "rooms", "hotel_count", "room_total")
 
 
 def city_capacity(spark: SparkSession, root: str) -> DataFrame:
@@ -237,12 +224,10 @@ def province_capacity(spark: SparkSession, root: str) -> DataFrame:
 
 def _mean_rate_by_province(lines: DataFrame, rate_col: str, name: str) -> DataFrame:
     rows = kept_sparse_rows(lines).select("file_name", "byte_offset", "province",
-                                          rate_fraction(F.col(rate_col)).alias("rate"))
+                                          percent_fraction(F.col(rate_col)).alias("rate"))
     rows = rows.filter(F.col("province").isNotNull() & F.col("rate").isNotNull())
     once = _once(rows, "province", "rate")
-    # The exact decimal sum and the count meet as doubles: one rounding, at the end.
-    return once.groupBy("province").agg(
-        (F.sum("rate").cast("double") / F.count(F.lit(1)).cast("double")).alias(name))
+    return group_mean(once, ["province"], "rate", name)
 
 
 def province_rejection_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -269,8 +254,8 @@ def hotel_rejection_rates(spark: SparkSession, root: str) -> DataFrame:
     """Each parsed hotel row's own and city rejection percentages as exact fractions."""
     rows = hotel_rows(_lines(spark, root)).select(
         "file_name", "byte_offset", "seq",
-        rate_fraction(F.col("direct_rejection_rate")).cast("decimal(12,6)").alias("hotel_rate"),
-        rate_fraction(F.col("city_direct_rejection_rate")).cast("decimal(12,6)").alias("city_rate"))
+        percent_fraction(F.col("direct_rejection_rate")).try_cast("decimal(12,6)").alias("hotel_rate"),
+        percent_fraction(F.col("city_direct_rejection_rate")).try_cast("decimal(12,6)").alias("city_rate"))
     return once_per_line(rows, "seq", "hotel_rate", "city_rate", keep_key=True)
 
 
@@ -282,16 +267,16 @@ def hotel_rate_flag_check(spark: SparkSession, root: str) -> DataFrame:
     """
     rows = hotel_rows(_lines(spark, root)).select(
         "file_name", "byte_offset", "seq",
-        rate_fraction(F.col("direct_rejection_rate")).alias("hotel_exact"),
-        rate_fraction(F.col("city_direct_rejection_rate")).alias("city_exact"),
+        percent_fraction(F.col("direct_rejection_rate")).alias("hotel_exact"),
+        percent_fraction(F.col("city_direct_rejection_rate")).alias("city_exact"),
         F.col("rate_at_most_city_avg").alias("flag_text"))
     rows = rows.filter(F.col("hotel_exact").isNotNull() & F.col("city_exact").isNotNull()
                        & F.col("flag_text").isin("0", "1"))
     expected = F.when(F.col("hotel_exact") <= F.col("city_exact"), "1").otherwise("0")
     wrong = rows.filter(F.col("flag_text") != expected)
     return once_per_line(wrong, "seq",
-                         F.col("hotel_exact").cast("decimal(12,6)").alias("hotel_rate"),
-                         F.col("city_exact").cast("decimal(12,6)").alias("city_rate"),
+                         F.col("hotel_exact").try_cast("decimal(12,6)").alias("hotel_rate"),
+                         F.col("city_exact").try_cast("decimal(12,6)").alias("city_rate"),
                          F.col("flag_text").cast("int").alias("flag"), keep_key=True)
 
 

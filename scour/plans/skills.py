@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scour.functions.tags import split_tags
 from scour.functions.text import SKILL_BRACKETS, delete_chars
-from scour.operators.reports import sort_by_keys
+from scour.operators.reports import sort_by_keys, value_counts
 from scour.plans import postings
 from scour.sources.lines import once_per_line, read_table
 
@@ -30,7 +30,7 @@ def list_tags(text) -> F.Column:
 def count_tags(tag_lists: DataFrame, column: str = "tags", *keys: str) -> DataFrame:
     """Occurrences of each tag (per ``keys``) over a column of tag arrays."""
     exploded = tag_lists.select(*keys, F.explode(column).alias("tag"))
-    return exploded.groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("tag_count"))
+    return value_counts(exploded, "tag", "tag_count", keys)
 
 
 def skill_list_tags(lines: DataFrame) -> DataFrame:

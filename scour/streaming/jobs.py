@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scour.functions.numbers import percent_fraction
 from scour.plans import hotels, postings, results, skills
 from scour.sources.lines import LINE_SCHEMA
 from scour.streaming.tables import read_appended, read_merged, write_appended, write_merged
@@ -234,7 +235,7 @@ def province_rejection_rate_stream(stream: DataFrame, out: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = hotels.kept_sparse_rows(batch).select(
-            "province", hotels.rate_fraction(F.col("direct_rejection_rate")).alias("rate"))
+            "province", percent_fraction(F.col("direct_rejection_rate")).alias("rate"))
         rows = rows.filter(F.col("province").isNotNull() & F.col("rate").isNotNull())
         sums = rows.groupBy("province").agg(F.sum("rate").cast("decimal(38,14)").alias("rate_sum"),
                                             F.count(F.lit(1)).alias("rate_rows"))
