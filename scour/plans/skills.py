@@ -76,36 +76,17 @@ def write_tag_counts(counts: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- bounded-memory top k
 
-def _heavy_hitters(capacity: int):
-    """A per-partition Misra-Gries summary of tag counts with at most ``capacity``
-    counters. Each count undercounts by at most (tags seen) / (capacity + 1)."""
-    import pandas as pd
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch["tag"].value_counts()
-            counts = counts.add(seen, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"tag": counts.index.astype(str), "tag_count": counts.values.astype("int64")})
-
-    return summarize
-
-
-def approx_top_tags(tags: DataFrame, k: int = TOP_K, error: float = 0.0005) -> DataFrame:
+def approx_top_tags(tags: DataFrame, k: int = TOP_K, max_items: int = 10000) -> DataFrame:
     """The ``k`` most frequent tags with estimated counts, in bounded memory.
 
-    Every task keeps a Misra-Gries summary of at most ``1/error`` counters; the
-    summaries are merged by adding counts per tag. Each estimate is below the true
-    count by at most ``error`` times the number of tag occurrences, whatever the
-    number of distinct tags.
+    Spark's ``approx_top_k`` keeps a frequent-items sketch of at most ``max_items``
+    counters per task and merges the sketches, so memory does not grow with the
+    number of distinct tags. Each estimate is off by at most about 3.5 / ``max_items``
+    of all tag occurrences.
     """
-    capacity = int(1 / error)
-    summaries = tags.select("tag").mapInPandas(_heavy_hitters(capacity), "tag string, tag_count long")
-    merged = summaries.groupBy("tag").agg(F.sum("tag_count").alias("approx_count"))
-    return merged.orderBy(F.col("approx_count").desc(), F.col("tag")).limit(k)
+    top = tags.agg(F.call_function("approx_top_k", F.col("tag"), F.lit(k), F.lit(max_items)).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("tag"),
+                                             F.col("count").cast("bigint").alias("approx_count"))
 
 
 def skill_top_k_approx(spark: SparkSession, root: str) -> DataFrame:

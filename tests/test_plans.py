@@ -16,7 +16,7 @@ ROW_JOBS = [postings.postings_curated, postings.postings_clean, results.postings
             hotels.hotels_drop_sparse, hotels.hotel_export_parse]
 ALL_BATCH = ROW_JOBS + [postings.postings_curated_audit, hotels.city_capacity_ranking, hotels.province_rejection_rate,
                         hotels.hotel_current_snapshot, skills.skill_frequency, posting_reports.postings_per_city,
-                        posting_reports.salary_midpoint_by_skill]
+                        posting_reports.salary_midpoint_by_skill, skills.skill_top_k_approx]
 
 
 @pytest.fixture(scope="module")
