@@ -3,7 +3,7 @@
 Catalyst pushes a filter below the projections that define its columns by
 substituting their expressions, and it may inline a projection into the next one.
 For an expensive expression (a JSON parse, a CSV split) read by many later
-expressions, that means evaluating it again for every reference. Producing the
+expressions, that means evaluating it again for every use. Producing the
 value through a one-row generator (``inline(array(struct(expr)))``) stops both:
 filters and projections above see a plain column, so the expression runs once per
 row, inside the same pipelined stage.

@@ -113,7 +113,7 @@ def salary_midpoint_quantiles_approx(spark: SparkSession, root: str, accuracy: i
 def salary_midpoint_by_title(spark: SparkSession, root: str) -> DataFrame:
     """Salary midpoints per posting title: count, mean, exact median, spread and range.
 
-    The title is the strongest driver of salary in the postings, so this is the
+    The title is the strongest predictor of salary in the postings, so this is the
     first table to read when pricing a role. The median is exact (Spark keeps a count
     per distinct midpoint of each title, bounded by the salary range, not the rows).
     """

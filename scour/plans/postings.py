@@ -157,8 +157,9 @@ def normalize_dates(salaried: DataFrame, trim: bool = True) -> DataFrame:
 
 
 def curate(lines: DataFrame) -> DataFrame:
-    """All stages per line: parse, clean, merge salary, normalize dates (rejected
-    rows keep NULL-free placeholders and are marked by ``rule``)."""
+    """All stages per line: parse, clean, merge salary, normalize dates. Rows that
+    fail a rule stay, marked by ``rule``, so one pass serves both the curated rows
+    and the audit."""
     return normalize_dates(merge_salary(clean_postings(parse_records(lines))), trim=False)
 
 
