@@ -306,8 +306,8 @@ def hotel_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool = False) -> None:
     """Hotel jobs end to end: kept rows as CSV, quarantined lines, audits and reports."""
     write_delimited(hotels_drop_sparse(spark, root), f"{out}/drop_sparse", sep=",", single_file=single_file)
-    hotels_sparse_rejects(spark, root).write.mode("overwrite").parquet(f"{out}/sparse_rejects")
-    hotels_drop_sparse_audit(spark, root).coalesce(1).write.mode("overwrite").parquet(f"{out}/audit")
+    hotels_sparse_rejects(spark, root).write.parquet(f"{out}/sparse_rejects")
+    hotels_drop_sparse_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
     write_capacity_report(city_capacity(spark, root), f"{out}/city_capacity")
     write_rate_report(province_rejection_rate(spark, root), f"{out}/province_rate")
 

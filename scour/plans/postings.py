@@ -312,6 +312,6 @@ def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool =
     """The feed-B job end to end: curated postings, rejected lines and the audit."""
     lines = _lines(spark, root)
     write_curated(curated_postings(lines), f"{out}/curated", single_file=single_file)
-    postings_clean_rejects(spark, root).write.mode("overwrite").parquet(f"{out}/rejects")
-    postings_curated_audit(spark, root).coalesce(1).write.mode("overwrite").parquet(f"{out}/audit")
+    postings_clean_rejects(spark, root).write.parquet(f"{out}/rejects")
+    postings_curated_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
 

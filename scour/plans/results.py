@@ -108,5 +108,5 @@ def write_outputs(spark: SparkSession, root: str, out: str) -> None:
     from scour.sources.delimited import write_delimited
 
     write_delimited(postings_flatten(spark, root), f"{out}/flattened", sep="|")
-    result_feed_malformed(spark, root).write.mode("overwrite").parquet(f"{out}/malformed")
-    result_feed_audit(spark, root).coalesce(1).write.mode("overwrite").parquet(f"{out}/audit")
+    result_feed_malformed(spark, root).write.parquet(f"{out}/malformed")
+    result_feed_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")

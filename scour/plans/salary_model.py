@@ -55,10 +55,10 @@ def salary_pipeline(max_iter: int = 100, reg_param: float = 0.01) -> Pipeline:
 
 
 def fit_salary_model(train: DataFrame, path: str | None = None) -> PipelineModel:
-    """Fit on labelled postings and save the pipeline to ``path`` when given."""
+    """Fit on labelled postings and save the pipeline to ``path`` (a new folder) when given."""
     fitted = salary_pipeline().fit(train.withColumn("label", F.col("salary_midpoint").cast("double")))
     if path:
-        fitted.write().overwrite().save(path)
+        fitted.write().save(path)
     return fitted
 
 

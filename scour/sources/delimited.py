@@ -44,11 +44,12 @@ _READ_OPTIONS = {
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = False,
                     single_file: bool = False, order_by: list[str] | None = None,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Write rows as ``sep``-separated text, in column order.
 
     ``single_file`` writes exactly one part file (for small results only: all rows
-    pass through one task); ``order_by`` sorts within it. Without ``single_file`` the
+    pass through one task); ``order_by`` sorts within it. An existing ``path`` is an
+    error unless the caller asks for another ``mode``. Without ``single_file`` the
     write is parallel and a sort order is kept across part files by range partitioning.
     """
     out = df

@@ -8,8 +8,10 @@ files arrive in a folder, oldest first. Each job:
   (copies of a line share its load time, and lines arrive in load order);
 * runs the batch job's own building blocks on every micro-batch;
 * writes each micro-batch idempotently: appended rows go to a folder named after
-  the micro-batch id, and running totals go to a new version of a merged table, so
-  a micro-batch replayed after a restart overwrites exactly what it wrote before.
+  the micro-batch id, and running totals go to a new version of a merged table;
+  each try of a micro-batch writes a fresh folder and readers take one complete
+  try per micro-batch, so a replay after a restart neither loses nor repeats rows
+  and nothing is ever overwritten or removed.
 
 Progress lives in the checkpoint folder; stopping a job anywhere and starting it
 again with the same checkpoint neither loses nor repeats a line.

@@ -95,3 +95,27 @@ def test_skill_counts_stream(spark, tmp_path):
     assert sorted(map(tuple, jobs.read_tag_counts(spark, out).collect())) == \
         sorted(map(tuple, skills.skill_frequency(spark, batch_root).collect()))
     assert src
+
+
+def test_replayed_batches_neither_lost_nor_doubled(spark, tmp_path):
+    from scour.streaming import tables
+
+    out = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    tables.write_appended(rows, out, 0)
+    tables.write_appended(rows, out, 0)  # the same micro-batch replayed: skipped
+    os.makedirs(os.path.join(out, "batch=1", "attempt=0-cut-short"))  # a try that never finished
+    spark.createDataFrame([("z", 9)], "k string, n bigint").write.parquet(
+        os.path.join(out, "batch=1", "attempt=0-cut-short", "part"))
+    tables.write_appended(spark.createDataFrame([("c", 3)], "k string, n bigint"), out, 1)
+    got = sorted(map(tuple, tables.read_appended(spark, out, "k string, n bigint").collect()))
+    assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+    merged = str(tmp_path / "m")
+    def add(df):
+        return df.groupBy("k").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n")
+
+    for batch_id, data in [(0, [("a", 1)]), (1, [("a", 2), ("b", 5)]), (1, [("a", 2), ("b", 5)])]:
+        tables.write_merged(spark, spark.createDataFrame(data, "k string, n bigint"), merged, batch_id,
+                            "k string, n bigint", add)
+    assert sorted(map(tuple, tables.read_merged(spark, merged, "k string, n bigint").collect())) == [("a", 3), ("b", 5)]
