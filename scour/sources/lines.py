@@ -47,8 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     partition, so taking each line once later needs no second exchange. A large
     table already arrives as many splits and passes through untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): leave planning to Spark
+        return df
+    if splits >= cores:
         return df
     if all(k in df.columns for k in LINE_KEY):
         return df.repartition(cores, *LINE_KEY)

@@ -87,16 +87,15 @@ POSTINGS_SCHEMA = ", ".join(f"{c} string" for c in postings.POSTING_COLUMNS)
 REJECTS_SCHEMA = "file_name string, byte_offset bigint, line string, rule string"
 
 
-def postings_clean_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                          processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Clean feed-B lines as they arrive: kept postings appended to ``out/rows``,
-    rejected lines with their rule to ``out/rejects``, running counts in ``out/counts``."""
+def _posting_stream(stream: DataFrame, out: str, checkpoint: str, stage, columns: list[str],
+                    available_now: bool, processing_time: str, delay: str) -> StreamingQuery:
+    """Run a feed-B ``stage`` per micro-batch: kept rows (``columns``) to ``out/rows``,
+    rejected lines with their rule to ``out/rejects``, running counts to ``out/counts``."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = postings.clean_postings(postings.parse_records(batch))
-        write_appended(staged.filter(F.col("rule").isNull()).select(*postings.POSTING_COLUMNS),
-                       f"{out}/rows", batch_id)
+        staged = stage(batch)
+        write_appended(staged.filter(F.col("rule").isNull()).select(*columns), f"{out}/rows", batch_id)
         write_appended(staged.filter(F.col("rule").isNotNull()).select("file_name", "byte_offset", "line", "rule"),
                        f"{out}/rejects", batch_id)
         write_merged(spark, _rule_counts(staged, postings.CLEAN_RULES), f"{out}/counts", batch_id,
@@ -105,25 +104,25 @@ def postings_clean_stream(stream: DataFrame, out: str, checkpoint: str, availabl
     return _start(stream, handle, checkpoint, available_now, processing_time, delay)
 
 
+def postings_clean_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                          processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
+    """Clean feed-B lines as they arrive: kept postings appended to ``out/rows``,
+    rejected lines with their rule to ``out/rejects``, running counts in ``out/counts``."""
+    return _posting_stream(stream, out, checkpoint,
+                           lambda batch: postings.clean_postings(postings.parse_records(batch)),
+                           postings.POSTING_COLUMNS, available_now, processing_time, delay)
+
+
 def read_clean_postings(spark: SparkSession, out: str) -> DataFrame:
     return read_appended(spark, f"{out}/rows", POSTINGS_SCHEMA)
 
 
 def postings_curated_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                             processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Curate feed-B lines as they arrive, appending curated rows to ``out/rows``."""
-    spark = stream.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = postings.curate(batch)
-        write_appended(staged.filter(F.col("rule").isNull()).select(*postings.CURATED_COLUMNS),
-                       f"{out}/rows", batch_id)
-        write_appended(staged.filter(F.col("rule").isNotNull()).select("file_name", "byte_offset", "line", "rule"),
-                       f"{out}/rejects", batch_id)
-        write_merged(spark, _rule_counts(staged, postings.CLEAN_RULES), f"{out}/counts", batch_id,
-                     COUNTS_SCHEMA, _sum_counts)
-
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    """Curate feed-B lines as they arrive, appending curated rows to ``out/rows``
+    (rejects and running counts as for :func:`postings_clean_stream`)."""
+    return _posting_stream(stream, out, checkpoint, postings.curate, postings.CURATED_COLUMNS,
+                           available_now, processing_time, delay)
 
 
 def read_curated_postings(spark: SparkSession, out: str) -> DataFrame:
