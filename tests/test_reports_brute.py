@@ -150,3 +150,28 @@ def test_hotel_row_reports(spark, data_dir, sf_name):
     got = [(p, round(v, 12)) for p, v in hotels.province_city_rejection_rate(spark, folder).collect()]
     want = [(p, round(v, 12)) for p, v in brute.province_rejection_rate(rows, index=24)]
     assert sorted(got) == want
+
+
+def test_salary_and_posting_tags(spark, sf):
+    from scour.plans import skills
+
+    folder, rows, _ = sf
+    clean = brute.postings_clean(rows)
+    want = [brute.merge_salary(t)[0] for t in clean]
+    assert as_multiset(postings.postings_salary(spark, folder).collect()) == as_multiset(want)
+    every = Counter(t for r in clean for t in brute.tags(r[7]))
+    big = Counter(t for r in clean if "大数据" in r[0] for t in brute.tags(r[7]))
+    assert [tuple(r) for r in skills.big_data_skill_frequency(spark, folder).collect()] == sorted(big.items())
+    assert as_multiset(skills.posting_skill_frequency(spark, folder).collect()) == as_multiset(every.items())
+
+
+@pytest.mark.parametrize("sf_name", ["odd", "sf0.01"])
+def test_sparse_rejects(spark, data_dir, sf_name):
+    folder = os.path.join(data_dir, sf_name)
+    want = []
+    for r, k, f in brute.hotel_lines(read_rows(spark, folder, "hotel_export_lines")):
+        if k == "malformed":
+            want.append((r["file_name"], r["byte_offset"], r["line"], "malformed", len(f), None))
+        elif k == "data" and sum(v is None for v in f) > 3:
+            want.append((r["file_name"], r["byte_offset"], r["line"], "sparse", 26, sum(v is None for v in f)))
+    assert as_multiset(hotels.hotels_sparse_rejects(spark, folder).collect()) == as_multiset(want)
