@@ -282,7 +282,7 @@ def hotel_rate_flag_check(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current hotels
 
-def latest_per_hotel(rows: DataFrame) -> DataFrame:
+def latest_per_hotel(rows: DataFrame, carry: tuple[str, ...] = ("loaded_at",)) -> DataFrame:
     """One row per seq: the row with the latest loaded_at, ties to the larger
     file_name, then the larger byte_offset.
 
@@ -292,7 +292,7 @@ def latest_per_hotel(rows: DataFrame) -> DataFrame:
     the order exports arrive in.
     """
     rows = rows.filter(F.col("seq").isNotNull())
-    payload = F.struct(*[F.col(c) for c in HOTEL_COLUMNS if c != "seq"], F.col("loaded_at"))
+    payload = F.struct(*[F.col(c) for c in HOTEL_COLUMNS if c != "seq"], *[F.col(c) for c in carry])
     order = F.struct("loaded_at", "file_name", "byte_offset")
     latest = rows.groupBy("seq").agg(F.max_by(payload, order).alias("_row"))
     return latest.select("seq", "_row.*")
@@ -303,6 +303,36 @@ def hotel_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_hotel(hotel_rows(_lines(spark, root)))
 
 
+# A current-hotel table keeps each row's provenance so later merges can break ties.
+CURRENT_CARRY = ("loaded_at", "file_name", "byte_offset")
+CURRENT_SCHEMA = ", ".join(f"{c} string" for c in HOTEL_COLUMNS) + \
+    ", loaded_at timestamp, file_name string, byte_offset bigint"
+
+
+def merge_current_hotels(spark: SparkSession, root: str, table: str) -> int:
+    """Merge every export in ``root`` into the current-hotel table at ``table``.
+
+    The table keeps one version per merge: the newest version plus the new rows,
+    reduced to the winning row per seq (later load, then larger file name, then
+    larger offset), so new hotels are inserted, older rows replaced, and merging
+    exports that are already in changes nothing. Returns the new version number.
+    """
+    from scour.streaming.tables import latest_version, write_merged
+
+    latest = latest_version(spark, table)
+    version = 0 if latest is None else latest[0] + 1
+    rows = hotel_rows(_lines(spark, root)).select(*HOTEL_COLUMNS, *CURRENT_CARRY)
+    write_merged(spark, rows, table, version, CURRENT_SCHEMA, lambda r: latest_per_hotel(r, CURRENT_CARRY))
+    return version
+
+
+def read_current_hotels(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a current-hotel table, in report columns."""
+    from scour.streaming.tables import read_merged
+
+    return read_merged(spark, table, CURRENT_SCHEMA).select(*HOTEL_COLUMNS, "loaded_at")
+
+
 def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool = False) -> None:
     """Hotel jobs end to end: kept rows as CSV, quarantined lines, audits and reports."""
     write_delimited(hotels_drop_sparse(spark, root), f"{out}/drop_sparse", sep=",", single_file=single_file)

@@ -251,7 +251,7 @@ def read_province_rates(spark: SparkSession, out: str) -> DataFrame:
                        .alias("avg_rejection_rate"))
 
 
-SNAPSHOT_SCHEMA = HOTEL_SCHEMA + ", loaded_at timestamp, file_name string, byte_offset bigint"
+SNAPSHOT_SCHEMA = hotels.CURRENT_SCHEMA
 
 
 def hotel_current_snapshot_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -261,17 +261,11 @@ def hotel_current_snapshot_stream(stream: DataFrame, out: str, checkpoint: str,
     inserted, a seen one replaced only by a row that wins (later load, then larger
     file name, then larger offset), so a late file never overwrites a newer row."""
     spark = stream.sparkSession
-    cols = hotels.HOTEL_COLUMNS + ["loaded_at", "file_name", "byte_offset"]
-
-    def newest(rows: DataFrame) -> DataFrame:
-        rows = rows.filter(F.col("seq").isNotNull())
-        payload = F.struct(*[F.col(c) for c in cols if c != "seq"])
-        order = F.struct("loaded_at", "file_name", "byte_offset")
-        return rows.groupBy("seq").agg(F.max_by(payload, order).alias("_r")).select("seq", "_r.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = hotels.hotel_rows(batch).select(*cols)
-        write_merged(spark, rows, f"{out}/current", batch_id, SNAPSHOT_SCHEMA, newest)
+        rows = hotels.hotel_rows(batch).select(*hotels.HOTEL_COLUMNS, *hotels.CURRENT_CARRY)
+        write_merged(spark, rows, f"{out}/current", batch_id, SNAPSHOT_SCHEMA,
+                     lambda r: hotels.latest_per_hotel(r, hotels.CURRENT_CARRY))
 
     return _start(stream, handle, checkpoint, available_now, processing_time, delay)
 

@@ -94,3 +94,13 @@ def test_given_tables_match_brute_force(spark, data_dir, sf):
         as_multiset(brute.hotel_current_snapshot(rows))
     ranking = [tuple(r) for r in hotels.city_capacity_ranking(spark, folder).collect()]
     assert [tuple(r) for r in hotels.city_capacity_ranking_from_report(spark, folder).collect()] == ranking
+
+
+def test_merge_current_hotels_is_repeatable(spark, export, tmp_path):
+    folder, rows = export
+    table = str(tmp_path / "current")
+    assert hotels.merge_current_hotels(spark, folder, table) == 0
+    first = as_multiset(hotels.read_current_hotels(spark, table).collect())
+    assert first == as_multiset(hotels.hotel_current_snapshot(spark, folder).collect())
+    assert hotels.merge_current_hotels(spark, folder, table) == 1  # the same exports again
+    assert as_multiset(hotels.read_current_hotels(spark, table).collect()) == first
