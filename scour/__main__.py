@@ -19,7 +19,8 @@ from scour.session import build_session
 from scour.sources.delimited import write_delimited
 
 _MODULES = (postings, results, hotels, skills, posting_reports, benefits, salary_model)
-_WRITERS = {"postings": postings.write_outputs, "results": results.write_outputs, "hotels": hotels.write_outputs}
+_WRITERS = {"postings": postings.write_outputs, "results": results.write_outputs, "hotels": hotels.write_outputs,
+            "skills": skills.write_outputs}
 
 
 def reports() -> dict:

@@ -334,9 +334,14 @@ def read_current_hotels(spark: SparkSession, table: str) -> DataFrame:
 
 
 def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool = False) -> None:
-    """Hotel jobs end to end: kept rows as CSV, quarantined lines, audits and reports."""
+    """Hotel jobs end to end, into a new folder ``out``: parsed rows (Parquet table),
+    malformed and sparse lines (quarantine), kept rows as CSV, audits and reports."""
+    hotel_export_parse(spark, root).write.parquet(f"{out}/parsed")
+    hotel_export_malformed(spark, root).write.parquet(f"{out}/quarantine/malformed")
     write_delimited(hotels_drop_sparse(spark, root), f"{out}/drop_sparse", sep=",", single_file=single_file)
-    hotels_sparse_rejects(spark, root).write.parquet(f"{out}/sparse_rejects")
+    hotels_sparse_rejects(spark, root).write.parquet(f"{out}/quarantine/sparse")
+    write_delimited(hotels_require_ratings(spark, root), f"{out}/require_ratings", sep=",", single_file=single_file)
+    hotels_require_ratings_audit(spark, root).coalesce(1).write.parquet(f"{out}/require_ratings_audit")
     hotels_drop_sparse_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
     write_capacity_report(city_capacity(spark, root), f"{out}/city_capacity")
     write_rate_report(province_rejection_rate(spark, root), f"{out}/province_rate")

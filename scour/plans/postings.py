@@ -309,9 +309,14 @@ def posting_dump_file_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool = False) -> None:
-    """The feed-B job end to end: curated postings, rejected lines and the audit."""
+    """The feed-B job end to end, into a new folder ``out``: parsed records (Parquet
+    table), malformed lines (quarantine), cleaned and curated postings (pipe-separated
+    text), rejected lines with their rule (quarantine) and the audit counts."""
     lines = _lines(spark, root)
+    posting_dump_parse(spark, root).write.parquet(f"{out}/parsed")
+    posting_dump_malformed(spark, root).write.parquet(f"{out}/quarantine/malformed")
+    write_delimited(postings_clean(spark, root), f"{out}/clean", sep="|", single_file=single_file)
     write_curated(curated_postings(lines), f"{out}/curated", single_file=single_file)
-    postings_clean_rejects(spark, root).write.parquet(f"{out}/rejects")
+    postings_clean_rejects(spark, root).write.parquet(f"{out}/quarantine/rejected")
     postings_curated_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
 

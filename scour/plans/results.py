@@ -103,10 +103,12 @@ def result_feed_salary_midpoint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_outputs(spark: SparkSession, root: str, out: str) -> None:
-    """Feed-A job end to end: flattened records as pipe-separated text, malformed
-    lines to a quarantine folder, and the audit."""
+    """Feed-A job end to end, into a new folder ``out``: parsed records (Parquet
+    table), flattened records as pipe-separated text, malformed lines to a quarantine
+    folder, and the audit."""
     from scour.sources.delimited import write_delimited
 
+    result_feed_parse(spark, root).write.parquet(f"{out}/parsed")
     write_delimited(postings_flatten(spark, root), f"{out}/flattened", sep="|")
     result_feed_malformed(spark, root).write.parquet(f"{out}/malformed")
     result_feed_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")

@@ -93,3 +93,11 @@ def skill_top_k_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated twenty most frequent skill tags and their counts."""
     tags = skill_list_tags(read_table(spark, root, TABLE)).select(F.explode("tags").alias("tag"))
     return approx_top_tags(tags)
+
+
+def write_outputs(spark: SparkSession, root: str, out: str) -> None:
+    """Skill jobs end to end, into a new folder ``out``: 'tag|count' lines ordered by
+    tag for the skill lists, for big-data postings and for all cleaned postings."""
+    write_tag_counts(skill_frequency(spark, root), f"{out}/skill_lists")
+    write_tag_counts(big_data_skill_frequency(spark, root), f"{out}/big_data_postings")
+    write_tag_counts(posting_skill_frequency(spark, root), f"{out}/postings")
