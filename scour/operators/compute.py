@@ -15,13 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def computed(columns: list[Column]) -> Column:
+    """A generator column producing ``columns`` (aliased expressions) once per row;
+    select it beside the columns to keep."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """``df`` plus column ``name`` = ``expr``, evaluated exactly once per row."""
-    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+    return df.select("*", computed([expr.alias(name)]))
 
 
 def with_computed_columns(df: DataFrame, columns: list[Column], keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns of ``df`` (default all) plus ``columns`` (aliased Column
     expressions), all evaluated exactly once per row behind one generator."""
     kept = list(df.columns if keep is None else keep)
-    return df.select(*kept, F.inline(F.array(F.struct(*columns))))
+    return df.select(*kept, computed(columns))

@@ -28,15 +28,17 @@ once); every count in its audit comes from the same per-line expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scour.functions.dates import ISO_LAYOUT, date_layout, parse_layout_date
-from scour.functions.json import text_struct, with_json_object
+from scour.functions.json import object_of, parse_wrapped, text_struct, with_json_object
 from scour.functions.numbers import digits_value
 from scour.functions.text import SKILL_BRACKETS, delete_chars, strip_blanks, strip_line_breaks
-from scour.operators.compute import with_computed, with_computed_columns
+from scour.operators.compute import computed
 from scour.operators.quality import any_contains, any_token, audit_counts, first_failing_rule
 from scour.sources.delimited import read_delimited, write_delimited
 from scour.sources.lines import framed_text, is_record, once_per_line, read_table, record_lines
@@ -73,21 +75,60 @@ _RECORD_DETAIL_AS_TEXT = text_struct(["name", "detail"])
 
 # ---------------------------------------------------------------- stages (narrow)
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Record lines with ``_post`` (the parsed object, NULL when not a JSON object)
-    and the twelve raw fields (NULL when absent, JSON null or no usable detail)."""
-    rec = with_json_object(record_lines(lines), F.col("record"), _RECORD, "_post")
-    # detail given as a JSON string holding the object: parse that string, only for
-    # records whose detail is not an object already.
+@functools.cache
+def _parse_expressions() -> list[tuple[Column, Column]]:
+    """Per parse step: the generator producing the raw parse, and the column checking
+    that it is exactly one JSON object."""
     retry = F.col("_post").isNotNull() & F.col("_post.detail").isNull()
-    rec = with_json_object(rec, F.col("record"), _RECORD_DETAIL_AS_TEXT, "_as_text", only_if=retry)
-    rec = with_json_object(rec, F.col("_as_text.detail"), DETAIL_KEYS, "_inner",
-                           only_if=F.col("_as_text.detail").isNotNull())
+    steps = [
+        ("_post", parse_wrapped(F.col("record"), _RECORD)),
+        # detail given as a JSON string holding the object: parse that string, only
+        # for records whose detail is not an object already.
+        ("_as_text", F.when(retry, parse_wrapped(F.col("record"), _RECORD_DETAIL_AS_TEXT))),
+        ("_inner", F.when(F.col("_as_text.detail").isNotNull(),
+                          parse_wrapped(F.col("_as_text.detail"), DETAIL_KEYS))),
+    ]
+    return [(computed([parsed.alias(f"__{name}_parsed")]), object_of(F.col(f"__{name}_parsed")).alias(name))
+            for name, parsed in steps]
+
+
+@functools.cache
+def _field_expressions() -> Column:
     detail = F.coalesce(F.col("_post.detail"), F.col("_inner"))
-    fields = [F.col("_post.name").alias("title")] + [
-        detail.getField(key).alias(name) for key, name in DETAIL_FIELDS]
+    return computed([F.col("_post.name").alias("title")]
+                    + [detail.getField(key).alias(name) for key, name in DETAIL_FIELDS])
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Record lines with ``_post`` (the parsed object, NULL when not a JSON object)
+    and the twelve raw fields (NULL when absent, JSON null or no usable detail).
+
+    Each line is parsed once per step however many fields are read (see
+    :func:`scour.functions.json.with_json_object`).
+    """
+    rec = record_lines(lines)
+    for generator, checked in _parse_expressions():
+        columns = rec.columns
+        rec = rec.select(*columns, generator).select(*columns, checked)
     keep = [c for c in rec.columns if c not in ("_as_text", "_inner")]
-    return with_computed_columns(rec, fields, keep)
+    return rec.select(*rec.columns, _field_expressions()).select(*keep, *POSTING_COLUMNS)
+
+
+# The stage expressions below name columns only, so each is built once per process
+# and reused by every job; building them column by column is most of the cost of
+# setting up a job.
+
+@functools.cache
+def _clean_expressions() -> tuple[tuple[Column, ...], Column]:
+    unbroken = tuple(strip_line_breaks(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in POSTING_COLUMNS)
+    rule = first_failing_rule([
+        ("malformed", F.col("_post").isNull()),
+        ("incomplete", any_token(POSTING_COLUMNS)),
+        ("negative_salary", any_contains(["salary_max", "salary_min"], "-")),
+    ])
+    tidy = [strip_blanks(delete_chars(F.col(c), SKILL_BRACKETS) if c == "skills" else F.col(c)).alias(c)
+            for c in POSTING_COLUMNS]
+    return unbroken, computed([rule.alias("rule"), *tidy])
 
 
 def clean_postings(parsed: DataFrame) -> DataFrame:
@@ -95,22 +136,25 @@ def clean_postings(parsed: DataFrame) -> DataFrame:
 
     Missing values count as ''; CR and LF are deleted before the checks, so a field
     holding only a line break is incomplete. Kept fields lose 【 and 】 (skills) and
-    U+0000-U+0020 at both ends (all fields).
+    U+0000-U+0020 at both ends (all fields). The rule and the cleaned fields come from
+    a generator, so that filters on the rule are not rewritten into copies of every
+    field's cleanup below it.
     """
     keep = [c for c in parsed.columns if c not in POSTING_COLUMNS]
-    unbroken = parsed.select(*keep, *[strip_line_breaks(F.coalesce(F.col(c), F.lit(""))).alias(c)
-                                      for c in POSTING_COLUMNS])
-    rule = first_failing_rule([
-        ("malformed", F.col("_post").isNull()),
-        ("incomplete", any_token(POSTING_COLUMNS)),
-        ("negative_salary", any_contains(["salary_max", "salary_min"], "-")),
-    ])
-    tidy = {c: strip_blanks(delete_chars(F.col(c), SKILL_BRACKETS) if c == "skills" else F.col(c))
-            for c in POSTING_COLUMNS}
-    # Behind a generator, so that filters on the rule are not rewritten into copies
-    # of every field's cleanup below it.
-    return with_computed_columns(unbroken, [rule.alias("rule")] + [tidy[c].alias(c) for c in POSTING_COLUMNS],
-                                 keep)
+    unbroken, rule_and_fields = _clean_expressions()
+    return parsed.select(*keep, *unbroken).select(*keep, rule_and_fields)
+
+
+@functools.cache
+def _salary_expressions(order: str) -> Column:
+    hi, lo = F.col("salary_max"), F.col("salary_min")
+    hi_v, lo_v = digits_value(hi), digits_value(lo)
+    known = hi_v.isNotNull() & lo_v.isNotNull()
+    swapped = known & (lo_v > hi_v)
+    larger, smaller = F.when(swapped, lo).otherwise(hi), F.when(swapped, hi).otherwise(lo)
+    first, second = (larger, smaller) if order == "high-low" else (smaller, larger)
+    salary_range = F.when(known, F.concat(first, F.lit("-"), second))
+    return computed([salary_range.alias("salary_range"), swapped.alias("salary_swapped")])
 
 
 def merge_salary(clean: DataFrame, order: str = "high-low") -> DataFrame:
@@ -123,21 +167,22 @@ def merge_salary(clean: DataFrame, order: str = "high-low") -> DataFrame:
     """
     if order not in ("high-low", "low-high"):
         raise ValueError(f"order must be 'high-low' or 'low-high', not {order!r}")
-    hi, lo = F.col("salary_max"), F.col("salary_min")
-    hi_v, lo_v = digits_value(hi), digits_value(lo)
-    known = hi_v.isNotNull() & lo_v.isNotNull()
-    swapped = known & (lo_v > hi_v)
-    larger, smaller = F.when(swapped, lo).otherwise(hi), F.when(swapped, hi).otherwise(lo)
-    first, second = (larger, smaller) if order == "high-low" else (smaller, larger)
-    salary_range = F.when(known, F.concat(first, F.lit("-"), second))
-    merged = with_computed_columns(clean, [salary_range.alias("salary_range"), swapped.alias("salary_swapped")])
-    cols = []
-    for c in clean.columns:
-        if c == "salary_max":
-            cols.append(F.col("salary_range"))
-        elif c != "salary_min":
-            cols.append(F.col(c))
-    return merged.select(*cols, "salary_swapped")
+    columns = clean.columns
+    merged = clean.select(*columns, _salary_expressions(order))
+    out = ["salary_range" if c == "salary_max" else c for c in columns if c != "salary_min"]
+    return merged.select(*out, "salary_swapped")
+
+
+@functools.cache
+def _date_expressions() -> tuple[Column, Column]:
+    layout = computed([date_layout(F.col("posted_on")).alias("date_layout")])
+    day = computed([parse_layout_date(F.col("posted_on"), F.col("date_layout")).alias("_date")])
+    return layout, day
+
+
+@functools.cache
+def _trim_expressions() -> dict[str, Column]:
+    return {c: strip_blanks(F.col(c)).alias(c) for c in CURATED_COLUMNS}
 
 
 def normalize_dates(salaried: DataFrame, trim: bool = True) -> DataFrame:
@@ -149,10 +194,11 @@ def normalize_dates(salaried: DataFrame, trim: bool = True) -> DataFrame:
     """
     out = salaried
     if trim:
-        trimmed = {c: strip_blanks(F.col(c)) for c in CURATED_COLUMNS}
-        out = salaried.select(*[trimmed[c].alias(c) if c in trimmed else F.col(c) for c in salaried.columns])
-    out = with_computed(out, "date_layout", date_layout(F.col("posted_on")))
-    out = with_computed(out, "_date", parse_layout_date(F.col("posted_on"), F.col("date_layout")))
+        trimmed = _trim_expressions()
+        out = salaried.select(*[trimmed.get(c, F.col(c)) for c in salaried.columns])
+    layout, day = _date_expressions()
+    out = out.select("*", layout)
+    out = out.select("*", day)
     return out.withColumn("posted_on", F.col("_date")).drop("_date")
 
 
