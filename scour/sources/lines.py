@@ -34,8 +34,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root``, spread over all cores (see :func:`spread`)."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    """Read line table ``name`` from ``root`` with its known schema (no footer scan to
+    infer one), spread over all cores (see :func:`spread`)."""
+    return spread(read_line_table(spark, table_path(root, name)))
 
 
 def spread(df: DataFrame) -> DataFrame:
