@@ -360,3 +360,28 @@ def hotel_export_file_check(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(kind == "header").alias("header_lines"),
         F.count_if(kind.isin("data", "malformed")).alias("data_lines"),
         F.count_if(kind == "malformed").alias("malformed"))
+
+
+# Fields an export repeats on every hotel row of a city.
+CITY_LEVEL_FIELDS = ("city_avg_stayed_nights", "city_direct_orders", "city_direct_rejection_rate")
+
+
+def hotel_city_field_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Cities whose hotel rows disagree on a city-level field.
+
+    Average stayed nights, city direct orders and the city rejection rate describe
+    the city, so every hotel row of a (province, city) should carry the same text.
+    One row per city where some field has more than one non-NULL value: the number
+    of rows, and the names of the fields in conflict. Each field is compared by its
+    smallest and largest value, so no city's rows are ever gathered in one place.
+    """
+    rows = hotel_rows(_lines(spark, root)).filter(F.col("province").isNotNull() & F.col("city").isNotNull())
+    once = _once(rows, "province", "city", *CITY_LEVEL_FIELDS)
+    aggs = [F.count(F.lit(1)).alias("hotel_rows")]
+    for c in CITY_LEVEL_FIELDS:
+        aggs += [F.min(c).alias(f"{c}_lo"), F.max(c).alias(f"{c}_hi")]
+    per_city = once.groupBy("province", "city").agg(*aggs)
+    conflicts = F.filter(F.array(*[F.when(F.col(f"{c}_lo") != F.col(f"{c}_hi"), F.lit(c))
+                                   for c in CITY_LEVEL_FIELDS]), lambda x: x.isNotNull())
+    return (per_city.select("province", "city", "hotel_rows", conflicts.alias("conflicting_fields"))
+            .filter(F.size("conflicting_fields") > 0))

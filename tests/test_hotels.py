@@ -104,3 +104,30 @@ def test_merge_current_hotels_is_repeatable(spark, export, tmp_path):
     assert first == as_multiset(hotels.hotel_current_snapshot(spark, folder).collect())
     assert hotels.merge_current_hotels(spark, folder, table) == 1  # the same exports again
     assert as_multiset(hotels.read_current_hotels(spark, table).collect()) == first
+
+
+def test_city_field_conflicts(spark, tmp_path):
+    # Made-up export: two hotels of one city disagree on the city rate.
+    base = EXPORT[1]
+    other = base.replace("h1,", "h9,").replace(",6.11%,", ",6.12%,")
+    rows = line_rows([EXPORT[0], base, other, EXPORT[2]], "hotels/c.csv")
+    folder = write_tables(spark, str(tmp_path), hotel_export_lines=rows)
+    got = [tuple(r) for r in hotels.hotel_city_field_conflicts(spark, folder).collect()]
+    assert got == [("甲省", "一市", 3, ["city_direct_rejection_rate"])]
+
+
+def test_city_field_conflicts_brute(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    values = {}
+    for _, k, f in brute.hotel_lines(read_rows(spark, folder, "hotel_export_lines")):
+        if k == "data" and f[3] is not None and f[4] is not None:
+            entry = values.setdefault((f[3], f[4]), [0, set(), set(), set()])
+            entry[0] += 1
+            for i, idx in enumerate((12, 23, 24)):
+                if f[idx] is not None:
+                    entry[i + 1].add(f[idx])
+    names = list(hotels.CITY_LEVEL_FIELDS)
+    want = sorted((p, c, v[0], [n for n, s in zip(names, v[1:]) if len(s) > 1])
+                  for (p, c), v in values.items() if any(len(s) > 1 for s in v[1:]))
+    got = sorted(tuple(r) for r in hotels.hotel_city_field_conflicts(spark, folder).collect())
+    assert got == want
