@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from scour.llm.tables import other_columns, read_table, stored, whole_text
 from scour.session import new_work_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on local disk, its changes in the checkpoint. Each partition has a store of its own, so none reserves disk ahead.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 FILES_PER_BATCH = 1000
 
 
@@ -61,8 +66,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     prints = stored(fingerprints(docs), "fingerprints")
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for key, value in {**STATE, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(key, value)
     out = new_work_path(spark, "copy-groups")
     arriving = (session.readStream.schema(prints.schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
                 .parquet(prints.inputFiles()[0].rpartition("/")[0]))
