@@ -24,20 +24,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scour.llm.tables import read_table
-from scour.llm.words import text_parts
+from scour.llm.words import KnownIds, piece_hashes, text_bytes, text_parts
 from scour.session import new_work_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 16
-CACHED = 300_000
-# A single blank between two other characters: no token of a byte-level BPE begins before it and ends after.
-CUT = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN = re.compile(r"\s\s|^ | $")
+JOINED = 200  # unknown pieces encoded in one call
+# White space that takes several bytes; texts with it are encoded in one piece.
+WIDE_BLANK = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class PieceEncoder:
-    """Token ids of whole texts; pieces between blanks are encoded once and remembered."""
+    """Token ids of whole texts by a byte-level BPE of the tokenizers library.
+
+    None of its tokens goes on over a blank that follows another character, so texts are cut there. Each
+    piece is encoded once and its ids are kept.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,48 +48,67 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.clear()
-
-    def clear(self) -> None:
-        self.places, self.ids, self.lengths = {}, [], np.zeros(0, np.int64)
-
-    def learn(self, pieces: list[str]) -> None:
-        first = len(self.places)
-        self.places.update((p, first + i) for i, p in enumerate(pieces))
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.lengths = np.append(self.lengths, [len(n) for n in new])
-        self.ids.append(np.fromiter((i for n in new for i in n), np.uint32))
-
-    def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
-        """The ids of each text, with ``end`` after them."""
-        if len(self.places) > CACHED:
-            self.clear()
-        split = []
-        for text in texts:
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.lengths[i] = len(token)  # one character for each byte
+        self.known = KnownIds()
+
+    def learn(self, data: np.ndarray, names: np.ndarray, starts: np.ndarray, stops: np.ndarray, whole: np.ndarray) -> None:
+        """Encode the pieces of ``data`` from ``starts`` to ``stops``, and keep their ids under ``names``.
+
+        Pieces that begin with one blank and end with none are encoded many at a time, the others (and ``whole``) alone.
+        """
+        second = data[np.minimum(starts + 1, len(data) - 1)]
+        joined = ~whole & (data[starts] == 32) & (stops - starts > 1) & ~is_blank(second) & ~is_blank(data[stops - 1])
+        alone = [np.flatnonzero(~joined)]
+        joined = np.flatnonzero(joined)
+        texts, kept = [], []
+        for i in range(0, len(joined), JOINED):
+            some = joined[i:i + JOINED]
+            text = b"".join([data[a:b].tobytes() for a, b in zip(starts[some].tolist(), stops[some].tolist())]).decode()
             if any(s in text for s in self.special):
-                split.append(None)
-                continue
-            pieces = CUT.split(text) if UNEVEN.search(text) else text.split(" ")
-            split.append([pieces[0], *[" " + p for p in pieces[1:]]])
-        new = {p for pieces in split if pieces for p in pieces} - self.places.keys()
-        if new:
-            self.learn(list(new))
-        pool = np.concatenate(self.ids) if self.ids else np.zeros(0, np.uint32)
-        self.ids = [pool]
-        begins = np.cumsum(self.lengths) - self.lengths
-        found = []
-        for text, pieces in zip(texts, split):
-            if pieces is None:
-                found.append(np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, end], np.uint32))
-                continue
-            places = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
-            lengths = self.lengths[places]
-            ends = np.cumsum(lengths)
-            ids = np.empty(int(ends[-1]) + 1, np.uint32)
-            ids[:-1] = pool[np.arange(ends[-1]) + np.repeat(begins[places] - ends + lengths, lengths)]
-            ids[-1] = end
-            found.append(ids)
-        return found
+                alone.append(some)
+            else:
+                texts.append(text)
+                kept.append(some)
+        if texts:
+            kept = np.concatenate(kept)
+            ids = np.concatenate([np.array(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            # A piece's last token ends where its bytes do.
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(stops[kept] - starts[kept])) + 1
+            self.known.add(names[kept], ids, np.diff(ends, prepend=0))
+        alone = np.concatenate(alone)
+        if len(alone):
+            pieces = [data[starts[i]:stops[i]].tobytes().decode() for i in alone]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            self.known.add(names[alone], np.array([i for f in found for i in f], np.int64), np.array([len(f) for f in found]))
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, ``end`` after each, and where each text's begin and the last one's end."""
+        data, edges = text_bytes(texts)
+        cut = data == 32
+        cut[1:] &= ~is_blank(data[:-1])
+        whole = np.zeros(len(data), bool)
+        for i in np.flatnonzero(np.diff(edges)).tolist():
+            text = texts[i].as_py()
+            if not text.isascii() and WIDE_BLANK.search(text):
+                cut[edges[i]:edges[i + 1]] = False
+                whole[edges[i]] = True
+            cut[edges[i]] = True
+        starts = np.flatnonzero(cut)
+        names = piece_hashes(data, starts)
+        new = self.known.missing(names)
+        if len(new):
+            stops = np.append(starts[1:], len(data))
+            self.learn(data, names[new], starts[new], stops[new], whole[starts[new]])
+        ids, pieces = self.known.ids(names)
+        begins = pieces[np.searchsorted(starts, edges)]
+        return np.insert(ids, begins[1:], end), begins + np.arange(len(begins))
+
+
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 32) | ((data >= 9) & (data <= 13))
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -120,10 +142,10 @@ CHUNK = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int
 def _pack(path: str, end: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
-        for chunk, part in enumerate(text_parts(batches)):
-            ids = encoder(path).encode([t or "" for t in part.column("text").to_pylist()], end)
-            row = {"part": number, "chunk": chunk, "n_ids": sum(map(len, ids)), "doc_ids": part.column("doc_id").to_pylist(),
-                   "lengths": [len(i) for i in ids], "planes": to_planes(np.concatenate(ids))}
+        for chunk, part in enumerate(text_parts(batches, size=1 << 20)):
+            ids, begins = encoder(path).encode(part.column("text"), end)
+            row = {"part": number, "chunk": chunk, "n_ids": len(ids), "doc_ids": part.column("doc_id").to_pylist(),
+                   "lengths": np.diff(begins).tolist(), "planes": to_planes(ids)}
             yield pa.RecordBatch.from_pylist([row], CHUNK)
     return pack
 

@@ -22,9 +22,11 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache
-def _byte_values(letters_only: bool) -> np.ndarray:
-    """A random number for each byte, A-Z as a-z, and 0 for those between words."""
+def _byte_values(letters_only: bool | None) -> np.ndarray:
+    """A random number for each byte, A-Z as a-z, and 0 for those between words; with None all bytes differ."""
     values = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+    if letters_only is None:
+        return values
     values[65:91] = values[97:123]
     gaps = [9, 10, 11, 12, 13, 32]
     if letters_only:
@@ -52,6 +54,24 @@ def _gap_before(table: np.ndarray, data: np.ndarray, at: int, stop: int, end: in
     return at + int(gaps[-1]) + 1 if len(gaps) else end
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of ``texts``, and where each text begins in them and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0]:edges[-1]], edges - edges[0]
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of ``values``, from its start to the next; zeros at its end don't count."""
+    powers, inverse = _powers(max(SLICE, 1 << (len(values) - 1).bit_length()))
+    return np.add.reduceat(values * powers[:len(values)], starts) * inverse[starts]
+
+
+def piece_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of ``data`` from one start to the next, all bytes counted."""
+    return mix(run_hashes(_byte_values(None)[data], starts)) if len(starts) else np.zeros(0, np.uint64)
+
+
 def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word of ``texts``, and where each text's words begin.
 
@@ -59,12 +79,16 @@ def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray
     digits and non-ASCII bytes), A-Z taken as a-z. The words of text i are
     ``hashes[begins[i]:begins[i + 1]]``. Null texts have none.
     """
-    texts = texts.cast(pa.large_string())
-    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    data, edges = text_bytes(texts)
+    hashes, places = placed_words(data, edges, letters_only)
+    return hashes, np.searchsorted(places, edges)
+
+
+def placed_words(data: np.ndarray, edges: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of ``data``, and its first byte; no word goes over one of the ``edges``."""
     table = _byte_values(letters_only)
-    hashes, places = [], []
-    at, end = int(edges[0]), int(edges[-1])
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    at, end = 0, len(data)
     while at < end:
         stop = _gap_before(table, data, at, min(at + SLICE, end), end)
         values = table[data[at:stop]]
@@ -75,13 +99,48 @@ def word_hashes(texts: pa.Array, letters_only: bool = False) -> tuple[np.ndarray
         first[cuts] = inside[cuts]
         starts = np.flatnonzero(first)
         if len(starts):
-            powers, inverse = _powers(max(SLICE, 1 << (len(values) - 1).bit_length()))
-            hashes.append(np.add.reduceat(values * powers[:len(values)], starts) * inverse[starts])
+            hashes.append(run_hashes(values, starts))
             places.append(starts + at)
         at = stop
-    if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(places), edges)
+    return mix(np.concatenate(hashes)), np.concatenate(places)
+
+
+class KnownIds:
+    """The token ids of pieces of text, by the pieces' hashes; some 50 bytes for each."""
+
+    def __init__(self, limit: int = 1_500_000) -> None:
+        self.limit = limit
+        self.clear()
+
+    def clear(self) -> None:
+        self.names, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.edges, self.pool = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def missing(self, names: np.ndarray) -> np.ndarray:
+        """The first place in ``names`` of each one that is unknown."""
+        if len(self.names) > self.limit:
+            self.clear()
+        distinct, first = np.unique(names, return_index=True)
+        if not len(self.names):
+            return first
+        return first[self.names[np.minimum(np.searchsorted(self.names, distinct), len(self.names) - 1)] != distinct]
+
+    def add(self, names: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        order = np.argsort(names)
+        at = np.searchsorted(self.names, names[order])
+        self.places = np.insert(self.places, at, (order + len(self.edges) - 1).astype(np.int32))
+        self.names = np.insert(self.names, at, names[order])
+        self.edges = np.append(self.edges, self.edges[-1] + np.cumsum(lengths))
+        self.pool = np.append(self.pool, ids.astype(np.uint32))
+
+    def ids(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and where each piece's begin and the last one's end."""
+        if not len(names):
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        places = self.places[np.searchsorted(self.names, names)]
+        lengths = self.edges[places + 1] - self.edges[places]
+        edges = np.insert(np.cumsum(lengths), 0, 0)
+        return self.pool[np.arange(edges[-1]) + np.repeat(self.edges[places] - edges[:-1], lengths)], edges
 
 
 def text_parts(batches, column: str = "text", size: int = 4 << 20):
