@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from scour.llm.tables import read_table, stored, whole_text
 from scour.llm.words import text_parts, word_hashes
 
 FREQUENT = 1024
-NEARBY = 1 << 20  # counts that every task holds; those of rarer words are joined
+NEARBY = 1 << 19  # counts that every task holds; those of rarer words are joined
 SIZE, NOISE, STEPS = 24, 8, 150
 END = np.uint64(1)
 SMOOTHING = 0.1
@@ -89,25 +88,32 @@ def fit_pairs(pairs: np.ndarray, size: int = SIZE, noise: int = NOISE, steps: in
     are drawn by frequency; Adam climbs its expected value.
     """
     pairs = pairs.astype(np.float32)
-    seen = pairs.sum(axis=1, keepdims=True)
-    share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * pairs.shape[1])
-    drawn = noise * seen * share
+    share = ((pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * pairs.shape[1])).astype(np.float32)
+    both = pairs + noise * pairs.sum(axis=1, keepdims=True) * share
     scale = np.float32(1 / max(1.0, float(pairs.sum())))
     random = np.random.default_rng(5)
-    values = [random.normal(0, 0.1, (n, size)).astype(np.float32) for n in pairs.shape] + [np.log(share).astype(np.float32)]
+    values = [random.normal(0, 0.1, (n, size)).astype(np.float32) for n in pairs.shape] + [np.log(share)]
     slopes = [[np.zeros_like(v), np.zeros_like(v)] for v in values]
+    pull = np.empty_like(pairs)
     for step in range(1, steps + 1):
         after, words, bias = values
-        odds = after @ words.T + bias - np.log(noise * share)
-        real = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        pull = (pairs * (1 - real) - drawn * real) * scale
+        np.matmul(after, words.T, out=pull)
+        pull += bias - np.log(noise * share)
+        # The probability that a pair was seen rather than drawn, then the slope, in the same memory.
+        np.exp(-np.clip(pull, -30, 30, out=pull), out=pull)
+        pull += 1
+        np.divide(both, pull, out=pull)
+        np.subtract(pairs, pull, out=pull)
+        pull *= scale
         for value, slope, (mean, square) in zip(values, (pull @ words, pull.T @ after, pull.sum(axis=0)), slopes):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             value += 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
-    logits = values[0] @ values[1].T + values[2]
-    logits -= logits.max(axis=1, keepdims=True)
-    return ((logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    np.matmul(values[0], values[1].T, out=pull)
+    pull += values[2]
+    pull -= pull.max(axis=1, keepdims=True)
+    pull -= np.log(np.exp(pull).sum(axis=1, keepdims=True))
+    return pull / np.float32(np.log(10))
 
 
 def train(training: DataFrame, frequent: int = FREQUENT, nearby: int = NEARBY) -> tuple[DataFrame, Counts, np.ndarray]:
@@ -123,14 +129,14 @@ def train(training: DataFrame, frequent: int = FREQUENT, nearby: int = NEARBY) -
         if held > nearby:
             break
         least = row["step"]
-    table = counts.where(step >= least).toPandas() if least < float("inf") else pd.DataFrame({"word": [], "n": []}, dtype="int64")
-    words, numbers = table["word"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
+    table = counts.where(step >= (least if held else 0)).toArrow()
+    words, numbers = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(words)
     top = words[np.lexsort((words, -numbers))][:frequent]
     known = Counts(words[order], numbers[order], np.union1d(top, [END]), int(total), int(distinct))
-    seen = (training.mapInArrow(_count_pairs(known.frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))).toPandas()
-    pairs = np.zeros((2 * len(known.frequent), len(known.frequent) + 1))
-    pairs.ravel()[seen["pair"].to_numpy(np.int64)] = seen["n"].to_numpy(np.int64)
+    seen = (training.mapInArrow(_count_pairs(known.frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))).toArrow()
+    pairs = np.zeros((2 * len(known.frequent), len(known.frequent) + 1), np.float32)
+    pairs.ravel()[seen["pair"].to_numpy()] = seen["n"].to_numpy()
     return counts, known, fit_pairs(pairs)
 
 

@@ -18,9 +18,9 @@ from scour.llm.tables import read_table
 from scour.llm.words import text_parts, word_hashes
 
 CHAIN = ("quality", "toxic")
-SAMPLE = 12_000  # labelled texts to fit on, at most
+SAMPLE = 4_000  # labelled texts to fit on, at most
 FEATURES = 1 << 18
-FOLDS, STEPS = 3, 120
+FOLDS, STEPS = 3, 100
 
 
 def word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
