@@ -18,19 +18,20 @@ from scour.llm.tables import read_table
 from scour.llm.words import text_parts, word_hashes
 
 CHAIN = ("quality", "toxic")
-SAMPLE = 4_000  # labelled texts to fit on, at most
+SAMPLE = 8_000  # labelled texts to fit on, at most
 FEATURES = 1 << 18
 FOLDS, STEPS = 3, 100
+SIGNIFICANT = 5.0  # standard errors by which a word's share of texts must differ between a category and the rest
 
 
 def word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's words as numbers below FEATURES, their weight, and where each text begins.
 
-    The weights of a text's words are equal, and their squares sum to 1.
+    The weights of a text's words are equal, and their squares sum to 100.
     """
     hashes, begins = word_hashes(texts, letters_only=True)
     lengths = np.diff(begins)
-    return (hashes >> np.uint64(46)).astype(np.int32), np.repeat(1 / np.sqrt(np.maximum(lengths, 1)), lengths), begins
+    return (hashes >> np.uint64(46)).astype(np.int32), np.repeat(10 / np.sqrt(np.maximum(lengths, 1)), lengths), begins
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,10 +42,24 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [*part.drop_columns(["text"]).schema.names, "words"])
 
 
+def telling_words(words: np.ndarray, rows: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Which words occur in significantly more, or fewer, texts of the category than of the rest."""
+    pairs = np.unique(rows.astype(np.int64) * FEATURES + words)
+    rows, words = pairs // FEATURES, pairs % FEATURES
+    inside = max(truth.sum(), 1)
+    outside = max(len(truth) - truth.sum(), 1)
+    hits, every = np.bincount(words, truth[rows], FEATURES), np.bincount(words, minlength=FEATURES)
+    share = (every + 0.5) / (len(truth) + 1)
+    error = np.sqrt(share * (1 - share) * (1 / inside + 1 / outside))
+    return (every >= 3) & (np.abs(hits / inside - (every - hits) / outside) >= SIGNIFICANT * error)
+
+
 def fit_linear(words: np.ndarray, weights: np.ndarray, begins: np.ndarray, known: np.ndarray, truth: np.ndarray,
                steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regression on the words and the dense columns ``known``; the bias is its last weight."""
+    """Logistic regression on the telling words and the dense columns ``known``; the bias is its last weight."""
     rows = np.repeat(np.arange(len(truth)), np.diff(begins))
+    telling = telling_words(words, rows, truth)[words]
+    words, weights, rows = words[telling], weights[telling], rows[telling]
     dense = np.column_stack([known, np.ones(len(truth))])
     values = [np.zeros(FEATURES), np.zeros(dense.shape[1])]
     slopes = [[np.zeros_like(v), np.zeros_like(v)] for v in values]
@@ -75,7 +90,7 @@ def fit_chain(texts: Sequence[bytes], labels: np.ndarray, folds: int = FOLDS) ->
 
     def of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lengths = np.array([len(held[i]) for i in rows])
-        return (np.concatenate([held[i] for i in rows]), np.repeat(1 / np.sqrt(np.maximum(lengths, 1)), lengths),
+        return (np.concatenate([held[i] for i in rows]), np.repeat(10 / np.sqrt(np.maximum(lengths, 1)), lengths),
                 np.insert(np.cumsum(lengths), 0, 0))
 
     fold, everyone = np.arange(len(held)) % folds, np.arange(len(held))
