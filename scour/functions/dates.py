@@ -40,7 +40,7 @@ ISO_LAYOUT = 0
 
 
 def _anchored(pattern: str) -> str:
-    return "(?i)^" + pattern + "$"
+    return "(?i)^" + pattern + r"\z"
 
 
 def date_layout(c: Column | str) -> Column:
@@ -79,9 +79,9 @@ def _ymd(c: Column, layout: Column) -> tuple[Column, Column, Column]:
         return F.get(tokens, expr)
 
     named = layout.isin(*[n for n, p in _TOKEN_POSITIONS.items() if p[3]])
-    year = pick(0).cast("int")
-    month = F.when(named, F.try_element_at(month_map, pick(1))).otherwise(pick(1).cast("int"))
-    day = pick(2).cast("int")
+    year = pick(0).try_cast("int")
+    month = F.when(named, F.try_element_at(month_map, pick(1))).otherwise(pick(1).try_cast("int"))
+    day = pick(2).try_cast("int")
     return year, month, day
 
 
@@ -102,6 +102,6 @@ def parse_layout_date(c: Column | str, layout: Column | None = None) -> Column:
 def parse_slash_date(c: Column | str) -> Column:
     """A 'yyyy/M/d' date (one- or two-digit month and day), NULL if none or no such day."""
     c = col_of(c)
-    p = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+    p = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
     ok = c.rlike(p)
-    return F.when(ok, valid_date(*(F.regexp_extract(c, p, g).cast("int") for g in (1, 2, 3))))
+    return F.when(ok, valid_date(*(F.regexp_extract(c, p, g).try_cast("int") for g in (1, 2, 3))))

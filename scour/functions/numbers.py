@@ -9,24 +9,25 @@ from pyspark.sql import functions as F
 
 from scour.functions.text import col_of
 
+# Patterns end in \z: $ would also match before a line end.
 # At most 18 digits always fits a signed 64-bit integer, and so does the sum of two.
-DIGITS = r"^[0-9]{1,18}$"
-RANGE = r"^([0-9]{1,18})-([0-9]{1,18})$"
-PERCENT = r"^([0-9]+(?:\.[0-9]+)?)%$"
+DIGITS = r"^[0-9]{1,18}\z"
+RANGE = r"^([0-9]{1,18})-([0-9]{1,18})\z"
+PERCENT = r"^([0-9]+(?:\.[0-9]+)?)%\z"
 
 
 def digits_value(c: Column | str) -> Column:
     """The integer value of a text of 1 to 18 ASCII digits, else NULL."""
     c = col_of(c)
-    return F.when(c.rlike(DIGITS), c.cast("bigint"))
+    return F.when(c.rlike(DIGITS), c.try_cast("bigint"))
 
 
 def range_bounds(c: Column | str) -> tuple[Column, Column]:
     """(a, b) of a text 'a-b' made of two 1-18 digit runs, else (NULL, NULL)."""
     c = col_of(c)
     ok = c.rlike(RANGE)
-    a = F.when(ok, F.regexp_extract(c, RANGE, 1).cast("bigint"))
-    b = F.when(ok, F.regexp_extract(c, RANGE, 2).cast("bigint"))
+    a = F.when(ok, F.regexp_extract(c, RANGE, 1).try_cast("bigint"))
+    b = F.when(ok, F.regexp_extract(c, RANGE, 2).try_cast("bigint"))
     return a, b
 
 
@@ -53,9 +54,9 @@ def percent_fraction(c: Column | str) -> Column:
 RANGE_MIDPOINT_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION range_midpoint(salary_range STRING) "
     "RETURNS BIGINT RETURN "
-    "CASE WHEN salary_range RLIKE '^[0-9]{1,18}-[0-9]{1,18}$' THEN "
-    "(CAST(split_part(salary_range, '-', 1) AS BIGINT) "
-    "+ CAST(split_part(salary_range, '-', 2) AS BIGINT)) DIV 2 END"
+    "CASE WHEN salary_range RLIKE '^[0-9]{1,18}-[0-9]{1,18}\\\\z' THEN "
+    "(TRY_CAST(split_part(salary_range, '-', 1) AS BIGINT) "
+    "+ TRY_CAST(split_part(salary_range, '-', 2) AS BIGINT)) DIV 2 END"
 )
 
 

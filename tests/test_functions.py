@@ -1,10 +1,12 @@
 import csv
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scour.functions import dates, numbers
 from scour.functions.csv import csv_fields
 from scour.functions.dates import date_layout, parse_layout_date
 from scour.functions.json import with_json_object
@@ -132,3 +134,14 @@ def test_split_csv_lines_kinds(spark):
     assert [(r.kind, r.field_count, r.a, r.b, r.c) for r in out] == [
         ("header", 3, None, None, None), ("data", 3, "1", None, "x"), ("data", 3, "2", "y,z", ""),
         ("malformed", 2, None, None, None), ("empty", 1, None, None, None), ("header", 3, None, None, None)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r", "\u0085", "\u2028"])
+def test_line_end_after_a_value_makes_it_unknown(spark, end):
+    numbers.register_sql_functions(spark)
+    df = spark.createDataFrame([("3", "10-12", "7.90%", "2019-03-28", "2019/5/13")], "a string, b string, c string, d string, e string")
+    def parsed(df):
+        return tuple(df.select(numbers.digits_value("a"), numbers.range_midpoint("b"), F.expr("range_midpoint(b)"),
+                               numbers.percent_fraction("c"), dates.date_layout("d"), dates.parse_slash_date("e")).first())
+    assert None not in parsed(df)
+    assert parsed(df.select(*[F.concat(c, F.lit(end)).alias(c) for c in df.columns])) == (None,) * 6
