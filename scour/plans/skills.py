@@ -74,25 +74,19 @@ def write_tag_counts(counts: DataFrame, path: str) -> None:
     write_delimited(counts.select("tag", "tag_count"), path, sep="|", order_by=["tag"])
 
 
-# ---------------------------------------------------------------- bounded-memory top k
+def top_tags(tags: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most frequent tags with their counts, ties in order of the tag.
 
-def approx_top_tags(tags: DataFrame, k: int = TOP_K, max_items: int = 10000) -> DataFrame:
-    """The ``k`` most frequent tags with estimated counts, in bounded memory.
-
-    Spark's ``approx_top_k`` keeps a frequent-items sketch of at most ``max_items``
-    counters per task and merges the sketches, so memory does not grow with the
-    number of distinct tags. Each estimate is off by at most about 3.5 / ``max_items``
-    of all tag occurrences.
+    Every task counts its own tags first and keeps only its ``k`` best of the totals,
+    so this is exact for any number of distinct tags.
     """
-    top = tags.agg(F.call_function("approx_top_k", F.col("tag"), F.lit(k), F.lit(max_items)).alias("top"))
-    return top.select(F.inline("top")).select(F.col("item").alias("tag"),
-                                             F.col("count").cast("bigint").alias("approx_count"))
+    counts = tags.groupBy("tag").agg(F.count("*").alias("approx_count"))
+    return counts.orderBy(F.desc("approx_count"), "tag").limit(k)
 
 
 def skill_top_k_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated twenty most frequent skill tags and their counts."""
-    tags = skill_list_tags(read_table(spark, root, TABLE)).select(F.explode("tags").alias("tag"))
-    return approx_top_tags(tags)
+    """The twenty most frequent skill tags and their counts."""
+    return top_tags(skill_list_tags(read_table(spark, root, TABLE)).select(F.explode("tags").alias("tag")))
 
 
 def write_outputs(spark: SparkSession, root: str, out: str) -> None:

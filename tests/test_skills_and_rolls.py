@@ -34,6 +34,11 @@ def test_top_k_within_error(spark, data_dir):
             assert tag in got
 
 
+def test_top_tags_of_many_alike(spark):
+    tags = spark.range(200_000).selectExpr("concat('tag', lpad(id, 6, '0')) AS tag")
+    assert [tuple(r) for r in skills.top_tags(tags).collect()] == [(f"tag{i:06}", 1) for i in range(20)]
+
+
 # Made-up benefit-roll lines for the test (invented names and ids).
 ROLL = [
     "﻿1,洲区,洲街道2,关社区,甲,甲,36572858552312xxxx,低保,四级残疾,2019/5/13,1850",
