@@ -18,11 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scour.functions.numbers import percent_fraction
 from scour.plans import hotels, postings, results, skills
 from scour.sources.lines import LINE_SCHEMA
-from scour.streaming.tables import read_appended, read_merged, write_appended, write_merged
-
-# Lines arrive in load order; a copy of a line carries the same load time, so a
-# line's key needs to be remembered only until newer loads have moved this far on.
-DEFAULT_DELAY = "1 day"
+from scour.streaming.tables import folder_names, read_appended, read_merged, write_appended, write_merged
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,27 +29,31 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def take_lines_once(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def take_lines_once(stream: DataFrame) -> DataFrame:
     """Drop repeated (file_name, byte_offset) lines, also across micro-batches.
 
-    Keys are kept in the state store and dropped once the watermark on
-    ``loaded_at`` passes them, so the state stays bounded by the lines of the last
-    ``delay`` of loads.
+    Keys stay in the state store (on local disk, see ``build_session``) for good, so
+    a line counts however late its file arrives.
     """
-    return (stream.withWatermark("loaded_at", delay)
-            .dropDuplicates(["file_name", "byte_offset", "loaded_at"]))
+    return stream.dropDuplicates(["file_name", "byte_offset"])
+
 
+def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], out: str, checkpoint: str,
+           available_now: bool, processing_time: str) -> StreamingQuery:
+    if folder_names(stream.sparkSession, out) and not folder_names(stream.sparkSession, checkpoint):
+        # Micro-batches would count from 0 again and be taken for those written already.
+        raise ValueError(f"{out} holds results of another checkpoint; a new checkpoint needs a new output folder")
 
-def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool, processing_time: str, delay: str) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            # A repeated micro-batch may find its rows written already; its state must be updated all the same.
+            batch.count()
             handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = (take_lines_once(stream, delay).writeStream.foreachBatch(each_batch)
+    writer = (take_lines_once(stream).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -88,7 +88,7 @@ REJECTS_SCHEMA = "file_name string, byte_offset bigint, line string, rule string
 
 
 def _posting_stream(stream: DataFrame, out: str, checkpoint: str, stage, columns: list[str],
-                    available_now: bool, processing_time: str, delay: str) -> StreamingQuery:
+                    available_now: bool, processing_time: str) -> StreamingQuery:
     """Run a feed-B ``stage`` per micro-batch: kept rows (``columns``) to ``out/rows``,
     rejected lines with their rule to ``out/rejects``, running counts to ``out/counts``."""
     spark = stream.sparkSession
@@ -101,16 +101,16 @@ def _posting_stream(stream: DataFrame, out: str, checkpoint: str, stage, columns
         write_merged(spark, _rule_counts(staged, postings.CLEAN_RULES), f"{out}/counts", batch_id,
                      COUNTS_SCHEMA, _sum_counts)
 
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time)
 
 
 def postings_clean_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                          processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                          processing_time: str = "1 minute") -> StreamingQuery:
     """Clean feed-B lines as they arrive: kept postings appended to ``out/rows``,
     rejected lines with their rule to ``out/rejects``, running counts in ``out/counts``."""
     return _posting_stream(stream, out, checkpoint,
                            lambda batch: postings.clean_postings(postings.parse_records(batch)),
-                           postings.POSTING_COLUMNS, available_now, processing_time, delay)
+                           postings.POSTING_COLUMNS, available_now, processing_time)
 
 
 def read_clean_postings(spark: SparkSession, out: str) -> DataFrame:
@@ -118,11 +118,11 @@ def read_clean_postings(spark: SparkSession, out: str) -> DataFrame:
 
 
 def postings_curated_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                            processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                            processing_time: str = "1 minute") -> StreamingQuery:
     """Curate feed-B lines as they arrive, appending curated rows to ``out/rows``
     (rejects and running counts as for :func:`postings_clean_stream`)."""
     return _posting_stream(stream, out, checkpoint, postings.curate, postings.CURATED_COLUMNS,
-                           available_now, processing_time, delay)
+                           available_now, processing_time)
 
 
 def read_curated_postings(spark: SparkSession, out: str) -> DataFrame:
@@ -134,7 +134,7 @@ MALFORMED_SCHEMA = "file_name string, byte_offset bigint, line string"
 
 
 def postings_flatten_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                            processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                            processing_time: str = "1 minute") -> StreamingQuery:
     """Flatten feed-A lines as they arrive: kept records to ``out/rows``, malformed
     lines to ``out/malformed``, running counts in ``out/counts``."""
     spark = stream.sparkSession
@@ -148,7 +148,7 @@ def postings_flatten_stream(stream: DataFrame, out: str, checkpoint: str, availa
         write_merged(spark, _rule_counts(staged, results.FLATTEN_RULES), f"{out}/counts", batch_id,
                      COUNTS_SCHEMA, _sum_counts)
 
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time)
 
 
 def read_flattened(spark: SparkSession, out: str) -> DataFrame:
@@ -160,7 +160,7 @@ HOTEL_REJECTS_SCHEMA = "file_name string, byte_offset bigint, line string, reaso
 
 
 def hotels_drop_sparse_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                              processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                              processing_time: str = "1 minute") -> StreamingQuery:
     """Filter hotel lines as they arrive: rows with at most three missing fields to
     ``out/rows``, malformed and sparse lines with their reason to ``out/rejects``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -171,7 +171,7 @@ def hotels_drop_sparse_stream(stream: DataFrame, out: str, checkpoint: str, avai
         write_appended(staged.filter(F.col("reason").isNotNull())
                        .select("file_name", "byte_offset", "line", "reason"), f"{out}/rejects", batch_id)
 
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time)
 
 
 def read_sparse_kept(spark: SparkSession, out: str) -> DataFrame:
@@ -184,7 +184,7 @@ TAG_COUNTS_SCHEMA = "tag string, tag_count bigint"
 
 
 def skill_frequency_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                           processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                           processing_time: str = "1 minute") -> StreamingQuery:
     """Keep tag counts of arriving skill-list lines in a table merged per tag."""
     spark = stream.sparkSession
 
@@ -193,7 +193,7 @@ def skill_frequency_stream(stream: DataFrame, out: str, checkpoint: str, availab
         write_merged(spark, skills.count_tags(tags), f"{out}/tags", batch_id, TAG_COUNTS_SCHEMA,
                      lambda rows: rows.groupBy("tag").agg(F.sum("tag_count").alias("tag_count")))
 
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time)
 
 
 def read_tag_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -204,7 +204,7 @@ CAPACITY_SCHEMA = hotels.CAPACITY_SCHEMA
 
 
 def city_capacity_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                         processing_time: str = "1 minute", delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                         processing_time: str = "1 minute") -> StreamingQuery:
     """Keep hotel counts and room totals per (province, city) up to date."""
     spark = stream.sparkSession
 
@@ -215,7 +215,7 @@ def city_capacity_stream(stream: DataFrame, out: str, checkpoint: str, available
                      lambda rows: rows.groupBy("province", "city").agg(
                          F.sum("hotel_count").alias("hotel_count"), F.sum("room_total").alias("room_total")))
 
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time)
 
 
 def read_city_capacity(spark: SparkSession, out: str) -> DataFrame:
@@ -226,8 +226,7 @@ RATE_SUMS_SCHEMA = "province string, rate_sum decimal(38,14), rate_rows bigint"
 
 
 def province_rejection_rate_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                                   processing_time: str = "1 minute",
-                                   delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                                   processing_time: str = "1 minute") -> StreamingQuery:
     """Keep exact per-province sums and counts of the direct rejection rate of rows
     that survive the sparse-row rule; :func:`read_province_rates` gives the means."""
     spark = stream.sparkSession
@@ -242,7 +241,7 @@ def province_rejection_rate_stream(stream: DataFrame, out: str, checkpoint: str,
                      lambda r: r.groupBy("province").agg(F.sum("rate_sum").cast("decimal(38,14)").alias("rate_sum"),
                                                          F.sum("rate_rows").alias("rate_rows")))
 
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time)
 
 
 def read_province_rates(spark: SparkSession, out: str) -> DataFrame:
@@ -255,8 +254,7 @@ SNAPSHOT_SCHEMA = hotels.CURRENT_SCHEMA
 
 
 def hotel_current_snapshot_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                                  processing_time: str = "1 minute",
-                                  delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                                  processing_time: str = "1 minute") -> StreamingQuery:
     """Merge arriving hotel rows into the current-hotel table by seq: an unseen seq is
     inserted, a seen one replaced only by a row that wins (later load, then larger
     file name, then larger offset), so a late file never overwrites a newer row."""
@@ -267,7 +265,7 @@ def hotel_current_snapshot_stream(stream: DataFrame, out: str, checkpoint: str,
         write_merged(spark, rows, f"{out}/current", batch_id, SNAPSHOT_SCHEMA,
                      lambda r: hotels.latest_per_hotel(r, hotels.CURRENT_CARRY))
 
-    return _start(stream, handle, checkpoint, available_now, processing_time, delay)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time)
 
 
 def read_current_hotels(spark: SparkSession, out: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _list_dir(spark: SparkSession, path: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, through Hadoop's file system so any store works."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -47,7 +47,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
     """One complete attempt in a batch or version folder (the first by name)."""
-    for name in sorted(_list_dir(spark, folder)):
+    for name in sorted(folder_names(spark, folder)):
         if name.startswith("attempt=") and _exists(spark, f"{folder}/{name}/_SUCCESS"):
             return f"{folder}/{name}"
     return None
@@ -68,7 +68,7 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of an appended table: one complete attempt per micro-batch."""
     empty = spark.createDataFrame([], schema)
     root = path.rstrip("/")
-    parts = [_complete_attempt(spark, f"{root}/{name}") for name in _list_dir(spark, root) if _BATCH.match(name)]
+    parts = [_complete_attempt(spark, f"{root}/{name}") for name in folder_names(spark, root) if _BATCH.match(name)]
     parts = [p for p in parts if p]
     if not parts:
         return empty
@@ -80,7 +80,7 @@ def latest_version(spark: SparkSession, path: str, below: int | None = None) ->
     with the folder of its complete attempt."""
     root = path.rstrip("/")
     best = None
-    for name in _list_dir(spark, root):
+    for name in folder_names(spark, root):
         m = _VERSION.match(name)
         if not m:
             continue
