@@ -89,7 +89,7 @@ def components(edges: DataFrame) -> DataFrame:
     which doubles the distance covered; each round's labels are written and read back.
     """
     # Of a node's smaller neighbours, all but the smallest are tied to that one instead: a dense group keeps about one edge a node.
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    down = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     least = down.groupBy("a").agg(F.min("b").alias("least"))
     up = down.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     edges = least.select("a", F.col("least").alias("b")).union(up).distinct()
