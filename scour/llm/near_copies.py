@@ -225,12 +225,13 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE, percent: int = PERCE
     blocks = (sets.select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set", "shingles")
               .repartition("label", "low", "high").sortWithinPartitions("label", "low", "high", "set"))
     linked = components(blocks.mapInArrow(partial(_link, percent=percent), "a long, b long"))
-    smallest = (full.join(linked, F.col("set") == F.col("node")).groupBy("label").agg(F.min("doc_id").alias("component_id")))
-    of_set = linked.join(smallest, "label").select(F.col("node").alias("set"), F.col("component_id").alias("linked_id"))
-    own = members.select("set", F.col("doc_id").alias("own_id"))
-    return (signed.select("doc_id", "set", "size").join(of_set, "set", "left").join(own, "set", "left")
+    smallest = members.join(linked, F.col("set") == F.col("node")).groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    # One row a set, stored: the join with all documents then has an exchange on either side, so a set that many share can be split.
+    names = stored(members.join(linked, F.col("set") == F.col("node"), "left").join(smallest, "label", "left")
+                   .select("set", F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
+    return (signed.select("doc_id", "set", "size").join(names, "set", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.coalesce("linked_id", "own_id")).alias("component_id")))
+                    F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
