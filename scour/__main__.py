@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     df = reports()[args.name](spark, args.tables)
     if args.format == "parquet":
-        (df.coalesce(1) if args.single_file else df).write.parquet(args.output)
+        (df.repartition(1) if args.single_file else df).write.parquet(args.output)
     else:
         sep = {"csv": ",", "tsv": "\t", "pipe": "|"}[args.format]
         write_delimited(df, args.output, sep=sep, single_file=args.single_file)

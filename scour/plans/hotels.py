@@ -206,10 +206,11 @@ def read_capacity_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def city_capacity_ranking_from_report(spark: SparkSession, root: str) -> DataFrame:
-    """The ranking computed from the written capacity report, read back by schema."""
-    path = new_work_path(spark, "city-capacity")
+    """The ranking computed from the written capacity report, itself written in rank order and read back."""
+    path, ranking = new_work_path(spark, "city-capacity"), new_work_path(spark, "city-ranking")
     write_capacity_report(capacity_by_city(_lines(spark, root)), path)
-    return rank_cities(read_capacity_report(spark, path))
+    write_capacity_report(rank_cities(read_capacity_report(spark, path)), ranking)
+    return rank_cities(read_capacity_report(spark, ranking))
 
 
 def province_capacity(spark: SparkSession, root: str) -> DataFrame:
@@ -344,6 +345,7 @@ def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool =
     hotels_require_ratings_audit(spark, root).coalesce(1).write.parquet(f"{out}/require_ratings_audit")
     hotels_drop_sparse_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
     write_capacity_report(city_capacity(spark, root), f"{out}/city_capacity")
+    write_capacity_report(rank_cities(read_capacity_report(spark, f"{out}/city_capacity")), f"{out}/city_capacity_ranking")
     write_rate_report(province_rejection_rate(spark, root), f"{out}/province_rate")
 
 

@@ -1,11 +1,10 @@
 """Salary midpoints learned from what a posting asks for.
 
-Features are only the title, city, education and skill tags of a curated posting:
-the three texts are one-hot encoded (unseen values get a slot of their own) and the
-tags form a binary bag of words. A ridge linear regression learns the truncated salary
-midpoint; it trains from one distributed pass over the data. Postings dated before the cut-off date train the model;
-later postings are scored. The fitted pipeline is saved so later postings can be
-scored without refitting.
+Features are only the title, city, education and skill tags of a curated posting, hashed
+into a fixed number of slots, so no vocabulary is gathered and none is cut short. A ridge
+linear regression learns the truncated salary midpoint. Postings dated before the cut-off
+date train the model; later postings are scored. The fitted pipeline is saved so that later
+postings can be scored without refitting.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from scour.sources.lines import read_table
 
 CUTOFF = dt.date(2019, 7, 1)
 TEXT_FEATURES = ("title", "city", "education")
+SLOTS = 1 << 16  # for the texts, and as many for the tags
 
 
 def labelled_postings(lines: DataFrame) -> DataFrame:
@@ -33,25 +33,18 @@ def labelled_postings(lines: DataFrame) -> DataFrame:
     rows = with_midpoint(curated_postings(lines, "title", "city", "education", "skills", "salary_range",
                                           "posted_on"))
     rows = rows.filter(F.col("salary_midpoint").isNotNull() & F.col("posted_on").isNotNull())
-    # A blank text cannot name a category; it joins the bucket of unseen values.
+    # A blank text cannot name a category; it has no feature.
     features = [F.nullif(F.col(c), F.lit("")).alias(f"{c}_feature") for c in TEXT_FEATURES]
     return rows.select("*", *features, split_tags(F.col("skills")).alias("tags"))
 
 
 def salary_pipeline(max_iter: int = 100, reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"{c}_feature", outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in TEXT_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in TEXT_FEATURES],
-                            outputCols=[f"{c}_vec" for c in TEXT_FEATURES], handleInvalid="keep")
-    bag = CountVectorizer(inputCol="tags", outputCol="tags_vec", binary=True, minDF=2.0, vocabSize=2000)
-    features = VectorAssembler(inputCols=[f"{c}_vec" for c in TEXT_FEATURES] + ["tags_vec"],
-                               outputCol="features")
-    # Ridge least squares. Up to 4096 features Spark solves the normal equations from
-    # one distributed pass that sums the feature cross-products; beyond that it
-    # switches to L-BFGS.
+    texts = FeatureHasher(inputCols=[f"{c}_feature" for c in TEXT_FEATURES], outputCol="texts_vec", numFeatures=SLOTS)
+    bag = HashingTF(inputCol="tags", outputCol="tags_vec", binary=True, numFeatures=SLOTS)
+    features = VectorAssembler(inputCols=["texts_vec", "tags_vec"], outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                             regParam=reg_param, elasticNetParam=0.0, solver="auto")
-    return Pipeline(stages=[*indexers, encoder, bag, features, model])
+                             regParam=reg_param, elasticNetParam=0.0, solver="l-bfgs")
+    return Pipeline(stages=[texts, bag, features, model])
 
 
 def fit_salary_model(train: DataFrame, path: str | None = None) -> PipelineModel:
@@ -69,10 +62,11 @@ def score(model: PipelineModel, postings: DataFrame) -> DataFrame:
                          F.col("prediction").alias("predicted_midpoint"))
 
 
-def salary_midpoint_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on postings dated before the cut-off, save the model, score the rest."""
-    rows = labelled_postings(read_table(spark, root, TABLE)).cache()
-    train = rows.filter(F.col("posted_on") < F.lit(CUTOFF))
-    test = rows.filter(F.col("posted_on") >= F.lit(CUTOFF))
-    model = fit_salary_model(train, new_work_path(spark, "salary-model"))
-    return score(model, test)
+def salary_midpoint_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Train on postings dated before the cut-off, save the model, score the rest.
+
+    The model goes to ``model_path``, a new folder; without one, to the folder for intermediate files.
+    """
+    rows = labelled_postings(read_table(spark, root, TABLE))
+    model = fit_salary_model(rows.filter(F.col("posted_on") < F.lit(CUTOFF)), model_path or new_work_path(spark, "salary-model"))
+    return score(model, rows.filter(F.col("posted_on") >= F.lit(CUTOFF)))

@@ -1,7 +1,8 @@
 """DuckDB SQL stating what some jobs return, used to test them.
 
 Each ``<job>.sql`` file is a complete query over the line tables registered as
-views under their table names, written independently of the Spark code.
+views under their table names, written independently of the Spark code. ``{curated}``
+in a file stands for the common table expressions of ``shared/curated.sql``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ _HERE = Path(__file__).parent
 
 def load(name: str) -> str:
     """The SQL of ``<name>.sql``."""
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    query = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return query.replace("{curated}", (_HERE / "shared" / "curated.sql").read_text(encoding="utf-8"))
 
 
 def available() -> list[str]:

@@ -54,7 +54,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Fal
     """
     out = df
     if single_file:
-        out = out.coalesce(1) if not order_by else out.repartition(1).sortWithinPartitions(*order_by)
+        out = df.repartition(1)  # only writing takes place in one task, not the work before it
+        out = out.sortWithinPartitions(*order_by) if order_by else out
     elif order_by:
         out = out.orderBy(*order_by)
     (out.write.mode(mode).options(**_WRITE_OPTIONS).option("sep", sep)

@@ -34,30 +34,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read line table ``name`` from ``root`` with its known schema (no footer scan to
-    infer one), spread over all cores (see :func:`spread`)."""
-    return spread(read_line_table(spark, table_path(root, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives as fewer splits than the cluster has cores.
-
-    Parsing lines is CPU work done before the first shuffle, so a table stored as a
-    few large files or row groups would leave most cores idle. Such a table is hash
-    partitioned on the line key over all cores first: copies of a line meet in one
-    partition, so taking each line once later needs no second exchange. A large
-    table already arrives as many splits and passes through untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (Spark Connect): leave planning to Spark
-        return df
-    if splits >= cores:
-        return df
-    if all(k in df.columns for k in LINE_KEY):
-        return df.repartition(cores, *LINE_KEY)
-    return df.repartition(cores)
+    """Read line table ``name`` from ``root`` with its known schema (no footer scan to infer one)."""
+    return read_line_table(spark, table_path(root, name))
 
 
 def once_per_line(df: DataFrame, *columns: str | Column, keep_key: bool = False) -> DataFrame:
