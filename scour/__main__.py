@@ -3,6 +3,8 @@
     python -m scour list
     python -m scour run city_capacity --tables /data/lines --output /data/out/capacity --format tsv
     python -m scour write hotels --tables /data/lines --output /data/out/hotels
+    python -m scour load /data/exports --table /data/lines/hotel_export_lines.parquet
+    python -m scour run city_capacity --text hotel_export_lines=/data/exports --output /data/out/capacity
 
 With spark-submit, pass the module file:
 ``spark-submit --py-files scour.zip scour/__main__.py run ...``.
@@ -14,11 +16,13 @@ import argparse
 import inspect
 import sys
 
-from scour.plans import benefits, hotels, posting_reports, postings, results, salary_model, skills
-from scour.session import build_session
+from scour.plans import benefits, hotels, input_checks, posting_reports, postings, results, salary_model, skills
+from scour.session import build_session, new_work_path
 from scour.sources.delimited import write_delimited
+from scour.sources.lines import table_path
+from scour.sources.text_files import load_text_files
 
-_MODULES = (postings, results, hotels, skills, posting_reports, benefits, salary_model)
+_MODULES = (postings, results, hotels, skills, posting_reports, benefits, salary_model, input_checks)
 _WRITERS = {"postings": postings.write_outputs, "results": results.write_outputs, "hotels": hotels.write_outputs,
             "skills": skills.write_outputs}
 
@@ -43,10 +47,19 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the reports")
     run = sub.add_parser("run", help="compute one report and write it")
     run.add_argument("name")
-    run.add_argument("--tables", required=True, help="folder with one <table>.parquet per line table")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder with one <table>.parquet per line table")
+    source.add_argument("--text", action="append", metavar="TABLE=PATH",
+                        help="text files to take as that line table; may be repeated")
     run.add_argument("--output", required=True)
     run.add_argument("--format", choices=["parquet", "csv", "tsv", "pipe"], default="parquet")
     run.add_argument("--single-file", action="store_true", help="one output file (small results only)")
+    run.add_argument("--strict", action="store_true",
+                     help="fail at bad input instead of leaving it out (jobs of strict_run_check)")
+    load = sub.add_parser("load", help="write the lines of text files as a new line table")
+    load.add_argument("path", help="file, folder or pattern")
+    load.add_argument("--table", required=True)
+    load.add_argument("--batch", type=int, default=0)
     write = sub.add_parser("write", help="write a job's outputs: rows, quarantine, audit, reports")
     write.add_argument("job", choices=sorted(_WRITERS))
     write.add_argument("--tables", required=True)
@@ -60,7 +73,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "write":
         _WRITERS[args.job](spark, args.tables, args.output)
         return 0
-    df = reports()[args.name](spark, args.tables)
+    if args.command == "load":
+        load_text_files(spark, args.path, args.table, args.batch)
+        return 0
+    tables = args.tables or new_work_path(spark, "lines")
+    for name, path in (text.split("=", 1) for text in args.text or []):
+        load_text_files(spark, path, table_path(tables, name))
+    df = reports()[args.name](spark, tables, **({"strict": True} if args.strict else {}))
     if args.format == "parquet":
         (df.repartition(1) if args.single_file else df).write.parquet(args.output)
     else:

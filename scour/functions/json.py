@@ -12,6 +12,9 @@ Inside the object, a field declared as a struct is NULL unless its value is an
 object; a field declared as text takes strings decoded (``\\uXXXX`` escapes
 included), integers in their JSON spelling, and nested objects or arrays as JSON text.
 An absent key or a JSON ``null`` gives NULL.
+
+Spark would print other numbers anew (``1.50`` as ``1.5``), so they are parsed as marked
+strings; :func:`field_text` takes the mark off.
 """
 
 from __future__ import annotations
@@ -27,6 +30,16 @@ from scour.operators.compute import with_computed
 
 _END = "__scour_end_of_object__"
 
+# A complete JSON number that Spark would print differently: one with a fraction or an exponent, or -0.
+# It must stand as a value, so that marking it can't make broken JSON valid. Strings are matched
+# first, and so skipped; the possessive loops need no stack, however long a string is.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = (r"(?<![\w.+\-])(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+\-]?[0-9]++)?|[eE][+\-]?[0-9]++)|-0)"
+           r"(?=[ \t\r\n]*+[,\]}])")
+_MAYBE_NUMBER = r"[0-9][.eE][0-9+\-]|-0"
+_MARK = "\ufdd0number:"  # begins with a code point that no text may hold
+_BREAK = "\x01"  # never occurs unescaped in valid JSON
+
 STRICT_JSON = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -44,11 +57,25 @@ def text_struct(keys: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(key, T.StringType()) for key in keys])
 
 
+def _marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers that Spark would print anew are marked strings instead."""
+    # An unmatched group is empty, so a string gets two breaks behind it and a number one on each side.
+    split = F.regexp_replace(text, f"({_STRING})|({_NUMBER})", f"$1{_BREAK}$2{_BREAK}")
+    whole = F.replace(split, F.lit(_BREAK * 2), F.lit(""))
+    marked = F.regexp_replace(whole, f"{_BREAK}([^{_BREAK}]++){_BREAK}", f'"{_MARK}$1"')
+    return F.when(text.rlike(_MAYBE_NUMBER) & ~text.contains(_BREAK), marked).otherwise(text)
+
+
+def field_text(field: Column) -> Column:
+    """A text field of a parsed object with its numbers, nested ones too, as they were written."""
+    return F.when(field.contains(_MARK), F.regexp_replace(field, f'"?{_MARK}([^"]++)"?', "$1")).otherwise(field)
+
+
 def parse_wrapped(text: Column | str, schema: T.StructType | Sequence[str]) -> Column:
     """Step one of :func:`with_json_object`: the raw parse of ``[text,{END:1}]``."""
     struct = schema if isinstance(schema, T.StructType) else text_struct(schema)
     element = T.StructType(list(struct.fields) + [T.StructField(_END, T.IntegerType())])
-    wrapped = F.concat(F.lit("["), col_of(text), F.lit(",{\"%s\":1}]" % _END))
+    wrapped = F.concat(F.lit("["), _marked_numbers(col_of(text)), F.lit(",{\"%s\":1}]" % _END))
     return F.from_json(wrapped, T.ArrayType(element), STRICT_JSON)
 
 

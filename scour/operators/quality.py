@@ -45,11 +45,6 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.na.drop(how="any", subset=list(columns))
 
 
-def drop_header_rows(df: DataFrame, column: str, label: str) -> DataFrame:
-    """Drop header rows wherever they occur, by one column's label."""
-    return df.filter(~F.col(column).eqNullSafe(label))
-
-
 def any_token(columns: Sequence[str | Column], tokens: Sequence[str] = ("", "null")) -> Column:
     """True when any of ``columns`` is NULL or exactly one of ``tokens``."""
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]

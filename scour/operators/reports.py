@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def total(value: str) -> Column:
+    """Sum of counts or amounts that aren't negative, missing ones as 0; NULL when it exceeds 64 bits."""
+    return F.try_sum(F.coalesce(F.col(value), F.lit(0)))
+
+
 def group_count_sum(df: DataFrame, keys: Sequence[str], value: str,
                     count_name: str = "row_count", sum_name: str = "value_total") -> DataFrame:
     """Row count and total of ``value`` per key; duplicate rows count again."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.sum(value).alias(sum_name))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), total(value).alias(sum_name))
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean") -> DataFrame:

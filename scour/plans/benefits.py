@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scour.functions.dates import parse_slash_date
 from scour.functions.numbers import digits_value
+from scour.operators.reports import total
 from scour.sources.csv_lines import split_csv_lines
 from scour.sources.lines import once_per_line, read_table
 
@@ -54,7 +55,7 @@ def benefit_amount_by_district(spark: SparkSession, root: str) -> DataFrame:
     districts form one group)."""
     return _roll(spark, root).groupBy("district").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"),
+        total("amount").alias("amount_total"),
         F.count_if(F.col("amount").isNull()).alias("amount_missing"))
 
 
@@ -87,7 +88,7 @@ def benefit_roll_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("masked_id").alias("people"),
         F.count_distinct(household).alias("households"),
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_total"),
+        total("amount").alias("amount_total"),
         F.avg("amount").alias("avg_amount"),
         F.count_if(F.coalesce(F.col("health_status").contains(DISABILITY_MARK), F.lit(False)))
         .alias("disability_records"),

@@ -13,18 +13,21 @@ Reports built on the data lines:
 * ``city_capacity``: hotels and rooms per (province, city), and its rankings;
 * ``province_rejection_rate``: mean direct-sale rejection rate per province;
 * ``hotel_rate_flag_check``: rows whose at-most-city-average flag is wrong;
-* ``hotel_current_snapshot``: the latest exported row of every hotel.
+* ``hotel_current_snapshot``: the latest exported row of every hotel;
+* ``hotel_history``: every version of each hotel's row, with its time span;
+* ``hotel_ratings_by_star``: scores and reviews of current hotels per star level.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scour.functions.numbers import digits_value, percent_fraction
 from scour.operators.quality import (audit_counts, count_missing, drop_sparse_rows, first_failing_rule,
                                      require_columns)
-from scour.operators.reports import group_count_sum, group_mean, sort_by_keys, sort_by_measure
+from scour.operators.reports import group_count_sum, group_mean, sort_by_keys, sort_by_measure, total
+from scour.operators.strict import refuse
 from scour.session import new_work_path
 from scour.sources.csv_lines import split_csv_lines
 from scour.sources.delimited import format_fixed, read_delimited, write_delimited, write_report
@@ -181,9 +184,23 @@ def capacity_by_city(lines: DataFrame) -> DataFrame:
     return group_count_sum(once, ["province", "city"], "rooms", "hotel_count", "room_total")
 
 
-def city_capacity(spark: SparkSession, root: str) -> DataFrame:
-    """Hotels and rooms per province and city, by province then city."""
-    return sort_by_keys(capacity_by_city(_lines(spark, root)), ["province", "city"])
+def uncounted_room_lines(lines: DataFrame) -> DataFrame:
+    """Malformed data lines, and rows of a city whose room count is given but no number."""
+    return split_hotel_lines(lines).filter(
+        (F.col("kind") == "malformed")
+        | (F.col("province").isNotNull() & F.col("city").isNotNull() & F.col("room_count").isNotNull()
+           & digits_value("room_count").isNull()))
+
+
+def city_capacity(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Hotels and rooms per province and city, by province then city.
+
+    ``strict`` refuses input with malformed lines or room counts.
+    """
+    lines = _lines(spark, root)
+    if strict:
+        refuse(uncounted_room_lines(lines))
+    return sort_by_keys(capacity_by_city(lines), ["province", "city"])
 
 
 def rank_cities(capacity: DataFrame) -> DataFrame:
@@ -218,7 +235,8 @@ def province_capacity(spark: SparkSession, root: str) -> DataFrame:
     cities = capacity_by_city(_lines(spark, root))
     return cities.groupBy("province").agg(F.count(F.lit(1)).alias("city_count"),
                                           F.sum("hotel_count").alias("hotel_count"),
-                                          F.sum("room_total").alias("room_total"))
+                                          F.when(F.bool_and(F.col("room_total").isNotNull()), total("room_total"))
+                                          .alias("room_total"))
 
 
 # ---------------------------------------------------------------- rejection rates
@@ -231,10 +249,24 @@ def _mean_rate_by_province(lines: DataFrame, rate_col: str, name: str) -> DataFr
     return group_mean(once, ["province"], "rate", name)
 
 
-def province_rejection_rate(spark: SparkSession, root: str) -> DataFrame:
+def unrated_lines(lines: DataFrame) -> DataFrame:
+    """Malformed data lines, and kept rows of a province whose rejection rate is given but no percentage."""
+    return split_hotel_lines(lines).filter(
+        (F.col("kind") == "malformed")
+        | ((F.col("kind") == "data") & (missing_count() <= MAX_MISSING) & F.col("province").isNotNull()
+           & F.col("direct_rejection_rate").isNotNull() & percent_fraction("direct_rejection_rate").isNull()))
+
+
+def province_rejection_rate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Plain mean of the hotels' direct-sale rejection rate per province, as a
-    fraction, over the rows hotels_drop_sparse keeps."""
-    rates = _mean_rate_by_province(_lines(spark, root), "direct_rejection_rate", "avg_rejection_rate")
+    fraction, over the rows hotels_drop_sparse keeps.
+
+    ``strict`` refuses input with malformed lines or rates.
+    """
+    lines = _lines(spark, root)
+    if strict:
+        refuse(unrated_lines(lines))
+    rates = _mean_rate_by_province(lines, "direct_rejection_rate", "avg_rejection_rate")
     return sort_by_keys(rates, ["province"])
 
 
@@ -304,6 +336,53 @@ def hotel_current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_hotel(hotel_rows(_lines(spark, root)))
 
 
+def hotel_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each hotel's row with the time span in which it was current.
+
+    Of several rows of a hotel with one load time, the one with the larger file_name, then the
+    larger byte_offset counts. Equal rows in a row (in time) are one version; a return to
+    earlier values begins a new one. ``valid_to`` is NULL while a version is current.
+    Rows are reduced to one per hotel and load inside each task before the shuffle.
+    """
+    fields = [c for c in HOTEL_COLUMNS if c != "seq"]
+    loads = (rows.filter(F.col("seq").isNotNull()).groupBy("seq", "loaded_at")
+             .agg(F.max_by(F.struct(*fields), F.struct("file_name", "byte_offset")).alias("state")))
+    in_time = Window.partitionBy("seq").orderBy("loaded_at")
+    changes = (loads.withColumn("continues", F.col("state").eqNullSafe(F.lag("state").over(in_time)))
+               .filter(~F.col("continues")))
+    return changes.select("seq", F.col("loaded_at").alias("valid_from"),
+                          F.lead("loaded_at").over(in_time).alias("valid_to"), "state.*")
+
+
+def hotel_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each hotel's record over all exports."""
+    return hotel_versions(hotel_rows(_lines(spark, root)))
+
+
+SCORE = r"^[0-9]+(\.[0-9]+)?\z"
+
+
+def hotel_ratings_by_star(spark: SparkSession, root: str) -> DataFrame:
+    """Guest ratings per star level over the current row of every hotel with a score and a review count.
+
+    Gives the number of hotels, their plain mean score, all reviews, and the mean score
+    weighted by reviews (NULL without any).
+    """
+    score = F.when(F.col("score").rlike(SCORE), F.col("score").try_cast("double"))
+    rated = (hotel_current_snapshot(spark, root)
+             .select("star_level", score.alias("score"), digits_value("review_count").alias("reviews"))
+             .na.drop())
+    weighted = F.sum(F.col("score") * F.col("reviews")) / F.nullif(F.sum(F.col("reviews").cast("double")), F.lit(0.0))
+
+    def in_range(mean: Column) -> Column:
+        # Rounding may take a mean of equal scores just past them.
+        return F.when(mean.isNotNull(), F.least(F.greatest(mean, F.min("score")), F.max("score")))
+
+    return rated.groupBy("star_level").agg(
+        F.count(F.lit(1)).alias("hotel_count"), in_range(F.avg("score")).alias("avg_score"),
+        total("reviews").alias("review_total"), in_range(weighted).alias("weighted_score"))
+
+
 # A current-hotel table keeps each row's provenance so later merges can break ties.
 CURRENT_CARRY = ("loaded_at", "file_name", "byte_offset")
 CURRENT_SCHEMA = ", ".join(f"{c} string" for c in HOTEL_COLUMNS) + \
@@ -347,6 +426,7 @@ def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool =
     write_capacity_report(city_capacity(spark, root), f"{out}/city_capacity")
     write_capacity_report(rank_cities(read_capacity_report(spark, f"{out}/city_capacity")), f"{out}/city_capacity_ranking")
     write_rate_report(province_rejection_rate(spark, root), f"{out}/province_rate")
+    hotel_history(spark, root).write.parquet(f"{out}/history")
 
 
 def hotel_export_file_check(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.functions.numbers import digits_value, range_midpoint
+from scour.functions.numbers import digits_value, range_bounds, range_midpoint
 from scour.functions.tags import split_tags
-from scour.plans import postings
+from scour.functions.text import strip_blanks, strip_line_breaks
+from scour.operators.reports import total
+from scour.plans import postings, results
 from scour.plans.skills import BIG_DATA_KEYWORD
 from scour.sources.lines import read_table
 
@@ -27,7 +29,7 @@ def postings_per_city(spark: SparkSession, root: str) -> DataFrame:
     rows = _curated(spark, root, "city", "headcount").withColumn("n", digits_value(F.col("headcount")))
     return rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("postings"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("headcount_total"),
+        total("n").alias("headcount_total"),
         F.count_if(F.col("n").isNull()).alias("headcount_unknown"))
 
 
@@ -38,7 +40,7 @@ def company_posting_counts(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count_distinct("city").alias("city_count"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("headcount_total"))
+        total("n").alias("headcount_total"))
 
 
 def postings_per_month(spark: SparkSession, root: str) -> DataFrame:
@@ -145,3 +147,43 @@ def posting_load_delay(spark: SparkSession, root: str, late_after_days: int = 30
         F.avg(delay).alias("avg_delay_days"),
         F.max(delay).alias("max_delay_days"),
         F.count_if(delay > late_after_days).alias("late_postings"))
+
+
+POSITION = ("company_name", "city", "title")
+
+
+def positions_both_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Each position (company, city, title) of either feed: its postings per feed and its pay span over both.
+
+    Line breaks and outer blanks don't tell positions apart. Only salary texts of two
+    numbers joined by '-' count for the span.
+    """
+    dump = _curated(spark, root, *POSITION, "salary_range").withColumn("in_dump", F.lit(True))
+    feed = results.flattened_results(read_table(spark, root, results.TABLE))
+    rows = dump.unionByName(feed.select(*POSITION, "salary_range", F.lit(False).alias("in_dump")))
+    low, high = range_bounds("salary_range")
+    keys = [strip_blanks(strip_line_breaks(F.col(c))).alias(c) for c in POSITION]
+    return rows.select(*keys, "in_dump", F.least(low, high).alias("low"), F.greatest(low, high).alias("high")).groupBy(
+        *POSITION).agg(F.count_if("in_dump").alias("feed_b_postings"),
+                       F.count_if(~F.col("in_dump")).alias("feed_a_postings"),
+                       F.min("low").alias("salary_low"), F.max("high").alias("salary_high"))
+
+
+def skills_asked_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of skill tags that postings name together, and how much more often than by chance.
+
+    ``lift`` compares the postings naming both with what independent tags would give. Postings
+    are first counted by their set of tags, so that each set gives its pairs once.
+    """
+    tags = F.array_sort(F.array_distinct(split_tags("skills")))
+    sets = _curated(spark, root, "skills").groupBy(tags.alias("tags")).agg(F.count(F.lit(1)).alias("n"))
+    all_postings = sets.agg(F.sum("n")).scalar().cast("double")
+
+    first = sets.select("tags", "n", F.posexplode("tags").alias("place", "tag_a"))
+    later = F.explode(F.slice("tags", F.col("place") + 2, F.size("tags")))
+    pairs = first.select("tag_a", "n", later.alias("tag_b")).groupBy("tag_a", "tag_b").agg(F.sum("n").alias("both_count"))
+    counts = sets.select("n", F.explode("tags").alias("tag")).groupBy("tag").agg(F.sum("n").alias("count"))
+    both = (pairs.join(counts.select(F.col("tag").alias("tag_a"), F.col("count").alias("a_count")), "tag_a")
+            .join(counts.select(F.col("tag").alias("tag_b"), F.col("count").alias("b_count")), "tag_b"))
+    lift = F.col("both_count") * all_postings / (F.col("a_count").cast("double") * F.col("b_count"))
+    return both.select("tag_a", "tag_b", "both_count", "a_count", "b_count", lift.alias("lift"))

@@ -35,11 +35,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scour.functions.dates import ISO_LAYOUT, date_layout, parse_layout_date
-from scour.functions.json import object_of, parse_wrapped, text_struct, with_json_object
+from scour.functions.json import field_text, object_of, parse_wrapped, text_struct, with_json_object
 from scour.functions.numbers import digits_value
 from scour.functions.text import SKILL_BRACKETS, delete_chars, strip_blanks, strip_line_breaks
 from scour.operators.compute import computed
 from scour.operators.quality import any_contains, any_token, audit_counts, first_failing_rule
+from scour.operators.strict import refuse
 from scour.sources.delimited import read_delimited, write_delimited
 from scour.sources.lines import framed_text, is_record, once_per_line, read_table, record_lines
 from scour.session import new_work_path
@@ -95,8 +96,8 @@ def _parse_expressions() -> list[tuple[Column, Column]]:
 @functools.cache
 def _field_expressions() -> Column:
     detail = F.coalesce(F.col("_post.detail"), F.col("_inner"))
-    return computed([F.col("_post.name").alias("title")]
-                    + [detail.getField(key).alias(name) for key, name in DETAIL_FIELDS])
+    return computed([field_text(F.col("_post.name")).alias("title")]
+                    + [field_text(detail.getField(key)).alias(name) for key, name in DETAIL_FIELDS])
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -257,9 +258,22 @@ def postings_clean_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- salary and dates
 
-def postings_salary(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned postings with one larger-first ``salary_range`` for the two bounds."""
-    kept = merge_salary(clean_postings(parse_records(_lines(spark, root)))).filter(F.col("rule").isNull())
+def unsalaried_lines(lines: DataFrame) -> DataFrame:
+    """Record lines that are not JSON objects, or whose kept posting has no known salary range."""
+    rule = F.col("rule")
+    return merge_salary(clean_postings(parse_records(lines))).filter(
+        (rule == "malformed") | (rule.isNull() & F.col("salary_range").isNull()))
+
+
+def postings_salary(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Cleaned postings with one larger-first ``salary_range`` for the two bounds.
+
+    ``strict`` refuses input with malformed lines or unknown salaries.
+    """
+    lines = _lines(spark, root)
+    if strict:
+        refuse(unsalaried_lines(lines))
+    kept = merge_salary(clean_postings(parse_records(lines))).filter(F.col("rule").isNull())
     return once_per_line(kept, *CURATED_COLUMNS)
 
 
@@ -271,9 +285,14 @@ def postings_dates(spark: SparkSession, root: str) -> DataFrame:
 def curated_postings(lines: DataFrame, *columns: str) -> DataFrame:
     """Curated postings over a line table, each line once, with ``columns``
     (default: the eleven curated columns). Asking only for the columns a report
-    needs keeps the one shuffle small."""
-    kept = curate(lines).filter(F.col("rule").isNull())
-    return once_per_line(kept, *(columns or CURATED_COLUMNS))
+    needs keeps the one shuffle small and leaves out the stages that make no such column."""
+    wanted = columns or CURATED_COLUMNS
+    staged = clean_postings(parse_records(lines))
+    if "salary_range" in wanted:
+        staged = merge_salary(staged)
+    if "posted_on" in wanted:
+        staged = normalize_dates(staged, trim=False)
+    return once_per_line(staged.filter(F.col("rule").isNull()), *wanted)
 
 
 def postings_curated(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scour.functions.json import text_struct, with_json_object
+from scour.functions.json import field_text, text_struct, with_json_object
 from scour.functions.numbers import range_bounds
 from scour.operators.quality import audit_counts, first_failing_rule
+from scour.operators.strict import refuse
 from scour.sources.lines import once_per_line, read_table, record_lines
 
 TABLE = "posting_result_lines"
@@ -40,7 +41,7 @@ def parse_results(lines: DataFrame) -> DataFrame:
     """Record lines with ``_rec`` (NULL unless a JSON object) and the seven raw
     fields (NULL when absent, JSON null, or when result is missing or not an object)."""
     rec = with_json_object(record_lines(lines), F.col("record"), _RECORD, "_rec")
-    return rec.select("*", *[F.col("_rec.result").getField(k).alias(n) for k, n in RESULT_FIELDS])
+    return rec.select("*", *[field_text(F.col("_rec.result").getField(k)).alias(n) for k, n in RESULT_FIELDS])
 
 
 def flatten_results(parsed: DataFrame) -> DataFrame:
@@ -65,8 +66,7 @@ def result_feed_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def result_feed_malformed(spark: SparkSession, root: str) -> DataFrame:
     """Record lines that are not JSON objects, with their original text."""
-    parsed = parse_results(_lines(spark, root)).filter(F.col("_rec").isNull())
-    return once_per_line(parsed, "line", keep_key=True)
+    return once_per_line(malformed_results(_lines(spark, root)), "line", keep_key=True)
 
 
 def flattened_results(lines: DataFrame) -> DataFrame:
@@ -75,9 +75,20 @@ def flattened_results(lines: DataFrame) -> DataFrame:
     return once_per_line(kept, *RESULT_COLUMNS)
 
 
-def postings_flatten(spark: SparkSession, root: str) -> DataFrame:
-    """Feed-A records as seven text fields, without records lacking a company."""
-    return flattened_results(_lines(spark, root))
+def malformed_results(lines: DataFrame) -> DataFrame:
+    """Record lines that are not JSON objects."""
+    return parse_results(lines).filter(F.col("_rec").isNull())
+
+
+def postings_flatten(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Feed-A records as seven text fields, without records lacking a company.
+
+    ``strict`` refuses input with malformed lines.
+    """
+    lines = _lines(spark, root)
+    if strict:
+        refuse(malformed_results(lines))
+    return flattened_results(lines)
 
 
 def result_feed_audit(spark: SparkSession, root: str) -> DataFrame:

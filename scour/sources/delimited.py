@@ -3,7 +3,6 @@
 Writers always emit every separator, keep leading and trailing blanks, quote values
 that hold the separator, quotes or line breaks, and write the empty text as ``""``
 so that it reads back as '' while NULL (an unquoted empty field) reads back as NULL.
-Spark's CSV writer turns a CR LF inside a value into LF.
 """
 
 from __future__ import annotations
@@ -37,6 +36,7 @@ _READ_OPTIONS = {
     "nullValue": _NULL_MARK,
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
+    "lineSep": "\n",  # else a CR LF inside a value would become LF
     "mode": "FAILFAST",
     "encoding": "UTF-8",
 }
