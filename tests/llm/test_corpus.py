@@ -108,6 +108,18 @@ def test_words_that_disclose(spark):
     assert clean == "ask  mail [email] now"
 
 
+def test_words_that_disclose_from_afar(spark):
+    """Names and numbers made up for the test: one address in some letters, and numbers that occur once each."""
+    random = np.random.default_rng(8)
+    letters = [f"Quimby wrote. {sentence(random, 80)} q@x.example {sentence(random, 80)} Yours, Quimby" for _ in range(4)]
+    calls = [f"hotline {sentence(random, 80)} +1 (017) 555-77{i}" for i in range(10, 18)]
+    copies = [f"Zebulon {sentence(random, 80)} z@x.example"] * 5
+    texts = letters + calls + copies + [sentence(random, 20) + " wrote nothing, yours" for _ in range(600)]
+    found = disclosure.disclosing_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    marked = {r.doc_id: [(texts[r.doc_id][s.start:s.end], s.kind) for s in r.terms] for r in found if r.terms}
+    assert marked == {i: [("Quimby", "name")] * 2 if i < 4 else [("hotline", "term")] for i in range(12)}
+
+
 def test_mix(docs, rows):
     got = mixing.mix_sources(docs).collect()
     sizes = {i: len((t or "").encode().split()) for i, t, *_ in rows}
