@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm.tables import other_columns, read_table, stored, whole_text
+from scour.llm.tables import ROW, chosen_rows, keyed, read_table, stored, whole_text
 from scour.session import new_work_path
 
 # State on local disk, its changes in the checkpoint. Each partition has a store of its own, so none reserves disk ahead.
@@ -92,9 +92,10 @@ def check_hits(docs: DataFrame) -> None:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = copy_groups(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row of ``docs`` for each different text, with all its columns, whether or not ids repeat or are missing."""
+    docs = keyed(docs, "rows-with-copies")
+    groups = copy_groups(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    return chosen_rows(docs, groups, "digest", F.length(whole_text(docs)))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scour.llm.tables import read_table, stored
+from scour.llm.tables import ROW, chosen_rows, keyed, read_table, stored
 from scour.llm.words import mix, text_parts, word_hashes
 
 SHINGLE = 4
@@ -235,9 +235,10 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE, percent: int = PERCE
 
 
 def without_near_copies(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` but those whose group has a smaller ``doc_id``."""
-    dropped = near_copy_groups(docs, words, percent).where("component_id < doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row of ``docs`` for each group, that with the smallest ``doc_id``, whether or not ids repeat or are missing."""
+    docs = keyed(docs, "rows-with-near-copies")
+    groups = near_copy_groups(docs.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
+    return chosen_rows(docs, groups, "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROW = "stored row"
+
+
+def keyed(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` stored with a number for each row in the column ``ROW``, which tells apart rows that repeat or lack a ``doc_id``."""
+    return stored(docs.select("*", F.monotonically_increasing_id().alias(ROW)), name)
+
+
+def chosen_rows(docs: DataFrame, groups: DataFrame, group: str, *merit: Column) -> DataFrame:
+    """One row of :func:`keyed` ``docs`` for each ``group``: the most ``merit``, then the smallest ``doc_id``, nulls last.
+
+    ``groups`` names rows by their number, as ``doc_id``.
+    """
+    order = F.struct(*merit, docs["doc_id"].isNotNull(), -docs["doc_id"].cast("long"), -docs[ROW])
+    best = (docs.select(ROW, order.alias("order")).join(groups.select(F.col("doc_id").alias(ROW), group), ROW)
+            .groupBy(group).agg(F.max_by(ROW, "order").alias(ROW)))
+    return docs.join(best.select(ROW), ROW, "left_semi").select(*[docs[f"`{c}`"] for c in docs.columns if c != ROW])
+
+
 def other_columns(df: DataFrame, *made: str) -> list[Column]:
     """The columns of ``df`` but those that a result names itself (in any letter case)."""
     names = {m.lower() for m in made}

@@ -240,3 +240,13 @@ def test_exact_copies(docs, rows):
     got = exact_copies.copy_groups(docs).collect()
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.digest) for r in got} == want
     assert exact_copies.without_copies(docs).count() == len(groups)
+
+
+@pytest.mark.parametrize("drop", [exact_copies.without_copies, near_copies.without_near_copies])
+def test_copies_are_dropped_by_row(spark, drop):
+    """Ids made up for the test: some missing, some repeated with the same text or another."""
+    one, two, three, four = (f"{w} {w}s and more of {w}" for w in ["apple", "pear", "plum", "fig"])
+    table = spark.createDataFrame([(None, one), (None, one), (1, two), (1, two), (2, three), (3, three), (3, four), (None, three)], "doc_id long, text string")
+    got = drop(table)
+    assert got.columns == table.columns
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == sorted([(None, one), (1, two), (2, three), (3, four)], key=lambda r: r[1])
