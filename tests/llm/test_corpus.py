@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scour.llm import (disclosure, exact_copies, id_files, language_model, mixing, near_copies, nearest, sharding, toxicity,
                        word_pieces)
 
@@ -196,6 +197,14 @@ def test_word_pieces(docs, rows):
         assert (got[i].ids, got[i].decoded) == (want, tokenizer.decode(want, skip_special_tokens=False))
 
 
+def test_last_stage_returns_ids_and_their_text(spark, docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], word_pieces.TOKENIZER))
+    got = corpus_pipeline.STAGES[-1][1](spark, docs.where("doc_id < 5"), "").collect()
+    assert len(got) == 5 and all(r.decoded and r.decoded == tokenizer.decode(r.ids, skip_special_tokens=False) for r in got)
+
+
 def plain_groups(rows, words=4, percent=85):
     sets = {}
     for i, t, *_ in rows:
