@@ -13,6 +13,9 @@ other columns) or vectors, as functions from DataFrame to DataFrame:
 * ``near_copies``     groups of texts that share most word shingles
 * ``exact_copies``    groups of texts equal but for white space
 * ``word_pieces``     byte-pair encoding and decoding of words
+* ``spelling``        words grouped with their misspelt variants
+* ``whitening``       vectors as principal components of variance one
+* ``secret_scan``     passwords, keys and random strings in texts
 
 ``tables`` and ``words`` hold what they share.
 """
