@@ -11,8 +11,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scour.llm.tables import read_table
 from scour.llm.words import text_parts, word_hashes
@@ -113,7 +114,7 @@ def fit_chain(texts: Sequence[bytes], labels: np.ndarray, folds: int = FOLDS) ->
 def rate_texts(docs: DataFrame, labels: DataFrame, chain: Sequence[str] = CHAIN, sample: int = SAMPLE) -> DataFrame:
     """All columns of ``docs``, a probability ``<category>_probability`` each, and ``rejected``.
 
-    The chain is fitted on at most ``sample`` texts of ``docs`` for which ``labels`` (doc_id and a
+    The chain is fitted on at most ``sample`` texts of ``docs``, one for each ``doc_id``, for which ``labels`` (doc_id and a
     0/1 column for each category) has every label, chosen by a hash of ``doc_id``. ``rejected`` says
     whether the last category applies. Null and empty texts are rated as texts without words. If no
     text has labels, probabilities are null and nothing is rejected. Input columns with the names of
@@ -123,36 +124,29 @@ def rate_texts(docs: DataFrame, labels: DataFrame, chain: Sequence[str] = CHAIN,
     kept = [c for c in docs.columns if c.lower() not in {*made, "rejected"}]
     docs = docs.select(*[F.col(f"`{c}`") for c in kept])
     full = labels.select(F.col("doc_id").alias("labelled"), *chain).dropna().dropDuplicates(["labelled"])
-    chosen = full.orderBy(F.xxhash64("labelled"), "labelled").limit(sample)  # its size is bounded, so it may be broadcast
+    present = full.join(docs.select("doc_id"), F.col("doc_id") == F.col("labelled"), "left_semi")
+    chosen = present.orderBy(F.xxhash64("labelled"), "labelled").limit(sample)  # its size is bounded, so it may be broadcast
     known = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-             .select("doc_id", "text", *[F.col(c).cast("int").alias(c) for c in chain]))
+             .groupBy("doc_id", *[F.col(c).cast("int").alias(c) for c in chain]).agg(F.min("text").alias("text")))
     schema = "doc_id long, " + ", ".join(f"{c} int" for c in chain) + ", words binary"
     fitted = known.mapInArrow(_features, schema).toPandas().sort_values("doc_id", kind="stable")
     if not len(fitted):
         return docs.select("*", *[F.lit(None).cast("double").alias(m) for m in made], F.lit(False).alias("rejected"))
     models, limit = fit_chain(fitted["words"].tolist(), fitted[list(chain)].to_numpy(float))
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    rated = F.pandas_udf(_rater(shared), "array<double>")(docs["text"])
-    rated = docs.withColumn("rated by the chain", rated)
-    columns: list[Column] = [F.get("rated by the chain", i).alias(m) for i, m in enumerate(made)]
-    return rated.select(*[F.col(f"`{c}`") for c in kept], *columns, (F.get("rated by the chain", len(made) - 1) > limit).alias("rejected"))
+    place = docs.columns.index(next(c for c in docs.columns if c.lower() == "text"))
 
-
-def _rater(shared):
-    import pandas as pd
-
-    def ratings(texts: pd.Series) -> pd.Series:
-        found = []
-        for part in text_parts([pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])]):
-            words = word_shares(part.column("text"))
+    def ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches, place):
+            words = word_shares(part.column(place))
             known = np.empty((len(part), 0))
             for model in shared.value:
                 known = np.column_stack([known, rate(model, *words, known)])
-            found.extend(known)
-        return pd.Series(found, dtype=object)
+            yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, known.T), pa.array(known[:, -1] > limit)],
+                                             [*part.schema.names, *made, "rejected"])
 
-    ratings.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return ratings
+    fields = [T.StructField(m, T.DoubleType()) for m in made] + [T.StructField("rejected", T.BooleanType())]
+    return docs.mapInArrow(ratings, T.StructType([*docs.schema.fields, *fields]))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -200,10 +200,23 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(_decode(tokenizer, False), "doc_id long, ids array<int>, decoded string")
 
 
+def _both_ways(path: str, digest: bool):
+    """Encode and decode in one Python worker, which needs the tokenizer once."""
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _decode(path, digest)(_encode(path)(batches))
+    return both
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`decode_ids` of :func:`encode_texts`, in one step."""
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
+    return texts.mapInArrow(_both_ways(tokenizer, False), "doc_id long, ids array<int>, decoded string")
+
+
 def encoded_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Number of ids of each document, and digests of its ids and of the text decoded from them."""
-    return encode_texts(docs, tokenizer).mapInArrow(
-        _decode(tokenizer, True), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
+    return texts.mapInArrow(_both_ways(tokenizer, True), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -143,7 +143,7 @@ class KnownIds:
         return self.pool[np.arange(edges[-1]) + np.repeat(self.edges[places] - edges[:-1], lengths)], edges
 
 
-def text_parts(batches, column: str = "text", size: int = 4 << 20):
+def text_parts(batches, column: str | int = "text", size: int = 4 << 20):
     """The rows of Arrow ``batches`` in smaller ones of about ``size`` bytes of text."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
