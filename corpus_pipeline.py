@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, and the text decoded from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], word_pieces.TOKENIZER)
-    return word_pieces.decode_ids(word_pieces.encode_texts(docs, tokenizer), tokenizer)
+    return word_pieces.encode_and_decode(docs, tokenizer)
 
 
 STAGES = [
