@@ -189,6 +189,11 @@ def listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in each document, by kind and place."""
     found = secret_spans(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    base = F.filter("spans", lambda s: s["kind"] != KINDS[-1])
-    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    *known, other = KINDS
+    base = F.filter("spans", lambda s: s["kind"] != other)
+    return found.select("doc_id", *map(count, known), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), count(other))

@@ -1,10 +1,10 @@
 """Secrets against plain patterns and on strings not seen in training. All secrets are made up for the test."""
 
 import base64
+import hashlib
 import re
 
 import numpy as np
-import pytest
 
 from scour.llm import secret_scan
 
@@ -65,3 +65,13 @@ def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(None, "plain words"), (None, None)], "doc_id long, text string")
     assert [r.spans for r in secret_scan.secret_spans(table).collect()] == [[], []]
     assert secret_scan.secret_spans(table.limit(0)).count() == 0
+
+
+def test_table_of_documents(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in secret_scan.document_secrets(spark, str(tmp_path)).collect():
+        want = plain_spans(ODD[row.doc_id] or "")
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[2] == k for s in want) for k in ("assign", "access", "hex")]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in want)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert row.n_random or row.spans == listed
