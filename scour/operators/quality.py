@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 Rule = tuple[str, Column]
@@ -70,8 +70,24 @@ def audit_counts(df: DataFrame, counters: Sequence[tuple[str, Column]]) -> DataF
     aggregation, so every counter is present even when it is 0. Only one partial
     count per task crosses the shuffle.
     """
-    aggs = [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (_, cond) in enumerate(counters)]
-    wide = df.agg(*aggs)
+    wide = df.agg(*_counts(counters))
     pairs = ", ".join(f"{i + 1}, '{name}', c{i}" for i, (name, _) in enumerate(counters))
     return wide.selectExpr(f"stack({len(counters)}, {pairs}) as (rule_order, rule, rows)").select(
         F.col("rule_order").cast("int"), F.col("rule").cast("string"), F.col("rows").cast("bigint"))
+
+
+def _counts(counters: Sequence[tuple[str, Column]]) -> list[Column]:
+    return [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (_, cond) in enumerate(counters)]
+
+
+def write_counted(df: DataFrame, path: str, counters: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Write ``df`` to the new Parquet folder ``path`` and return its :func:`audit_counts`, gathered in the same pass.
+
+    The tasks that write the rows count them. Spark takes each task's part once, of rows and counts alike, however
+    often the task is tried.
+    """
+    counted = Observation()
+    df.observe(counted, *_counts(counters)).write.parquet(path)
+    found = counted.get
+    rows = [(i + 1, name, found.get(f"c{i}", 0)) for i, (name, _) in enumerate(counters)]
+    return df.sparkSession.createDataFrame(rows, "rule_order int, rule string, rows bigint").coalesce(1)

@@ -4,6 +4,9 @@ Each report asks :func:`scour.plans.postings.curated_postings` for just the colu
 it needs, so the shuffle that takes each line once carries only those, and the
 grouping shuffle carries only partial aggregates. Identical postings reposted on
 other lines count again.
+
+Reports with the argument ``curated`` also run from postings curated before, such as those of
+:func:`scour.plans.posting_table.read_postings`; ``root`` is not read then.
 """
 
 from __future__ import annotations
@@ -20,22 +23,24 @@ from scour.plans.skills import BIG_DATA_KEYWORD
 from scour.sources.lines import read_table
 
 
-def _curated(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def _curated(spark: SparkSession, root: str, *columns: str, curated: DataFrame | None = None) -> DataFrame:
+    if curated is not None:
+        return curated.select(*(columns or postings.CURATED_COLUMNS))
     return postings.curated_postings(read_table(spark, root, postings.TABLE), *columns)
 
 
-def postings_per_city(spark: SparkSession, root: str) -> DataFrame:
+def postings_per_city(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Postings and advertised headcount per city (unknown headcounts counted apart)."""
-    rows = _curated(spark, root, "city", "headcount").withColumn("n", digits_value(F.col("headcount")))
+    rows = _curated(spark, root, "city", "headcount", curated=curated).withColumn("n", digits_value(F.col("headcount")))
     return rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("postings"),
         total("n").alias("headcount_total"),
         F.count_if(F.col("n").isNull()).alias("headcount_unknown"))
 
 
-def company_posting_counts(spark: SparkSession, root: str) -> DataFrame:
+def company_posting_counts(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Postings, distinct cities and advertised headcount per company."""
-    rows = _curated(spark, root, "company_name", "city", "headcount")
+    rows = _curated(spark, root, "company_name", "city", "headcount", curated=curated)
     rows = rows.withColumn("n", digits_value(F.col("headcount")))
     return rows.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("postings"),
@@ -43,9 +48,9 @@ def company_posting_counts(spark: SparkSession, root: str) -> DataFrame:
         total("n").alias("headcount_total"))
 
 
-def postings_per_month(spark: SparkSession, root: str) -> DataFrame:
+def postings_per_month(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Postings per calendar month of the posting date; undated postings form one row."""
-    rows = _curated(spark, root, "title", "posted_on")
+    rows = _curated(spark, root, "title", "posted_on", curated=curated)
     return rows.groupBy(F.trunc("posted_on", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("postings"),
         F.count_if(F.col("title").contains(BIG_DATA_KEYWORD)).alias("big_data_postings"))
@@ -55,15 +60,15 @@ def with_midpoint(rows: DataFrame) -> DataFrame:
     return rows.withColumn("salary_midpoint", range_midpoint(F.col("salary_range")))
 
 
-def salary_midpoint(spark: SparkSession, root: str) -> DataFrame:
+def salary_midpoint(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Each curated posting's truncated salary midpoint."""
-    rows = _curated(spark, root, "title", "company_name", "city", "salary_range")
+    rows = _curated(spark, root, "title", "company_name", "city", "salary_range", curated=curated)
     return with_midpoint(rows)
 
 
-def salary_midpoint_by_city(spark: SparkSession, root: str) -> DataFrame:
+def salary_midpoint_by_city(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Count, mean, minimum and maximum salary midpoint per city."""
-    rows = with_midpoint(_curated(spark, root, "city", "salary_range"))
+    rows = with_midpoint(_curated(spark, root, "city", "salary_range", curated=curated))
     rows = rows.filter(F.col("salary_midpoint").isNotNull())
     return rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("postings"),
@@ -72,54 +77,54 @@ def salary_midpoint_by_city(spark: SparkSession, root: str) -> DataFrame:
         F.max("salary_midpoint").alias("max_midpoint"))
 
 
-def salary_midpoint_by_skill(spark: SparkSession, root: str) -> DataFrame:
+def salary_midpoint_by_skill(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Postings naming each tag (once per posting) and their mean salary midpoint."""
-    rows = with_midpoint(_curated(spark, root, "skills", "salary_range"))
+    rows = with_midpoint(_curated(spark, root, "skills", "salary_range", curated=curated))
     rows = rows.filter(F.col("salary_midpoint").isNotNull())
     tagged = rows.select("salary_midpoint", F.explode(F.array_distinct(split_tags(F.col("skills")))).alias("tag"))
     return tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("postings"),
                                      F.avg("salary_midpoint").alias("avg_midpoint"))
 
 
-def postings_distinct(spark: SparkSession, root: str) -> DataFrame:
+def postings_distinct(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Curated postings equal in all eleven columns collapsed, with their copies."""
-    rows = _curated(spark, root)
+    rows = _curated(spark, root, curated=curated)
     return rows.groupBy(*postings.CURATED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def distinct_companies_per_city_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def distinct_companies_per_city_approx(spark: SparkSession, root: str, rsd: float = 0.01, curated: DataFrame | None = None) -> DataFrame:
     """Exact postings and an estimate of distinct companies per city.
 
     The estimate is a HyperLogLog++ sketch per city (``rsd`` relative standard
     deviation), so its memory does not grow with the number of companies.
     """
-    rows = _curated(spark, root, "city", "company_name")
+    rows = _curated(spark, root, "city", "company_name", curated=curated)
     return rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("postings"),
         F.approx_count_distinct("company_name", rsd).alias("approx_companies"))
 
 
-def salary_midpoint_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def salary_midpoint_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10000, curated: DataFrame | None = None) -> DataFrame:
     """Median and 90th percentile salary midpoint per city, from a quantile sketch.
 
     Each reported value is one of the city's midpoints whose rank is within
     1/``accuracy`` of the asked quantile.
     """
-    rows = with_midpoint(_curated(spark, root, "city", "salary_range"))
+    rows = with_midpoint(_curated(spark, root, "city", "salary_range", curated=curated))
     rows = rows.filter(F.col("salary_midpoint").isNotNull())
     q = F.percentile_approx("salary_midpoint", [0.5, 0.9], accuracy)
     return rows.groupBy("city").agg(F.count(F.lit(1)).alias("postings"), q.alias("q")).select(
         "city", "postings", F.col("q")[0].alias("median_midpoint"), F.col("q")[1].alias("p90_midpoint"))
 
 
-def salary_midpoint_by_title(spark: SparkSession, root: str) -> DataFrame:
+def salary_midpoint_by_title(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Salary midpoints per posting title: count, mean, exact median, spread and range.
 
     The title is the strongest predictor of salary in the postings, so this is the
     first table to read when pricing a role. The median is exact (Spark keeps a count
     per distinct midpoint of each title, bounded by the salary range, not the rows).
     """
-    rows = with_midpoint(_curated(spark, root, "title", "salary_range"))
+    rows = with_midpoint(_curated(spark, root, "title", "salary_range", curated=curated))
     rows = rows.filter(F.col("salary_midpoint").isNotNull())
     return rows.groupBy("title").agg(
         F.count(F.lit(1)).alias("postings"),
@@ -169,14 +174,14 @@ def positions_both_feeds(spark: SparkSession, root: str) -> DataFrame:
                        F.min("low").alias("salary_low"), F.max("high").alias("salary_high"))
 
 
-def skills_asked_together(spark: SparkSession, root: str) -> DataFrame:
+def skills_asked_together(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
     """Pairs of skill tags that postings name together, and how much more often than by chance.
 
     ``lift`` compares the postings naming both with what independent tags would give. Postings
     are first counted by their set of tags, so that each set gives its pairs once.
     """
     tags = F.array_sort(F.array_distinct(split_tags("skills")))
-    sets = _curated(spark, root, "skills").groupBy(tags.alias("tags")).agg(F.count(F.lit(1)).alias("n"))
+    sets = _curated(spark, root, "skills", curated=curated).groupBy(tags.alias("tags")).agg(F.count(F.lit(1)).alias("n"))
     all_postings = sets.agg(F.sum("n")).scalar().cast("double")
 
     first = sets.select("tags", "n", F.posexplode("tags").alias("place", "tag_a"))

@@ -39,10 +39,10 @@ from scour.functions.json import field_text, object_of, parse_wrapped, text_stru
 from scour.functions.numbers import digits_value
 from scour.functions.text import SKILL_BRACKETS, delete_chars, strip_blanks, strip_line_breaks
 from scour.operators.compute import computed
-from scour.operators.quality import any_contains, any_token, audit_counts, first_failing_rule
+from scour.operators.quality import any_contains, any_token, audit_counts, first_failing_rule, write_counted
 from scour.operators.strict import refuse
 from scour.sources.delimited import read_delimited, write_delimited
-from scour.sources.lines import framed_text, is_record, once_per_line, read_table, record_lines
+from scour.sources.lines import LINE_KEY, framed_text, is_record, once_per_line, read_table, record_lines
 from scour.session import new_work_path
 
 TABLE = "posting_dump_lines"
@@ -300,22 +300,27 @@ def postings_curated(spark: SparkSession, root: str) -> DataFrame:
     return curated_postings(_lines(spark, root))
 
 
-def postings_curated_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Every counter of the curated-postings job, in rule order."""
-    staged = curate(_lines(spark, root))
-    per_line = once_per_line(staged, "rule", "salary_swapped",
-                             F.col("salary_range").isNull().alias("salary_unknown"),
-                             "date_layout", F.col("posted_on").isNull().alias("date_unknown"))
+def audited_postings(staged: DataFrame, *columns: str | Column) -> DataFrame:
+    """Record lines that :func:`curate` staged, each once, with what the audit counts and ``columns``."""
+    return once_per_line(staged, "rule", "salary_swapped",
+                         F.col("salary_range").isNull().alias("salary_unknown"),
+                         "date_layout", F.col("posted_on").isNull().alias("date_unknown"), *columns, keep_key=True)
+
+
+def audit_counters() -> list[tuple[str, Column]]:
     rule = F.col("rule")
     kept = rule.isNull()
-    return audit_counts(per_line, [("records_in", F.lit(True))]
-                        + [(name, rule == name) for name in CLEAN_RULES]
-                        + [("kept", kept),
-                           ("salary_swapped", kept & F.col("salary_swapped")),
-                           ("salary_unknown", kept & F.col("salary_unknown")),
-                           ("date_rewritten", kept & ~F.col("date_unknown")
-                            & (F.col("date_layout") != ISO_LAYOUT)),
-                           ("date_unknown", kept & F.col("date_unknown"))])
+    return ([("records_in", F.lit(True))] + [(name, rule == name) for name in CLEAN_RULES]
+            + [("kept", kept),
+               ("salary_swapped", kept & F.col("salary_swapped")),
+               ("salary_unknown", kept & F.col("salary_unknown")),
+               ("date_rewritten", kept & ~F.col("date_unknown") & (F.col("date_layout") != ISO_LAYOUT)),
+               ("date_unknown", kept & F.col("date_unknown"))])
+
+
+def postings_curated_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every counter of the curated-postings job, in rule order."""
+    return audit_counts(audited_postings(curate(_lines(spark, root))), audit_counters())
 
 
 def posting_date_layout_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -376,12 +381,24 @@ def posting_dump_file_check(spark: SparkSession, root: str) -> DataFrame:
 def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool = False) -> None:
     """The feed-B job end to end, into a new folder ``out``: parsed records (Parquet
     table), malformed lines (quarantine), cleaned and curated postings (pipe-separated
-    text), rejected lines with their rule (quarantine) and the audit counts."""
-    lines = _lines(spark, root)
-    posting_dump_parse(spark, root).write.parquet(f"{out}/parsed")
-    posting_dump_malformed(spark, root).write.parquet(f"{out}/quarantine/malformed")
-    write_delimited(postings_clean(spark, root), f"{out}/clean", sep="|", single_file=single_file)
-    write_curated(curated_postings(lines), f"{out}/curated", single_file=single_file)
-    postings_clean_rejects(spark, root).write.parquet(f"{out}/quarantine/rejected")
-    postings_curated_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
+    text), rejected lines with their rule (quarantine) and the audit counts.
 
+    The dump is parsed once; all outputs are taken from what that pass stores and counts.
+    """
+    parsed = parse_records(_lines(spark, root)).withColumn("raw", F.struct(*POSTING_COLUMNS))
+    staged = normalize_dates(merge_salary(clean_postings(parsed).withColumn("clean", F.struct(*POSTING_COLUMNS))), trim=False)
+    kept = F.col("rule").isNull()
+    fields = [F.when(kept, F.col(c)).alias(c) for c in ("clean", "salary_range", "posted_on")]
+    path = new_work_path(spark, "staged-postings")
+    rows = audited_postings(staged, "loaded_at", F.when(~kept, F.col("line")).alias("line"), "raw", *fields)
+    audit = write_counted(rows, path, audit_counters())
+    rows = spark.read.schema(rows.schema).parquet(path)
+
+    rejected, malformed = rows.filter(~kept), F.col("rule") == "malformed"
+    rows.filter(kept | ~malformed).select(*LINE_KEY, "loaded_at", "raw.*").write.parquet(f"{out}/parsed")
+    rejected.filter(malformed).select(*LINE_KEY, "line").write.parquet(f"{out}/quarantine/malformed")
+    write_delimited(rows.filter(kept).select("clean.*"), f"{out}/clean", sep="|", single_file=single_file)
+    curated = rows.filter(kept).select(*[c if c in ("salary_range", "posted_on") else f"clean.{c}" for c in CURATED_COLUMNS])
+    write_curated(curated, f"{out}/curated", single_file=single_file)
+    rejected.select(*LINE_KEY, "line", "rule").write.parquet(f"{out}/quarantine/rejected")
+    audit.write.parquet(f"{out}/audit")
