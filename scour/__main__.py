@@ -4,6 +4,7 @@
     python -m scour run city_capacity --tables /data/lines --output /data/out/capacity --format tsv
     python -m scour write hotels --tables /data/lines --output /data/out/hotels
     python -m scour load /data/exports --table /data/lines/hotel_export_lines.parquet
+    python -m scour load /data/exports --table /data/lines/hotel_export_lines.parquet --record /data/loaded/hotel_exports
     python -m scour run city_capacity --text hotel_export_lines=/data/exports --output /data/out/capacity
 
 With spark-submit, pass the module file:
@@ -20,7 +21,7 @@ from scour.plans import benefits, hotels, input_checks, posting_reports, posting
 from scour.session import build_session, new_work_path
 from scour.sources.delimited import write_delimited
 from scour.sources.lines import table_path
-from scour.sources.text_files import load_text_files
+from scour.sources.text_files import add_text_files, load_text_files
 
 _MODULES = (postings, results, hotels, skills, posting_reports, benefits, salary_model, input_checks)
 _WRITERS = {"postings": postings.write_outputs, "results": results.write_outputs, "hotels": hotels.write_outputs,
@@ -60,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("path", help="file, folder or pattern")
     load.add_argument("--table", required=True)
     load.add_argument("--batch", type=int, default=0)
+    load.add_argument("--record", help="add to an existing table what it lacks; this table keeps the files loaded")
     write = sub.add_parser("write", help="write a job's outputs: rows, quarantine, audit, reports")
     write.add_argument("job", choices=sorted(_WRITERS))
     write.add_argument("--tables", required=True)
@@ -74,7 +76,10 @@ def main(argv: list[str] | None = None) -> int:
         _WRITERS[args.job](spark, args.tables, args.output)
         return 0
     if args.command == "load":
-        load_text_files(spark, args.path, args.table, args.batch)
+        if args.record:
+            add_text_files(spark, args.path, args.table, args.record, args.batch)
+        else:
+            load_text_files(spark, args.path, args.table, args.batch)
         return 0
     tables = args.tables or new_work_path(spark, "lines")
     for name, path in (text.split("=", 1) for text in args.text or []):

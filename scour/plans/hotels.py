@@ -15,7 +15,9 @@ Reports built on the data lines:
 * ``hotel_rate_flag_check``: rows whose at-most-city-average flag is wrong;
 * ``hotel_current_snapshot``: the latest exported row of every hotel;
 * ``hotel_history``: every version of each hotel's row, with its time span;
-* ``hotel_ratings_by_star``: scores and reviews of current hotels per star level.
+* ``hotel_ratings_by_star``: scores and reviews of current hotels per star level;
+* ``hotel_room_subtotals``: hotels and rooms by place, with all subtotals;
+* ``hotel_city_figures_by_day``: each row's city figures as they stood on its crawl day.
 """
 
 from __future__ import annotations
@@ -467,3 +469,78 @@ def hotel_city_field_conflicts(spark: SparkSession, root: str) -> DataFrame:
                                    for c in CITY_LEVEL_FIELDS]), lambda x: x.isNotNull())
     return (per_city.select("province", "city", "hotel_rows", conflicts.alias("conflicting_fields"))
             .filter(F.size("conflicting_fields") > 0))
+
+
+PLACE_LEVELS = ("country", "province", "city", "business_district")
+
+
+def hotel_room_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Current hotels and their rooms by country, province, city and business district, with all subtotals.
+
+    ``level`` says by how many of these a row is divided, which tells a total (NULL below its level) from hotels
+    without a value. Hotels whose room count isn't a number are counted in ``rooms_unknown``. All levels come from one
+    pass over the current hotels.
+    """
+    rooms = digits_value("room_count")
+    hotels = hotel_current_snapshot(spark, root).select(*PLACE_LEVELS, rooms.cast("decimal(19,0)").alias("rooms"))
+    return hotels.rollup(*PLACE_LEVELS).agg(
+        (len(PLACE_LEVELS) - F.bit_count(F.grouping_id())).cast("int").alias("level"), F.count(F.lit(1)).alias("hotel_count"),
+        F.coalesce(F.sum("rooms"), F.lit(0)).cast("decimal(38,0)").alias("room_total"),
+        F.count_if(F.col("rooms").isNull()).alias("rooms_unknown"),
+    ).select("level", *PLACE_LEVELS, "hotel_count", "room_total", "rooms_unknown")
+
+
+UPDATE_TABLE = "hotel_update_lines"
+# City-level fields, with the names of the figures that are valid on a day.
+CITY_FIGURES = dict(zip(CITY_LEVEL_FIELDS, ("valid_nights", "valid_orders", "valid_rate")))
+
+
+def crawl_day() -> Column:
+    """The first folder of ``file_name`` that is a date."""
+    parts = F.split("file_name", "/")
+    folders = F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 2, F.lit(0)))
+    days = F.transform(folders, lambda p: F.when(p.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), p.try_cast("date")))
+    return F.get(F.filter(days, lambda d: d.isNotNull()), 0)
+
+
+def _known(figure: str) -> Column:
+    return ~F.col(figure).isin("", "null")  # NULL stays NULL, which is not known either
+
+
+def figures_by_day(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each of ``rows`` with its city's figures as ``updates`` had them on its ``crawl_day``, or last before it.
+
+    Both are hotel rows with a ``crawl_day``. Of several figures of a day, the one of the larger file_name, then byte_offset counts.
+    ``outdated`` counts the row's own known figures that differ.
+
+    Only cities and days are put in order, one row each, so a city with many hotels is no burden.
+    """
+    keys = ["province", "city", "crawl_day"]
+    place = F.struct("file_name", "byte_offset")
+    stated = updates.groupBy(*keys).agg(*[F.max_by(c, F.when(_known(c), place)).alias(name) for c, name in CITY_FIGURES.items()])
+    asked = rows.select(*keys).distinct()
+    up_to_day = Window.partitionBy("province", "city").orderBy("crawl_day")
+    days = (stated.unionByName(asked, allowMissingColumns=True).na.drop(subset=keys)
+            .groupBy(*keys).agg(*[F.max(name).alias(name) for name in CITY_FIGURES.values()])
+            .select(*keys, *[F.last(name, ignorenulls=True).over(up_to_day).alias(name) for name in CITY_FIGURES.values()]))
+    outdated = sum(F.when(_known(c) & (F.col(c) != F.col(name)), 1).otherwise(0) for c, name in CITY_FIGURES.items())
+    return rows.join(days, keys, "left").select(
+        "file_name", "byte_offset", "seq", "crawl_day", *CITY_FIGURES.values(), outdated.cast("int").alias("outdated"))
+
+
+def hotel_city_figures_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """All hotel rows of exports and updates, with the figures of their city on the crawl day.
+
+    The updates carry recomputed figures, so they decide which one is valid.
+    """
+    def dated(table: str) -> DataFrame:
+        return once_per_line(hotel_rows(read_table(spark, root, table)), "seq", "province", "city", *CITY_LEVEL_FIELDS,
+                             crawl_day().alias("crawl_day"), keep_key=True)
+
+    updates = dated(UPDATE_TABLE)
+    return figures_by_day(dated(TABLE).unionByName(updates), updates)
+
+
+def hotel_outdated_city_figures(spark: SparkSession, root: str) -> DataFrame:
+    """The hotel rows that carry another figure of their city than was valid on their crawl day."""
+    return hotel_city_figures_by_day(spark, root).filter(F.col("outdated") > 0)

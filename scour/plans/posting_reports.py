@@ -11,7 +11,7 @@ Reports with the argument ``curated`` also run from postings curated before, suc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scour.functions.numbers import digits_value, range_bounds, range_midpoint
@@ -192,3 +192,19 @@ def skills_asked_together(spark: SparkSession, root: str, curated: DataFrame | N
             .join(counts.select(F.col("tag").alias("tag_b"), F.col("count").alias("b_count")), "tag_b"))
     lift = F.col("both_count") * all_postings / (F.col("a_count").cast("double") * F.col("b_count"))
     return both.select("tag_a", "tag_b", "both_count", "a_count", "b_count", lift.alias("lift"))
+
+
+def position_pay_changes(spark: SparkSession, root: str, curated: DataFrame | None = None) -> DataFrame:
+    """The days on which a position (company, city, title) was posted with other pay than on the day before that it was posted.
+
+    Pay on a day spans from the smallest to the largest bound of its postings. Postings are reduced to one row per position and day
+    inside each task before days are compared.
+    """
+    rows = _curated(spark, root, *POSITION, "posted_on", "salary_range", curated=curated).filter(F.col("posted_on").isNotNull())
+    low, high = range_bounds("salary_range")
+    days = (rows.select(*POSITION, "posted_on", F.least(low, high).alias("low"), F.greatest(low, high).alias("high"))
+            .filter(F.col("low").isNotNull()).groupBy(*POSITION, "posted_on").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    in_time = Window.partitionBy(*POSITION).orderBy("posted_on")
+    before = [F.lag(c).over(in_time).alias(f"previous_{name}") for c, name in (("posted_on", "on"), ("low", "low"), ("high", "high"))]
+    changed = (F.col("low") != F.col("previous_low")) | (F.col("high") != F.col("previous_high"))
+    return days.select("*", *before).filter(changed).select(*POSITION, "posted_on", "previous_on", "previous_low", "previous_high", "low", "high")

@@ -296,6 +296,14 @@ def skill_frequency(rows):
     return sorted(c.items())
 
 
+def slash_date(text):
+    m = re.fullmatch(r"(\d{4})/(\d{1,2})/(\d{1,2})", text, flags=re.ASCII)
+    try:
+        return dt.date(*map(int, m.groups())) if m else None
+    except ValueError:
+        return None
+
+
 def benefit_roll_load(rows):
     out = []
     for r in distinct_lines(rows):
@@ -305,12 +313,5 @@ def benefit_roll_load(rows):
         f = text.split(",")
         if len(f) != 11:
             continue
-        m = re.fullmatch(r"(\d{4})/(\d{1,2})/(\d{1,2})", f[9], flags=re.ASCII)
-        day = None
-        if m:
-            try:
-                day = dt.date(*map(int, m.groups()))
-            except ValueError:
-                day = None
-        out.append((digits(f[0]),) + tuple(v if v != "" else None for v in f[1:9]) + (day, digits(f[10])))
+        out.append((digits(f[0]),) + tuple(v if v != "" else None for v in f[1:9]) + (slash_date(f[9]), digits(f[10])))
     return out

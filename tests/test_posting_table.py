@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scour.plans import posting_reports, posting_table, postings
+from scour.sources.delimited import read_delimited
 from scour.sources.lines import read_table
 from tests.conftest import as_multiset
 
@@ -82,3 +83,15 @@ def test_month_is_that_of_the_stored_time(spark):
             assert str(table.select(posting_table.load_month()).first()[0]) == "2019-02-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_whole_job_writes_what_each_part_gives(spark, root, tmp_path):
+    out = str(tmp_path / "out")
+    postings.write_outputs(spark, root, out)
+    assert rows(spark.read.parquet(f"{out}/parsed")) == rows(postings.posting_dump_parse(spark, root))
+    assert rows(spark.read.parquet(f"{out}/quarantine/malformed")) == rows(postings.posting_dump_malformed(spark, root))
+    assert rows(spark.read.parquet(f"{out}/quarantine/rejected")) == rows(postings.postings_clean_rejects(spark, root))
+    assert rows(spark.read.parquet(f"{out}/audit")) == rows(postings.postings_curated_audit(spark, root))
+    assert rows(postings.read_curated(spark, f"{out}/curated")) == rows(postings.postings_curated(spark, root))
+    clean = read_delimited(spark, f"{out}/clean", ", ".join(f"{c} string" for c in postings.POSTING_COLUMNS), sep="|")
+    assert rows(clean) == rows(postings.postings_clean(spark, root))

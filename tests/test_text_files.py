@@ -3,7 +3,7 @@
 import pytest
 
 from scour.__main__ import main
-from scour.sources.text_files import BYTE_ORDER_MARK, load_text_files, read_text_files
+from scour.sources.text_files import BYTE_ORDER_MARK, add_text_files, load_text_files, read_text_files
 from tests.conftest import as_multiset
 
 LINES = ["", "a\r", " x ", "中文  y", BYTE_ORDER_MARK + "z", "q" * 50] * 40
@@ -52,3 +52,31 @@ def test_loaded_table_has_batch_and_time(spark, tmp_path):
     load_text_files(spark, str(tmp_path / "a.txt"), str(tmp_path / "lines"), batch_id=7)
     row = spark.read.parquet(str(tmp_path / "lines")).first()
     assert (row.byte_offset, row.batch_id, row.line) == (0, 7, "x") and row.loaded_at is not None
+
+
+def test_adding_files_that_come_again_or_have_grown(spark, tmp_path, small_splits):
+    folder, table, record = tmp_path / "in", str(tmp_path / "lines"), str(tmp_path / "loaded")
+    folder.mkdir()
+    (folder / "a [1]*.txt").write_text("x\n\ny\n", encoding="utf-8")
+    assert add_text_files(spark, str(folder), table, record, batch_id=1) == 1
+    assert add_text_files(spark, str(folder), table, record, batch_id=2) == 0
+    (folder / "a [1]*.txt").write_text("x\n\ny\n" + "more\n" * 300, encoding="utf-8")
+    (folder / "b.txt").write_text("x\n", encoding="utf-8")
+    # As after a load that stopped before it was recorded: lines are there that the record doesn't know.
+    load_text_files(spark, str(folder / "b.txt"), str(tmp_path / "other"), batch_id=3)
+    spark.read.parquet(str(tmp_path / "other")).write.mode("append").parquet(table)
+    assert add_text_files(spark, str(folder), table, record, batch_id=4) == 2
+    rows = spark.read.parquet(table).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name.rsplit("/", 1)[1], []).append((r.byte_offset, r.line, r.batch_id))
+    assert by_file["b.txt"] == [(0, "x", 3)]
+    assert sorted(by_file["a [1]*.txt"]) == [(0, "x", 1), (2, "", 1), (3, "y", 1)] + [(5 + 5 * i, "more", 4) for i in range(300)]
+
+
+def test_adding_on_the_command_line(spark, tmp_path):
+    (tmp_path / "skills.txt").write_text("Spark\n", encoding="utf-8")
+    table, record = str(tmp_path / "skill_list_lines.parquet"), str(tmp_path / "loaded")
+    for _ in range(2):
+        assert main(["load", str(tmp_path / "skills.txt"), "--table", table, "--record", record]) == 0
+    assert spark.read.parquet(table).count() == 1
