@@ -17,13 +17,15 @@ import argparse
 import inspect
 import sys
 
-from scour.plans import benefits, hotels, input_checks, posting_reports, postings, results, salary_model, skills
+from scour.plans import (benefits, hotels, input_checks, posting_keys, posting_reports, posting_spans, posting_table, postings,
+                         results, salary_model, skills)
 from scour.session import build_session, new_work_path
 from scour.sources.delimited import write_delimited
 from scour.sources.lines import table_path
 from scour.sources.text_files import add_text_files, load_text_files
 
-_MODULES = (postings, results, hotels, skills, posting_reports, benefits, salary_model, input_checks)
+_MODULES = (postings, results, hotels, skills, posting_reports, posting_table, posting_spans, posting_keys, benefits, salary_model,
+            input_checks)
 _WRITERS = {"postings": postings.write_outputs, "results": results.write_outputs, "hotels": hotels.write_outputs,
             "skills": skills.write_outputs}
 

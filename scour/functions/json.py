@@ -36,7 +36,7 @@ _END = "__scour_end_of_object__"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = (r"(?<![\w.+\-])(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+\-]?[0-9]++)?|[eE][+\-]?[0-9]++)|-0)"
            r"(?=[ \t\r\n]*+[,\]}])")
-_MAYBE_NUMBER = r"[0-9][.eE][0-9+\-]|-0"
+_MAYBE_NUMBER = r"[0-9][.eE][0-9+\-]|-0(?![0-9])"
 _MARK = "\ufdd0number:"  # begins with a code point that no text may hold
 _BREAK = "\x01"  # never occurs unescaped in valid JSON
 

@@ -342,8 +342,8 @@ def write_curated(curated: DataFrame, path: str, single_file: bool = False) -> N
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """Curated postings written by :func:`write_curated`, read back by schema."""
-    return read_delimited(spark, path, CURATED_SCHEMA, sep="|")
+    """Curated postings written by :func:`write_curated`, read back by schema; their values hold no line breaks."""
+    return read_delimited(spark, path, CURATED_SCHEMA, sep="|", line_breaks=False)
 
 
 def postings_pipe_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,6 @@ _READ_OPTIONS = {
     "emptyValue": "",
     "nullValue": _NULL_MARK,
     "dateFormat": "yyyy-MM-dd",
-    "multiLine": "true",
     "lineSep": "\n",  # else a CR LF inside a value would become LF
     "mode": "FAILFAST",
     "encoding": "UTF-8",
@@ -63,9 +62,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Fal
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "|",
-                   header: bool = False) -> DataFrame:
-    """Read text written by :func:`write_delimited` back with an explicit schema."""
-    return (spark.read.options(**_READ_OPTIONS).option("sep", sep)
+                   header: bool = False, line_breaks: bool = True) -> DataFrame:
+    """Read text written by :func:`write_delimited` back with an explicit schema.
+
+    If no value holds a line break, ``line_breaks=False`` lets several tasks share a large file.
+    """
+    return (spark.read.options(**_READ_OPTIONS).option("sep", sep).option("multiLine", str(line_breaks).lower())
             .option("header", str(header).lower()).schema(schema).csv(path))
 
 
