@@ -2,8 +2,10 @@
 
 The model predicts each word from the last frequent word before it, and from whether
 rarer words came in between: the product of two learned vectors and a bias, normalised over
-all frequent words, the end of the text and one entry for all rarer words together. A rarer
-word then has its share of that entry by its count in the corpus.
+all frequent words, the end of the text and one entry for all rarer words together. Rarer
+words form classes by their hash, and a second model of the same kind predicts the class from the word right
+before, or from that word's class, so that the order of rare words counts too. Within its class, a word has its share by
+its count in the corpus.
 
 Words and pairs are counted over all training texts by Spark. The vectors are fitted to
 the pair counts by noise-contrastive estimation, with the noise taken at its expected
@@ -24,6 +26,8 @@ from scour.llm.tables import read_table, stored, whole_text
 from scour.llm.words import text_parts, word_hashes
 
 FREQUENT = 1024
+CLASS_BITS = 10  # of a rarer word's hash; they name its class
+CLASSES = 1 << CLASS_BITS
 NEARBY = 1 << 19  # counts that every task holds; those of rarer words are joined
 SIZE, NOISE, STEPS = 24, 8, 150
 END = np.uint64(1)
@@ -72,11 +76,29 @@ def contexts(hashes: np.ndarray, begins: np.ndarray, frequent: np.ndarray) -> tu
     return np.delete(np.insert(before, 0, 0), starts), here
 
 
+def classes(hashes: np.ndarray, begins: np.ndarray, here: np.ndarray, n_frequent: int, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the entry right before it and its own class.
+
+    The entry is a frequent word's place or, after these, the number of a rarer word's class; ``start`` stands before a text.
+    """
+    own = (hashes >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
+    before = np.insert(np.where(here < n_frequent, here, n_frequent + own)[:-1], 0, start)
+    before[begins[:-1]] = start
+    return before, own
+
+
 def _count_pairs(frequent: np.ndarray):
+    """Pairs of both models; those of the second are numbered after the first's."""
+    start, width = int(np.searchsorted(frequent, END)), len(frequent) + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches, size=16 << 20):
-            before, here = contexts(*tokens(part.column("text")), frequent)
-            pairs, counts = np.unique(before * (len(frequent) + 1) + here, return_counts=True)
+            hashes, begins = tokens(part.column("text"))
+            before, here = contexts(hashes, begins, frequent)
+            after, own = classes(hashes, begins, here, len(frequent), start)
+            rarer = here == len(frequent)
+            numbers = np.append(before * width + here, 2 * len(frequent) * width + after[rarer] * CLASSES + own[rarer])
+            pairs, counts = np.unique(numbers, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
     return count
 
@@ -116,8 +138,8 @@ def fit_pairs(pairs: np.ndarray, size: int = SIZE, noise: int = NOISE, steps: in
     return pull / np.float32(np.log(10))
 
 
-def train(training: DataFrame, frequent: int = FREQUENT, nearby: int = NEARBY) -> tuple[DataFrame, Counts, np.ndarray]:
-    """Count and fit: the table of all word counts, those that tasks hold, and the model's log10-probabilities."""
+def train(training: DataFrame, frequent: int = FREQUENT, nearby: int = NEARBY) -> tuple[DataFrame, Counts, np.ndarray, np.ndarray]:
+    """Count and fit: the table of all word counts, those that tasks hold, and both models' log10-probabilities."""
     counts = stored(training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The smallest count that leaves at most ``nearby`` words, found from a few hundred steps of counts.
@@ -135,15 +157,29 @@ def train(training: DataFrame, frequent: int = FREQUENT, nearby: int = NEARBY) -
     top = words[np.lexsort((words, -numbers))][:frequent]
     known = Counts(words[order], numbers[order], np.union1d(top, [END]), int(total), int(distinct))
     seen = (training.mapInArrow(_count_pairs(known.frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))).toArrow()
-    pairs = np.zeros((2 * len(known.frequent), len(known.frequent) + 1), np.float32)
-    pairs.ravel()[seen["pair"].to_numpy()] = seen["n"].to_numpy()
-    return counts, known, fit_pairs(pairs)
+    n_frequent = len(known.frequent)
+    first = 2 * n_frequent * (n_frequent + 1)
+    pairs = np.zeros(first + (n_frequent + CLASSES) * CLASSES, np.float32)
+    pairs[seen["pair"].to_numpy()] = seen["n"].to_numpy()
+    return counts, known, fit_pairs(pairs[:first].reshape(2 * n_frequent, -1)), fit_pairs(pairs[first:].reshape(-1, CLASSES))
+
 
+def class_sizes(counts: DataFrame, known: Counts) -> np.ndarray:
+    """The log10 of the smoothed counts of each class, with one unknown word in each."""
+    name = F.shiftrightunsigned("word", 64 - CLASS_BITS).cast("int")
+    sums = np.zeros(CLASSES)
+    for row in counts.groupBy(name.alias("name")).agg(F.sum(F.col("n") + SMOOTHING).alias("n")).collect():
+        sums[row["name"]] = row["n"]
+    own = np.isin(known.words, known.frequent)
+    sums -= np.bincount((known.words[own] >> np.uint64(64 - CLASS_BITS)).astype(np.int64), known.counts[own] + SMOOTHING, CLASSES)
+    return np.log10(np.maximum(sums, 0) + SMOOTHING)
 
-def _score(model, rest: float):
+
+def _score(model):
     """Sums over each text but for the words without a count at hand, which ``rare`` lists."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, table = model.value
+        held, table, of_class, sizes = model.value
+        start = int(np.searchsorted(held.frequent, END))
         for part in text_parts(batches):
             hashes, begins = tokens(part.column("text"))
             before, here = contexts(hashes, begins, held.frequent)
@@ -151,13 +187,14 @@ def _score(model, rest: float):
             near = held.words[place] == hashes if len(held.words) else np.zeros(len(hashes), bool)
             weight = np.log10(np.where(near, held.counts[place] if len(held.words) else 0, 0) + SMOOTHING) * near
             other = here == len(held.frequent)
+            after, own = classes(hashes, begins, here, len(held.frequent), start)
             add = lambda x: np.add.reduceat(x.astype(np.float64), begins[:-1])
             far = np.flatnonzero(~near)
             rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(far, begins).astype(np.int32)), pa.array(hashes[far].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), part.column("doc_id"), part.column("held_out"), pa.array(np.diff(begins)),
                  pa.array(add(near).astype(np.int64)), pa.array(add(weight)),
-                 pa.array(add(table[before, here] + other * (weight - rest))), rare],
+                 pa.array(add(table[before, here] + other * (of_class[after, own] + weight - sizes[own]))), rare],
                 ["row", "doc_id", "held_out", "n_tokens", "n_near", "base_sum", "sum", "rare"])
     return score
 
@@ -170,14 +207,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     null text is empty. ``score`` is the model's log10-probability of the text, ``base_score`` that
     of smoothed word frequencies. Without training texts, all words are equally unknown.
     """
-    counts, known, table = train(training)
-    n_frequent = len(known.frequent)
-    common = int(known.counts[np.isin(known.words, known.frequent)].sum())
+    counts, known, table, of_class = train(training)
     total = np.log10(known.tokens + SMOOTHING * (known.distinct + 1))
-    rest = float(np.log10(known.tokens - common + SMOOTHING * (max(known.distinct - n_frequent, 0) + 1)))
-    model = docs.sparkSession.sparkContext.broadcast((known, table))
+    model = docs.sparkSession.sparkContext.broadcast((known, table, of_class, class_sizes(counts, known)))
     named = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    sums = stored(named.mapInArrow(_score(model, rest),
+    sums = stored(named.mapInArrow(_score(model),
                                    "row long, doc_id long, held_out boolean, n_tokens long, n_near long, base_sum double, "
                                    "sum double, rare array<long>"), "text-sums")
     rare = sums.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
