@@ -27,7 +27,9 @@ KINDS = {
     "card": ("", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-TERM = r"(?<![^\s(\"',;:])\p{L}{4,}(?![^\s)\"',;:.!?])"
+LETTERS = r"\p{L}{2,}"
+TERM = rf"(?<![^\s(\"',;:]){LETTERS}(?![^\s)\"',;:.!?])"
+PAIR = r"\p{IsHan}{2}"  # Chinese and Japanese don't part words by blanks, so each two characters in a row count as one
 CONTEXTS = 3  # documents, not copies of each other, in which a word must come with a value
 SHINGLE, SIGNS = 5, 8  # copies share one of their SIGNS smallest hashes of SHINGLE words in a row
 LIKELY, CERTAIN = 0.5, 0.9  # probability of the value given the word: to be marked, to be removed
@@ -94,7 +96,9 @@ def written_words(text: Column) -> Column:
     sign, address = KINDS["email"]
     # Addresses are matched too, so that no word is found inside them.
     both = F.filter(F.regexp_extract_all(text, F.lit(f"{address}|{TERM}"), F.lit(0)), lambda w: ~w.contains(sign))
-    return F.array_distinct(F.when(text.contains(sign), both).otherwise(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))))
+    words = F.when(text.contains(sign), both).otherwise(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+    pairs = F.when(text.rlike(PAIR), F.regexp_extract_all(text, F.lit(f"(?=({PAIR}))"), F.lit(1))).otherwise(F.array())
+    return F.array_distinct(F.concat(words, pairs))
 
 
 def terms(text: Column) -> Column:
@@ -153,9 +157,10 @@ def telling_words(found: DataFrame, about: DataFrame, first: DataFrame, words: D
 def places(text: Column, told: Column) -> Column:
     """The spans of all words of the text that are a ``term`` of the array ``told``."""
     sign, address = KINDS["email"]
-    start, letters, end = TERM.partition(r"\p{L}{4,}")
+    start, _, end = TERM.partition(LETTERS)
     listed = F.filter(written_words(text), lambda w: F.exists(told, lambda t: t["term"] == F.lower(w)))
-    pattern = F.concat(F.lit(f"{address}|{start}(?:"), F.array_join(listed, "|"), F.lit(f"){end}"))
+    pairs = F.concat(F.lit("(?!)"), F.array_join(F.transform(F.filter(listed, lambda w: w.rlike(f"^{PAIR}$")), lambda w: F.concat(F.lit("|"), w)), ""))
+    pattern = F.concat(F.lit(f"{address}|{start}(?:"), F.array_join(listed, "|"), F.lit(f"){end}|"), pairs)
     return F.transform(F.filter(located(text, pattern), lambda w: ~w["value"].contains(sign)), lambda w: F.struct(
         w["start"].alias("start"), F.lit(len(KINDS)).alias("rank"),
         F.when(F.exists(told, lambda t: t["certain"] & (t["term"] == F.lower(w["value"]))), "name").otherwise("term").alias("kind"),

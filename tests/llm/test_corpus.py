@@ -74,6 +74,26 @@ def test_model_is_normalised_and_learns():
     assert table == pytest.approx(pairs / 100, abs=0.1)
 
 
+def test_order_of_rare_words_counts(spark):
+    random = np.random.default_rng(11)
+    filler = [f"word{i}" for i in range(1500)]
+    texts = [" ".join(random.permutation(filler)[:500]) for _ in range(150)] + ["alpha beta gamma delta"] * 20
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("text").repartition(2)
+    asked = ["alpha beta gamma delta", "delta beta alpha gamma", "gamma alpha delta beta"]
+    docs = spark.createDataFrame([(i, False, t) for i, t in enumerate(asked)], "doc_id long, held_out boolean, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, training).collect()}
+    assert scores[0] > max(scores[1], scores[2]) + 1
+
+    counts, known, table, of_class = language_model.train(training)
+    sizes = language_model.class_sizes(counts, known)
+    own = known.words >> np.uint64(64 - language_model.CLASS_BITS)
+    rarer = ~np.isin(known.words, known.frequent)
+    assert rarer.sum() > 400
+    shares = np.bincount(own[rarer].astype(int), known.counts[rarer] + 0.1, len(sizes)) + 0.1  # and one unknown word
+    assert np.log10(shares) == pytest.approx(sizes)
+    assert (10.0 ** table).sum(axis=1) == pytest.approx(1, abs=1e-3) and (10.0 ** of_class).sum(axis=1) == pytest.approx(1, abs=1e-3)
+
+
 # Invented addresses and numbers.
 PERSONAL = [
     "mail a.b@x.example.com_c@d.example, ip 10.0.0.1 and 300.1.1.1 or 1.2.3.4.5.6.7.8", "card 4111 1111 1111 1111 not 4111111111111112",
@@ -98,6 +118,15 @@ def test_personal_data(spark):
         assert [tuple(s) for s in r.base] == sorted(plain_spans(PERSONAL[r.doc_id] or "")), PERSONAL[r.doc_id]
 
 
+@pytest.mark.parametrize("name", ["Kim", "李明"])
+def test_short_names_disclose(spark, name):
+    """Names and addresses made up for the test, one of them in text without blanks."""
+    around = ["问{}吧", "我见{}了", "请{}来", "告诉{}好"] if name == "李明" else ["ask {} now", "see, {}!", "call {} soon", "tell ({}) today"]
+    texts = [f"{a.format(name)} mail q@x.example" for a in around] + ["mail nothing here 天气很好明天见"] * 600
+    found = disclosure.disclosing_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("size(terms) > 0").collect()
+    assert {(r.doc_id, texts[r.doc_id][s.start:s.end]) for r in found for s in r.terms} == {(i, name) for i in range(4)}
+
+
 def test_words_that_disclose(spark):
     near = [f"{w} Quimby mail q@x.example {v}" for w, v in zip(["ask", "see", "call", "tell"], ["now", "then", "soon", "today"])]
     table = spark.createDataFrame(list(enumerate(near + ["mail nothing here"] * 600)), "doc_id long, text string")
