@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from scour.functions.numbers import digits_value, percent_fraction
 from scour.operators.quality import (audit_counts, count_missing, drop_sparse_rows, first_failing_rule,
-                                     require_columns)
+                                     require_columns, write_counted)
 from scour.operators.reports import group_count_sum, group_mean, sort_by_keys, sort_by_measure, total
-from scour.operators.strict import refuse
+from scour.operators.strict import stop_at
 from scour.session import new_work_path
 from scour.sources.csv_lines import split_csv_lines
 from scour.sources.delimited import format_fixed, read_delimited, write_delimited, write_report
-from scour.sources.lines import once_per_line, read_table
+from scour.sources.lines import LINE_KEY, once_per_line, read_table
 
 TABLE = "hotel_export_lines"
 
@@ -81,9 +81,12 @@ def split_hotel_lines(lines: DataFrame) -> DataFrame:
     return split_csv_lines(lines, HOTEL_COLUMNS, header_label=HEADER_LABEL, null_token=NULL_TOKEN)
 
 
-def hotel_rows(lines: DataFrame) -> DataFrame:
-    """Data lines with exactly 26 fields (not yet taken once per line)."""
-    return split_hotel_lines(lines).filter(F.col("kind") == "data")
+def hotel_rows(lines: DataFrame, bad: Column | None = None) -> DataFrame:
+    """Data lines with exactly 26 fields (not yet taken once per line). Rows that are ``bad`` (see :func:`stop_at`) stop the job."""
+    rows = split_hotel_lines(lines)
+    if bad is not None:
+        rows = stop_at(rows, bad, "kind")
+    return rows.filter(F.col("kind") == "data")
 
 
 def missing_count() -> Column:
@@ -123,9 +126,9 @@ def _ratings_rule() -> Column:
                                ("missing_ratings", F.greatest(*[F.col(c).isNull() for c in RATING_COLUMNS]))])
 
 
-def kept_sparse_rows(lines: DataFrame) -> DataFrame:
-    """Hotel rows with at most three missing fields (not yet taken once per line)."""
-    return drop_sparse_rows(hotel_rows(lines), MAX_MISSING, HOTEL_COLUMNS)
+def kept_sparse_rows(lines: DataFrame, bad: Column | None = None) -> DataFrame:
+    """:func:`hotel_rows` with at most three missing fields."""
+    return drop_sparse_rows(hotel_rows(lines, bad), MAX_MISSING, HOTEL_COLUMNS)
 
 
 def hotels_drop_sparse(spark: SparkSession, root: str) -> DataFrame:
@@ -133,14 +136,16 @@ def hotels_drop_sparse(spark: SparkSession, root: str) -> DataFrame:
     return _once(kept_sparse_rows(_lines(spark, root)), *HOTEL_COLUMNS)
 
 
+def _audit_counters(rule: str, reject_names: tuple[str, ...]) -> list[tuple[str, Column]]:
+    data, r = F.col("kind") != "header", F.col(rule)
+    return ([("header", ~data), ("data_lines", data)] + [(name, data & (r == name)) for name in reject_names]
+            + [("kept", data & r.isNull())])
+
+
 def _audit(lines: DataFrame, rule: Column, reject_names: tuple[str, ...]) -> DataFrame:
     staged = split_hotel_lines(lines).filter(F.col("kind") != "empty")
     per_line = _once(staged, "kind", F.when(F.col("kind") != "header", rule).alias("rule"))
-    kind, r = F.col("kind"), F.col("rule")
-    data = kind != "header"
-    return audit_counts(per_line, [("header", kind == "header"), ("data_lines", data)]
-                        + [(name, data & (r == name)) for name in reject_names]
-                        + [("kept", data & r.isNull())])
+    return audit_counts(per_line, _audit_counters("rule", reject_names))
 
 
 def hotels_drop_sparse_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -171,38 +176,41 @@ def hotels_sparse_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- capacity
 
-def capacity_by_city(lines: DataFrame) -> DataFrame:
+def capacity_by_city(lines: DataFrame, bad: Column | None = None) -> DataFrame:
     """Hotel rows and room total per (province, city), as exact text.
 
     Rows need a province, a city and an all-digit room count; repeated lines and
     later exports of a hotel count again. Each line is taken once over just the
     three fields it contributes, and only partial sums cross the second shuffle.
     """
-    rows = hotel_rows(lines).select(*["file_name", "byte_offset"], "province", "city",
-                                    digits_value(F.col("room_count")).alias("rooms"))
+    return total_rooms(hotel_rows(lines, bad))
+
+
+def total_rooms(rows: DataFrame) -> DataFrame:
+    """:func:`capacity_by_city` of hotel rows."""
+    rows = rows.select(*LINE_KEY, "province", "city", digits_value(F.col("room_count")).alias("rooms"))
     rows = rows.filter(F.col("province").isNotNull() & F.col("city").isNotNull()
                        & F.col("rooms").isNotNull())
     once = _once(rows, "province", "city", "rooms")
     return group_count_sum(once, ["province", "city"], "rooms", "hotel_count", "room_total")
 
 
+def _uncounted_rooms() -> Column:
+    return (F.col("kind") == "malformed") | (
+        F.col("province").isNotNull() & F.col("city").isNotNull() & F.col("room_count").isNotNull() & digits_value("room_count").isNull())
+
+
 def uncounted_room_lines(lines: DataFrame) -> DataFrame:
     """Malformed data lines, and rows of a city whose room count is given but no number."""
-    return split_hotel_lines(lines).filter(
-        (F.col("kind") == "malformed")
-        | (F.col("province").isNotNull() & F.col("city").isNotNull() & F.col("room_count").isNotNull()
-           & digits_value("room_count").isNull()))
+    return split_hotel_lines(lines).filter(_uncounted_rooms())
 
 
 def city_capacity(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Hotels and rooms per province and city, by province then city.
 
-    ``strict`` refuses input with malformed lines or room counts.
+    With ``strict``, malformed lines and room counts stop the job.
     """
-    lines = _lines(spark, root)
-    if strict:
-        refuse(uncounted_room_lines(lines))
-    return sort_by_keys(capacity_by_city(lines), ["province", "city"])
+    return sort_by_keys(capacity_by_city(_lines(spark, root), _uncounted_rooms() if strict else None), ["province", "city"])
 
 
 def rank_cities(capacity: DataFrame) -> DataFrame:
@@ -237,46 +245,50 @@ def province_capacity(spark: SparkSession, root: str) -> DataFrame:
     cities = capacity_by_city(_lines(spark, root))
     return cities.groupBy("province").agg(F.count(F.lit(1)).alias("city_count"),
                                           F.sum("hotel_count").alias("hotel_count"),
-                                          F.when(F.bool_and(F.col("room_total").isNotNull()), total("room_total"))
-                                          .alias("room_total"))
+                                          added_totals("room_total").alias("room_total"))
+
+
+def added_totals(column: str) -> Column:
+    """The sum of totals; NULL if it or one of them exceeds 64 bits."""
+    return F.when(F.bool_and(F.col(column).isNotNull()), total(column))
 
 
 # ---------------------------------------------------------------- rejection rates
 
-def _mean_rate_by_province(lines: DataFrame, rate_col: str, name: str) -> DataFrame:
-    rows = kept_sparse_rows(lines).select("file_name", "byte_offset", "province",
-                                          percent_fraction(F.col(rate_col)).alias("rate"))
+def mean_rates(rows: DataFrame, rate_col: str, name: str) -> DataFrame:
+    """The plain mean of the percentage ``rate_col`` per province."""
+    rows = rows.select(*LINE_KEY, "province", percent_fraction(F.col(rate_col)).alias("rate"))
     rows = rows.filter(F.col("province").isNotNull() & F.col("rate").isNotNull())
     once = _once(rows, "province", "rate")
     return group_mean(once, ["province"], "rate", name)
 
 
+def _unrated() -> Column:
+    return (F.col("kind") == "malformed") | (
+        (F.col("kind") == "data") & (missing_count() <= MAX_MISSING) & F.col("province").isNotNull()
+        & F.col("direct_rejection_rate").isNotNull() & percent_fraction("direct_rejection_rate").isNull())
+
+
 def unrated_lines(lines: DataFrame) -> DataFrame:
     """Malformed data lines, and kept rows of a province whose rejection rate is given but no percentage."""
-    return split_hotel_lines(lines).filter(
-        (F.col("kind") == "malformed")
-        | ((F.col("kind") == "data") & (missing_count() <= MAX_MISSING) & F.col("province").isNotNull()
-           & F.col("direct_rejection_rate").isNotNull() & percent_fraction("direct_rejection_rate").isNull()))
+    return split_hotel_lines(lines).filter(_unrated())
 
 
 def province_rejection_rate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Plain mean of the hotels' direct-sale rejection rate per province, as a
     fraction, over the rows hotels_drop_sparse keeps.
 
-    ``strict`` refuses input with malformed lines or rates.
+    With ``strict``, malformed lines and rates stop the job.
     """
-    lines = _lines(spark, root)
-    if strict:
-        refuse(unrated_lines(lines))
-    rates = _mean_rate_by_province(lines, "direct_rejection_rate", "avg_rejection_rate")
+    rows = kept_sparse_rows(_lines(spark, root), _unrated() if strict else None)
+    rates = mean_rates(rows, "direct_rejection_rate", "avg_rejection_rate")
     return sort_by_keys(rates, ["province"])
 
 
 def province_city_rejection_rate(spark: SparkSession, root: str) -> DataFrame:
     """Plain mean of the city direct rejection rate carried on each hotel row, per
     province (cities weigh by their number of hotel rows)."""
-    return _mean_rate_by_province(_lines(spark, root), "city_direct_rejection_rate",
-                                  "avg_city_rejection_rate")
+    return mean_rates(kept_sparse_rows(_lines(spark, root)), "city_direct_rejection_rate", "avg_city_rejection_rate")
 
 
 def write_rate_report(rates: DataFrame, path: str) -> None:
@@ -417,18 +429,32 @@ def read_current_hotels(spark: SparkSession, table: str) -> DataFrame:
 
 def write_outputs(spark: SparkSession, root: str, out: str, single_file: bool = False) -> None:
     """Hotel jobs end to end, into a new folder ``out``: parsed rows (Parquet table),
-    malformed and sparse lines (quarantine), kept rows as CSV, audits and reports."""
-    hotel_export_parse(spark, root).write.parquet(f"{out}/parsed")
-    hotel_export_malformed(spark, root).write.parquet(f"{out}/quarantine/malformed")
-    write_delimited(hotels_drop_sparse(spark, root), f"{out}/drop_sparse", sep=",", single_file=single_file)
-    hotels_sparse_rejects(spark, root).write.parquet(f"{out}/quarantine/sparse")
-    write_delimited(hotels_require_ratings(spark, root), f"{out}/require_ratings", sep=",", single_file=single_file)
-    hotels_require_ratings_audit(spark, root).coalesce(1).write.parquet(f"{out}/require_ratings_audit")
-    hotels_drop_sparse_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
-    write_capacity_report(city_capacity(spark, root), f"{out}/city_capacity")
+    malformed and sparse lines (quarantine), kept rows as CSV, audits and reports.
+
+    The exports are split once. Row outputs, quarantine and the first audit come from that pass; reports start from the parsed rows.
+    """
+    kind = F.col("kind")
+    staged = split_hotel_lines(_lines(spark, root)).filter(kind != "empty")
+    reason = F.when(kind != "header", sparse_rule())
+    rows = once_per_line(staged, "loaded_at", "kind", "field_count", reason.alias("reason"), _ratings_rule().alias("unrated"),
+                         F.when(reason.isNotNull(), F.col("line")).alias("line"), *HOTEL_COLUMNS, keep_key=True)
+    path = new_work_path(spark, "staged-hotels")
+    write_counted(rows, path, _audit_counters("reason", ("malformed", "sparse"))).write.parquet(f"{out}/audit")
+    rows = spark.read.schema(rows.schema).parquet(path)
+
+    parsed, kept = rows.filter(kind == "data"), F.col("reason").isNull()
+    parsed.select(*LINE_KEY, "loaded_at", *HOTEL_COLUMNS).write.parquet(f"{out}/parsed")
+    rows.filter(kind == "malformed").select(*LINE_KEY, "field_count", "line").write.parquet(f"{out}/quarantine/malformed")
+    write_delimited(parsed.filter(kept).select(*HOTEL_COLUMNS), f"{out}/drop_sparse", sep=",", single_file=single_file)
+    missing = F.when(kind == "data", missing_count()).cast("int").alias("missing_count")
+    rows.filter(~kept).select(*LINE_KEY, "line", "reason", "field_count", missing).write.parquet(f"{out}/quarantine/sparse")
+    write_delimited(parsed.filter(F.col("unrated").isNull()).select(*HOTEL_COLUMNS), f"{out}/require_ratings", sep=",", single_file=single_file)
+    counters = _audit_counters("unrated", ("malformed", "missing_ratings"))
+    audit_counts(rows, counters).coalesce(1).write.parquet(f"{out}/require_ratings_audit")
+    write_capacity_report(total_rooms(parsed), f"{out}/city_capacity")
     write_capacity_report(rank_cities(read_capacity_report(spark, f"{out}/city_capacity")), f"{out}/city_capacity_ranking")
-    write_rate_report(province_rejection_rate(spark, root), f"{out}/province_rate")
-    hotel_history(spark, root).write.parquet(f"{out}/history")
+    write_rate_report(sort_by_keys(mean_rates(parsed.filter(kept), "direct_rejection_rate", "avg_rejection_rate"), ["province"]), f"{out}/province_rate")
+    hotel_versions(parsed).write.parquet(f"{out}/history")
 
 
 def hotel_export_file_check(spark: SparkSession, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ from scour.functions.numbers import digits_value
 from scour.functions.text import SKILL_BRACKETS, delete_chars, strip_blanks, strip_line_breaks
 from scour.operators.compute import computed
 from scour.operators.quality import any_contains, any_token, audit_counts, first_failing_rule, write_counted
-from scour.operators.strict import refuse
+from scour.operators.strict import stop_at
 from scour.sources.delimited import read_delimited, write_delimited
 from scour.sources.lines import LINE_KEY, framed_text, is_record, once_per_line, read_table, record_lines
 from scour.session import new_work_path
@@ -258,23 +258,25 @@ def postings_clean_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- salary and dates
 
+def _unsalaried() -> Column:
+    rule = F.col("rule")
+    return F.coalesce(rule == "malformed", F.lit(False)) | (rule.isNull() & F.col("salary_range").isNull())
+
+
 def unsalaried_lines(lines: DataFrame) -> DataFrame:
     """Record lines that are not JSON objects, or whose kept posting has no known salary range."""
-    rule = F.col("rule")
-    return merge_salary(clean_postings(parse_records(lines))).filter(
-        (rule == "malformed") | (rule.isNull() & F.col("salary_range").isNull()))
+    return merge_salary(clean_postings(parse_records(lines))).filter(_unsalaried())
 
 
 def postings_salary(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Cleaned postings with one larger-first ``salary_range`` for the two bounds.
 
-    ``strict`` refuses input with malformed lines or unknown salaries.
+    With ``strict``, malformed lines and unknown salaries stop the job.
     """
-    lines = _lines(spark, root)
+    staged = merge_salary(clean_postings(parse_records(_lines(spark, root))))
     if strict:
-        refuse(unsalaried_lines(lines))
-    kept = merge_salary(clean_postings(parse_records(lines))).filter(F.col("rule").isNull())
-    return once_per_line(kept, *CURATED_COLUMNS)
+        staged = stop_at(staged, _unsalaried(), "rule")
+    return once_per_line(staged.filter(F.col("rule").isNull()), *CURATED_COLUMNS)
 
 
 def postings_dates(spark: SparkSession, root: str) -> DataFrame:

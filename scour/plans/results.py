@@ -9,15 +9,17 @@ every record that names a company; nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scour.functions.json import field_text, text_struct, with_json_object
 from scour.functions.numbers import range_bounds
-from scour.operators.quality import audit_counts, first_failing_rule
-from scour.operators.strict import refuse
-from scour.sources.lines import once_per_line, read_table, record_lines
+from scour.operators.quality import audit_counts, first_failing_rule, write_counted
+from scour.operators.strict import stop_at
+from scour.session import new_work_path
+from scour.sources.delimited import write_delimited
+from scour.sources.lines import LINE_KEY, once_per_line, read_table, record_lines
 
 TABLE = "posting_result_lines"
 
@@ -69,10 +71,12 @@ def result_feed_malformed(spark: SparkSession, root: str) -> DataFrame:
     return once_per_line(malformed_results(_lines(spark, root)), "line", keep_key=True)
 
 
-def flattened_results(lines: DataFrame) -> DataFrame:
-    """Kept feed-A records as seven text fields, each line once."""
-    kept = flatten_results(parse_results(lines)).filter(F.col("rule").isNull())
-    return once_per_line(kept, *RESULT_COLUMNS)
+def flattened_results(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Kept feed-A records as seven text fields, each line once. With ``strict``, malformed lines stop the job."""
+    staged = flatten_results(parse_results(lines))
+    if strict:
+        staged = stop_at(staged, F.col("rule") == "malformed", "rule")
+    return once_per_line(staged.filter(F.col("rule").isNull()), *RESULT_COLUMNS)
 
 
 def malformed_results(lines: DataFrame) -> DataFrame:
@@ -83,21 +87,20 @@ def malformed_results(lines: DataFrame) -> DataFrame:
 def postings_flatten(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Feed-A records as seven text fields, without records lacking a company.
 
-    ``strict`` refuses input with malformed lines.
+    With ``strict``, malformed lines stop the job.
     """
-    lines = _lines(spark, root)
-    if strict:
-        refuse(malformed_results(lines))
-    return flattened_results(lines)
+    return flattened_results(_lines(spark, root), strict)
+
+
+def _audit_counters() -> list[tuple[str, Column]]:
+    rule = F.col("rule")
+    return [("records_in", F.lit(True))] + [(name, rule == name) for name in FLATTEN_RULES] + [("kept", rule.isNull())]
 
 
 def result_feed_audit(spark: SparkSession, root: str) -> DataFrame:
     """Record lines taken in, rejected per rule, and kept by postings_flatten."""
     per_line = once_per_line(flatten_results(parse_results(_lines(spark, root))), "rule")
-    rule = F.col("rule")
-    return audit_counts(per_line, [("records_in", F.lit(True))]
-                        + [(name, rule == name) for name in FLATTEN_RULES]
-                        + [("kept", rule.isNull())])
+    return audit_counts(per_line, _audit_counters())
 
 
 def result_feed_salary_midpoint(spark: SparkSession, root: str) -> DataFrame:
@@ -116,10 +119,13 @@ def result_feed_salary_midpoint(spark: SparkSession, root: str) -> DataFrame:
 def write_outputs(spark: SparkSession, root: str, out: str) -> None:
     """Feed-A job end to end, into a new folder ``out``: parsed records (Parquet
     table), flattened records as pipe-separated text, malformed lines to a quarantine
-    folder, and the audit."""
-    from scour.sources.delimited import write_delimited
-
-    result_feed_parse(spark, root).write.parquet(f"{out}/parsed")
-    write_delimited(postings_flatten(spark, root), f"{out}/flattened", sep="|")
-    result_feed_malformed(spark, root).write.parquet(f"{out}/malformed")
-    result_feed_audit(spark, root).coalesce(1).write.parquet(f"{out}/audit")
+    folder, and the audit. The feed is parsed once."""
+    staged = flatten_results(parse_results(_lines(spark, root)).withColumn("raw", F.struct(*RESULT_COLUMNS)))
+    malformed = F.coalesce(F.col("rule") == "malformed", F.lit(False))
+    rows = once_per_line(staged, "rule", "raw", F.when(malformed, F.col("line")).alias("line"), *RESULT_COLUMNS, keep_key=True)
+    path = new_work_path(spark, "staged-results")
+    write_counted(rows, path, _audit_counters()).write.parquet(f"{out}/audit")
+    rows = spark.read.schema(rows.schema).parquet(path)
+    rows.filter(~malformed).select(*LINE_KEY, "raw.*").write.parquet(f"{out}/parsed")
+    write_delimited(rows.filter(F.col("rule").isNull()).select(*RESULT_COLUMNS), f"{out}/flattened", sep="|")
+    rows.filter(malformed).select(*LINE_KEY, "line").write.parquet(f"{out}/malformed")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings these jobs are planned for: adaptive execution re-plans shuffles at run
 # time (coalescing small partitions, splitting skewed ones), and times are UTC.
-# Streaming state (the line keys of the last day of loads) lives in RocksDB on local
+# Streaming state (the keys of all lines taken) lives in RocksDB on local
 # disk rather than on the executors' heap. The
 # jobs build large expressions column by column; recording the Python call site of
 # every column operation (for error messages) adds a JVM round trip to each, which

@@ -4,8 +4,7 @@ A stream reads line tables (the same five columns as the batch jobs) as Parquet
 files arrive in a folder, oldest first. Each job:
 
 * drops repeated ``(file_name, byte_offset)`` lines across micro-batches, keeping
-  the keys in Spark's state store until the watermark on ``loaded_at`` passes them
-  (copies of a line share its load time, and lines arrive in load order);
+  the keys in Spark's state store for good, so files may come again any time;
 * runs the batch job's own building blocks on every micro-batch;
 * writes each micro-batch idempotently: appended rows go to a folder named after
   the micro-batch id, and running totals go to a new version of a merged table;

@@ -213,7 +213,7 @@ def city_capacity_stream(stream: DataFrame, out: str, checkpoint: str, available
         write_merged(spark, per_city.select("province", "city", "hotel_count", "room_total"),
                      f"{out}/capacity", batch_id, CAPACITY_SCHEMA,
                      lambda rows: rows.groupBy("province", "city").agg(
-                         F.sum("hotel_count").alias("hotel_count"), F.sum("room_total").alias("room_total")))
+                         F.sum("hotel_count").alias("hotel_count"), hotels.added_totals("room_total").alias("room_total")))
 
     return _start(stream, handle, out, checkpoint, available_now, processing_time)
 

@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from scour.operators.strict import BadInput
 from scour.plans import hotels, input_checks, posting_reports, postings, results
+from scour.sources.delimited import read_delimited
 from tests import brute
 from tests.conftest import as_multiset, line_rows, read_rows, write_tables
 
@@ -90,10 +90,12 @@ def test_strict_runs_stop_where_the_check_says(spark, data_dir, tmp_path):
     for name, job in jobs.items():
         assert checks[name].stops == (checks[name].bad_lines > 0)
         if checks[name].stops:
-            with pytest.raises(BadInput):
-                job(spark, folder, strict=True)
+            with pytest.raises(Exception, match=r"bad line in [^ ]+ at byte [0-9]+"):
+                job(spark, folder, strict=True).collect()
         else:
             assert job(spark, folder, strict=True).count() == job(spark, folder).count()
+        plan = job(spark, folder, strict=True)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1  # no pass of its own
 
 
 def test_bad_hotel_lines(spark, tmp_path):
@@ -121,3 +123,17 @@ def test_whole_jobs_write_their_outputs(spark, data_dir, tmp_path, module):
         assert rooms and rooms == sorted(rooms, reverse=True)
         rates = [line for part in (out / "province_rate").glob("part-*") for line in part.read_text(encoding="utf-8").splitlines()]
         assert rates and all(re.search(r"\t[0-9]+\.[0-9]{6}$", line) for line in rates)
+
+
+def test_hotel_outputs_equal_each_part(spark, data_dir, tmp_path):
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "out")
+    hotels.write_outputs(spark, root, out)
+    for name, part in [("parsed", hotels.hotel_export_parse), ("quarantine/malformed", hotels.hotel_export_malformed),
+                       ("quarantine/sparse", hotels.hotels_sparse_rejects), ("audit", hotels.hotels_drop_sparse_audit),
+                       ("require_ratings_audit", hotels.hotels_require_ratings_audit), ("history", hotels.hotel_history)]:
+        want = part(spark, root)
+        assert as_multiset(spark.read.parquet(f"{out}/{name}").select(want.columns).collect()) == as_multiset(want.collect()), name
+    schema = ", ".join(f"{c} string" for c in hotels.HOTEL_COLUMNS)
+    for name, part in [("drop_sparse", hotels.hotels_drop_sparse), ("require_ratings", hotels.hotels_require_ratings)]:
+        assert as_multiset(read_delimited(spark, f"{out}/{name}", schema, sep=",").collect()) == as_multiset(part(spark, root).collect())
+    assert as_multiset(hotels.read_capacity_report(spark, f"{out}/city_capacity").collect()) == as_multiset(hotels.city_capacity(spark, root).collect())

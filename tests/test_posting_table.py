@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from scour.plans import posting_reports, posting_table, postings
+from scour.plans import posting_reports, posting_table, postings, results
 from scour.sources.delimited import read_delimited
 from scour.sources.lines import read_table
 from tests.conftest import as_multiset
@@ -95,3 +95,13 @@ def test_whole_job_writes_what_each_part_gives(spark, root, tmp_path):
     assert rows(postings.read_curated(spark, f"{out}/curated")) == rows(postings.postings_curated(spark, root))
     clean = read_delimited(spark, f"{out}/clean", ", ".join(f"{c} string" for c in postings.POSTING_COLUMNS), sep="|")
     assert rows(clean) == rows(postings.postings_clean(spark, root))
+
+
+def test_whole_job_of_the_other_feed(spark, root, tmp_path):
+    out = str(tmp_path / "out")
+    results.write_outputs(spark, root, out)
+    assert rows(spark.read.parquet(f"{out}/parsed")) == rows(results.result_feed_parse(spark, root))
+    assert rows(spark.read.parquet(f"{out}/malformed")) == rows(results.result_feed_malformed(spark, root))
+    assert rows(spark.read.parquet(f"{out}/audit")) == rows(results.result_feed_audit(spark, root))
+    flat = read_delimited(spark, f"{out}/flattened", ", ".join(f"{c} string" for c in results.RESULT_COLUMNS), sep="|")
+    assert rows(flat) == rows(results.postings_flatten(spark, root))
