@@ -60,3 +60,19 @@ def test_few_vectors(spark):
     assert abs(got[0][2]) == pytest.approx(1) and got[0][2] == pytest.approx(-got[2][2]) and got[1][2] is None
     assert whitening.whiten(table.limit(0)).count() == 0
     assert [r.whitened for r in whitening.whiten(table.limit(1)).collect()] == [None, None]
+
+
+def test_table_of_embeddings(spark, tmp_path):
+    random = np.random.default_rng(6)
+    vectors = random.normal(0, 0.1, (300, 16)).astype(np.float32)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)] + [(300, None, 1)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = whitening.embedding_components(spark, str(tmp_path))
+    assert got.dtypes == [("vec_id", "bigint"), ("component", "int"), ("n", "bigint"), ("deviation", "bigint"), ("whitened", "double"),
+                          ("explained", "double"), ("identity_error", "double")]
+    table = got.toPandas().pivot(index="vec_id", columns="component", values="whitened").to_numpy()
+    assert table.shape == (300, 8)
+    assert table.T @ table / 300 == pytest.approx(np.eye(8), abs=1e-9) and table.mean(axis=0) == pytest.approx(0, abs=1e-9)
+    whole = np.floor(1024 * vectors.astype(float)) + 100_000  # a shift of all vectors changes nothing
+    values = np.linalg.eigvalsh(np.cov(whole.T, bias=True))[::-1]
+    assert sorted(set(got.toPandas()["explained"]), reverse=True) == pytest.approx(values[:8] / values.sum())
