@@ -3,7 +3,8 @@
 The first pass scatters rows over buckets by a seeded hash; the number of buckets
 follows the corpus, so that each fits in a task's memory. The second pass takes one
 bucket at a time, permutes it with Spark's ``shuffle`` (a Fisher-Yates shuffle) and
-lays the buckets end to end. Shards are equal stretches of that line.
+lays the buckets end to end. Shards are equal stretches of that line, and each task
+writes its buckets straight into the folders of the shards they fall in.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scour.llm.tables import other_columns, read_table, whole_text
+from scour.session import new_work_path
 
 BUCKET_BYTES = 8 << 20
+BUCKETS_A_TASK = 4
 SHARDS = 40
 
 
@@ -30,10 +33,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 7,
     Shards hold equally many rows, or one more. ``name_columns`` tell rows apart for
     the scattering (default: all); rows equal in them share a bucket. Nulls hash like
     any value, an empty table gives no rows, and input columns named ``shard`` or
-    ``slot`` are replaced. The same table, seed and shuffle partitions give the same
-    order again.
+    ``slot`` are replaced. The same table, seed and ``bucket_bytes`` give the same
+    order again. A task takes about four buckets at any size of the table.
     """
-    spark = docs.sparkSession
     total = docs.agg(F.sum(row_bytes(docs))).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
     names = [F.col(f"`{c}`") for c in name_columns or docs.columns]
@@ -45,9 +47,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 7,
     places = (scattered.groupBy("bucket").agg(F.count("*").alias("rows"))
               .select("bucket", (F.sum("rows").over(line) - F.col("rows")).alias("begin"),
                       F.sum("rows").over(Window.partitionBy()).alias("total")))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows arrive in any order: sorting by hash first makes the permutation repeatable.
-    held = (scattered.repartition(partitions, "bucket").groupBy("bucket")
+    held = (scattered.repartition(-(-buckets // BUCKETS_A_TASK), "bucket").groupBy("bucket")
             .agg(F.sort_array(F.collect_list(F.struct("mark", "row"))).alias("rows"))
             .sortWithinPartitions("bucket")
             .select("bucket", F.shuffle("rows", F.lit(seed)).alias("rows")))
@@ -59,14 +60,19 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 7,
                     F.expr(f"place - (shard * total + {shards - 1}) div {shards}").alias("slot")))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder for each shard, rows in order of their slots."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write one folder for each shard to the new folder ``path``, and return the table read from there.
+
+    A shard's files hold stretches of it, each in order of its slots, so no task has to write a whole shard.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document lies after shuffling the whole corpus into 40 shards."""
-    docs = shuffle_into_shards(read_table(spark, folder, "documents"), name_columns=["doc_id", "text"])
+    """Write the whole corpus, shuffled, to 40 shards and read them back: where each document lies."""
+    sharded = shuffle_into_shards(read_table(spark, folder, "documents"), name_columns=["doc_id", "text"])
+    docs = write_shards(sharded, new_work_path(spark, "shards"))
     text = whole_text(docs)
     return docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
