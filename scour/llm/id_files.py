@@ -5,7 +5,7 @@ block's 4-byte ids are transposed into byte planes (all first bytes, all second
 which are alike within themselves, and every plane is compressed with zstandard.
 
 A chunk holds whole documents: their ids and lengths, and the planes of their blocks. An
-index of chunks tells how many ids lie before each. Chunks are rows of Parquet
+index has a row for each chunk, with the number of ids before it. Chunks are rows of Parquet
 files, so Spark commits, retries and reads them on any store.
 """
 
@@ -161,9 +161,13 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end: int = END_ID) ->
     chunks = ordered.mapInArrow(_pack(tokenizer, end), "part int, chunk int, n_ids long, doc_ids array<long>, "
                                 "lengths array<long>, planes array<array<binary>>")
     chunks.write.option("compression", "uncompressed").parquet(f"{path}/chunks")
-    parts = read_chunks(docs.sparkSession, path).groupBy("part").agg(F.sum("n_ids").alias("ids"))
-    before = F.sum("ids").over(Window.orderBy("part")) - F.col("ids")
-    parts.select("part", before.alias("before")).write.parquet(f"{path}/index")
+    sizes = read_chunks(docs.sparkSession, path).select("part", "chunk", "n_ids")
+    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("ids"))
+    # One row for each part goes through one task; chunks are summed up part by part.
+    parts = parts.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
+    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("chunk")) - F.col("n_ids")
+    index = sizes.withColumn("inside", inside).join(parts, "part")
+    index.select("part", "chunk", (F.col("before") + F.col("inside")).alias("start")).write.parquet(f"{path}/index")
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
@@ -184,11 +188,8 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before) and ``ids`` of each document written to ``path``."""
-    chunks, index = read_chunks(spark, path), spark.read.parquet(f"{path}/index")
-    inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("chunk")) - F.col("n_ids")
-    places = chunks.select("part", "chunk", "n_ids").withColumn("inside", inside).join(index, "part")
-    places = places.select("part", "chunk", (F.col("before") + F.col("inside")).alias("start"))
-    return (chunks.join(places, ["part", "chunk"]).select("start", "doc_ids", "lengths", "planes")
+    index = spark.read.parquet(f"{path}/index")
+    return (read_chunks(spark, path).join(index, ["part", "chunk"]).select("start", "doc_ids", "lengths", "planes")
             .mapInArrow(_unpack, "doc_id long, start long, ids array<int>"))
 
 

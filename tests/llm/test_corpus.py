@@ -51,6 +51,20 @@ def test_shards(docs, rows):
     assert sharding.shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_written_shards_hold_the_same_rows(docs, rows, tmp_path):
+    sharded = sharding.shuffle_into_shards(docs, shards=5, bucket_bytes=20_000)
+    got = sharding.write_shards(sharded, str(tmp_path / "shards"))
+    assert sorted(p.name for p in (tmp_path / "shards").glob("shard=*")) == [f"shard={i}" for i in range(5)]
+    places = {r.doc_id: (r.shard, r.slot) for r in sharded.collect()}
+    assert {r.doc_id: (r.shard, r.slot) for r in got.collect()} == places and len(places) == len(rows)
+    assert {r.doc_id: r.text for r in got.collect()} == {r[0]: r[1] for r in rows}
+    assert sharding.write_shards(sharded.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_tasks_follow_the_size_of_the_table(docs):
+    assert sharding.shuffle_into_shards(docs, bucket_bytes=5_000).rdd.getNumPartitions() > sharding.shuffle_into_shards(docs).rdd.getNumPartitions()
+
+
 def test_scores(spark, docs, rows):
     table = docs.select("doc_id", (F.col("doc_id") % 5 == 0).alias("held_out"), "text")
     counts, texts = collections.Counter(), {}
@@ -213,6 +227,9 @@ def test_ids_round_trip(spark, docs, rows, tmp_path):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         assert (got[i].start, got[i].ids) == (at, want)
         at += len(want)
+    index = spark.read.parquet(str(tmp_path / "ids" / "index")).orderBy("part", "chunk").collect()
+    sizes = id_files.read_chunks(spark, str(tmp_path / "ids")).orderBy("part", "chunk").collect()
+    assert [r.start for r in index] == [sum(c.n_ids for c in sizes[:i]) for i in range(len(sizes))]
 
 
 def test_word_pieces(docs, rows):
