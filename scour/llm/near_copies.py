@@ -1,8 +1,10 @@
 """Groups of documents whose sets of word shingles are nearly the same.
 
 Candidates come from min-hash bands: a pair with a similarity of 0.85 misses all 48
-bands of 6 values once in 7 billion, one of 0.8 once in 2 million. Texts with the same set are one from the start, and
-documents that meet in a band, directly or through others, form a candidate group.
+bands of 6 values once in 7 billion, one of 0.8 once in 2 million. Texts with the same set are one from the start.
+Sets that merely share a passage meet in bands too, so those that meet are compared by
+sketches, the last byte of each min-hash value. Only sets that agree in as many
+bytes as a linked pair does, but for one in ten billion, form a candidate group, directly or through others.
 
 Within a group, a signature tree finds the links. Each of its nodes holds the
 OR-combined bitmaps of its documents' shingles and the range of their set sizes. A
@@ -14,6 +16,7 @@ connected already. Groups too large for one task are cut into blocks, compared p
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,6 +32,7 @@ SHINGLE = 4
 PERCENT = 85
 BANDS, BAND_ROWS = 48, 6
 BLOCK = 2000
+BUCKET = 8000
 LEAF = 16
 _FACTORS = np.random.default_rng(4).integers(1, 1 << 62, (2, BANDS * BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -59,27 +63,95 @@ def set_names(sets: list[np.ndarray]) -> np.ndarray:
     return mix(sums * np.uint64(3) + np.array([len(s) for s in sets], np.uint64)).view(np.int64)
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set, a hash of each band of its min-hash signature."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each non-empty set, a hash of each band of its min-hash values, and the last byte of each value."""
     lows = np.empty((len(sets), BANDS * BAND_ROWS), np.uint32)
     factors, shifts = (_FACTORS >> np.uint64(31)).astype(np.uint32) | np.uint32(1)
     for i, s in enumerate(sets):
         high = (s >> np.uint64(32)).astype(np.uint32)
         lows[i] = np.min([np.min(high[k:k + 4096, None] * factors + shifts, axis=0) for k in range(0, len(high), 4096)], axis=0)
     bands = lows.reshape(len(sets), BANDS, BAND_ROWS).astype(np.uint64) + np.uint64(1)
-    return mix((bands * _FACTORS[0, :BAND_ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    keys = mix((bands * _FACTORS[0, :BAND_ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    return keys, lows.astype(np.uint8)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batches):
         sets = shingle_sets(part.column("text"), words)
-        full = [i for i, s in enumerate(sets) if len(s)]
-        ends = np.zeros(len(sets) + 1, np.int32)
-        ends[1:] = np.cumsum([BANDS * (len(s) > 0) for s in sets])
-        keys = band_keys([sets[i] for i in full]).ravel()
+        full = np.array([len(s) > 0 for s in sets], bool)
+        ends = np.append(0, np.cumsum(BANDS * full)).astype(np.int32)
+        keys, sketches = signatures([s for s in sets if len(s)])
+        held = iter(sketches)
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(set_names(sets)), pa.array([len(s) for s in sets], pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(keys, pa.int64()))], ["doc_id", "set", "size", "bands"])
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel(), pa.int64())),
+             pa.array([next(held).tobytes() if f else None for f in full], pa.binary())], ["doc_id", "set", "size", "bands", "sketch"])
+
+
+def least_agreeing(percent: int) -> int:
+    """In how many bytes the sketches of two sets with a similarity of ``percent`` agree, but for one pair in ten billion."""
+    n, p, below = BANDS * BAND_ROWS, percent / 100, 0.0
+    for k in range(n + 1):
+        below += math.comb(n, k) * p ** k * (1 - p) ** (n - k)
+        if below > 1e-10:
+            return k
+    return n
+
+
+def alike(sketches: np.ndarray, least: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Pairs of ``sketches`` that agree in ``least`` bytes or more, and connect all that such pairs connect.
+
+    With ``sides``, only pairs from different sides are compared.
+    """
+    left, reached, pairs = np.arange(len(sketches)), [], []
+    while len(left):
+        if not reached:
+            reached, left = [int(left[0])], left[1:]
+        one = reached.pop()
+        near = np.count_nonzero(sketches[left] == sketches[one], axis=1) >= least
+        if sides is not None:
+            near &= sides[left] != sides[one]
+        found = left[near].tolist()
+        pairs += [(one, other) for other in found]
+        reached += found
+        left = left[~near]
+    return pairs
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str, value: str) -> Iterator[tuple[list[tuple], np.ndarray | None]]:
+    """Each run of rows of the same ``key``, ``low`` and ``high`` block: block, set and ``value`` of each, and the blocks if they differ."""
+    rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in (key, "low", "high", "block", "set", value))))
+    for (_, low, high), run in itertools.groupby(rows, key=lambda r: r[:3]):
+        run = [r[3:] for r in run]
+        yield run, np.array([r[0] for r in run]) if low != high else None
+
+
+def _pairs(run: list[tuple], pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"a": pa.array([run[i][1] for i, _ in pairs], pa.int64()),
+                                       "b": pa.array([run[j][1] for _, j in pairs], pa.int64())})
+
+
+def _meet(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for run, sides in _runs(batches, "band", "sketch"):
+        sketches = np.frombuffer(b"".join(r[2] for r in run), np.uint8).reshape(len(run), -1)
+        yield _pairs(run, alike(sketches, least, sides))
+
+
+def in_blocks(sets: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows of each ``key`` once for every pair of its ``blocks`` that they belong to, the pair's rows together."""
+    sets = (sets.withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (sets.select(key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set", value)
+            .repartition(key, "low", "high").sortWithinPartitions(key, "low", "high", "set"))
+
+
+def candidate_groups(signed: DataFrame, percent: int = PERCENT, bucket: int = BUCKET) -> DataFrame:
+    """``node`` and ``label``: the sets of ``signed`` (set, bands, sketch; one row a set) that may link, and their group."""
+    bands = signed.select("set", F.explode("bands").alias("band"))
+    shared = stored(bands.groupBy("band").agg(F.count("*").alias("sets")).where("sets > 1")
+                    .select("band", F.ceil(F.col("sets") / bucket).cast("int").alias("blocks")), "bands")
+    met = bands.join(shared, "band").join(signed.select("set", "sketch"), "set")
+    return components(in_blocks(met, "band", "sketch").mapInArrow(partial(_meet, least=least_agreeing(percent)), "a long, b long"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -177,14 +249,8 @@ def tree_links(sets: list[np.ndarray], sides: np.ndarray | None = None, percent:
 
 
 def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links within each run of rows of the same ``label``, ``low`` and ``high`` block."""
-    rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("label", "low", "high", "block", "set", "shingles"))))
-    for (_, low, high), run in itertools.groupby(rows, key=lambda r: r[:3]):
-        run = list(run)
-        sides = np.array([r[3] for r in run]) if low != high else None
-        pairs = tree_links([np.frombuffer(r[5], np.uint64) for r in run], sides, percent)
-        yield pa.RecordBatch.from_pydict({"a": pa.array([run[i][4] for i, _ in pairs], pa.int64()),
-                                          "b": pa.array([run[j][4] for _, j in pairs], pa.int64())})
+    for run, sides in _runs(batches, "label", "shingles"):
+        yield _pairs(run, tree_links([np.frombuffer(r[2], np.uint64) for r in run], sides, percent))
 
 
 def _wanted_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -197,34 +263,30 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
                                          ["label", "blocks", "set", "shingles"])
 
 
-def near_copy_groups(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
+def near_copy_groups(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT, block: int = BLOCK,
+                     bucket: int = BUCKET) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
     Two documents link if their sets of shingles of ``words`` words have a Jaccard similarity of
     ``percent`` or more; ``component_id`` is the smallest ``doc_id`` reachable by links. Texts without
     words link with nothing. Rows without a ``doc_id`` link like others, and have a null
-    ``component_id`` if no row that they reach has one.
+    ``component_id`` if no row that they reach has one. A task compares at most two blocks of about
+    ``block`` sets of a candidate group at a time, or of ``bucket`` sketches of a band.
     """
     signed = stored(docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
-                    .mapInArrow(partial(_sign, words=words), "doc_id long, set long, size long, bands array<long>"), "signatures")
-    full = signed.where("size > 0")
-    bands = full.select("set", F.explode("bands").alias("band"))
-    firsts = bands.groupBy("band").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last")
-    meets = bands.join(firsts, "band").where("set != first").select(F.col("set").alias("a"), F.col("first").alias("b")).distinct()
-    groups = components(meets)
+                    .mapInArrow(partial(_sign, words=words), "doc_id long, set long, size long, bands array<long>, sketch binary"), "signatures")
+    members = stored(signed.where("size > 0").groupBy("set")
+                     .agg(F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("bands", "sketch"))), "sets")
+    groups = candidate_groups(members, percent, bucket)
+    members = members.select("set", "doc_id")
     counts = groups.groupBy("label").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = full.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     wanted = (groups.join(counts, "label").join(members, F.col("node") == F.col("set"))
               .select(F.col("doc_id").alias("member"), "set", "label", "blocks"))
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text")).join(
         wanted, F.col("doc_id").eqNullSafe(F.col("member")))
     sets = (texts.select("text", "label", "blocks", "set")
-            .mapInArrow(partial(_wanted_sets, words=words), "label long, blocks int, set long, shingles binary")
-            .withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    blocks = (sets.select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set", "shingles")
-              .repartition("label", "low", "high").sortWithinPartitions("label", "low", "high", "set"))
-    linked = components(blocks.mapInArrow(partial(_link, percent=percent), "a long, b long"))
+            .mapInArrow(partial(_wanted_sets, words=words), "label long, blocks int, set long, shingles binary"))
+    linked = components(in_blocks(sets, "label", "shingles").mapInArrow(partial(_link, percent=percent), "a long, b long"))
     smallest = members.join(linked, F.col("set") == F.col("node")).groupBy("label").agg(F.min("doc_id").alias("component_id"))
     # One row a set, stored: the join with all documents then has an exchange on either side, so a set that many share can be split.
     names = stored(members.join(linked, F.col("set") == F.col("node"), "left").join(smallest, "label", "left")

@@ -268,10 +268,50 @@ def plain_groups(rows, words=4, percent=85):
 
 @pytest.mark.parametrize("block", [near_copies.BLOCK, 2])
 def test_near_copies(docs, rows, block):
-    got = near_copies.near_copy_groups(docs, block=block).collect()
+    got = near_copies.near_copy_groups(docs, block=block, bucket=block).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain_groups(rows)
 
 
+def test_near_copies_at_the_limit(spark):
+    """Of 197 shingles, 15 may differ at the end of the text; 16 are too many."""
+    random = np.random.default_rng(9)
+    texts = []
+    for k in [15] * 300 + [16] * 300:
+        words = [f"w{i}" for i in random.integers(0, 1 << 40, 200 + k)]
+        texts += [" ".join(words[:200]), " ".join(words[:200 - k] + words[200:])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(table).collect()}
+    assert got == {i: i - i % 2 if i < 600 else i for i in range(1200)}
+
+
+def test_a_shared_passage_makes_no_large_group(spark):
+    """Texts that share 100 of 140 words, and two of them with a near copy each."""
+    random = np.random.default_rng(10)
+    passage = sentence(random, 100)
+    texts = [passage + "".join(f" w{i}" for i in random.integers(0, 1 << 40, 40)) for _ in range(3000)]
+    texts += [texts[0] + " end", texts[1] + " end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    signed = table.mapInArrow(lambda batches: near_copies._sign(batches, 4), "doc_id long, set long, size long, bands array<long>, sketch binary")
+    groups = near_copies.candidate_groups(signed.drop("doc_id")).groupBy("label").count().collect()
+    assert max(r["count"] for r in groups) < 30
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(table).collect()}
+    assert got == {i: i - 3000 if i >= 3000 else i for i in range(3002)}
+
+
+@pytest.mark.parametrize("sides", [None, np.arange(200) % 2])
+def test_alike_connects_what_all_pairs_do(sides):
+    random = np.random.default_rng(11)
+    sketches = np.where(random.random((200, 50)) < 0.6, random.integers(0, 9, (20, 50)).repeat(10, axis=0), random.integers(0, 9, (200, 50)))
+
+    def connected(pairs):
+        top = np.arange(200)
+        for i, j in pairs:
+            top[top == top[i]] = top[j]
+        return {frozenset(np.flatnonzero(top == t).tolist()) for t in top}
+    want = [(i, j) for i in range(200) for j in range(i) if (sketches[i] == sketches[j]).sum() >= 25 and (sides is None or sides[i] != sides[j])]
+    assert want and connected(near_copies.alike(sketches, 25, sides)) == connected(want)
+
+
 def test_tree_links_connect_what_all_pairs_do():
     random = np.random.default_rng(6)
     core = random.integers(0, 1 << 63, 400, np.uint64)
