@@ -34,21 +34,21 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 7,
     the scattering (default: all); rows equal in them share a bucket. Nulls hash like
     any value, an empty table gives no rows, and input columns named ``shard`` or
     ``slot`` are replaced. The same table, seed and ``bucket_bytes`` give the same
-    order again. A task takes about four buckets at any size of the table.
+    order again. A task takes four buckets at most, at any size of the table.
     """
     total = docs.agg(F.sum(row_bytes(docs))).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
     names = [F.col(f"`{c}`") for c in name_columns or docs.columns]
     mark = F.xxhash64(F.lit(seed), *names)
-    scattered = docs.select(F.pmod(mark, F.lit(buckets)).alias("bucket"), mark.alias("mark"),
+    scattered = docs.select(F.pmod(mark, F.lit(buckets)).cast("int").alias("bucket"), mark.alias("mark"),
                             F.struct(*other_columns(docs, "shard", "slot")).alias("row"))
     # One row for each bucket: where its rows begin in the whole line, and the line's length.
     line = Window.orderBy("bucket")
     places = (scattered.groupBy("bucket").agg(F.count("*").alias("rows"))
               .select("bucket", (F.sum("rows").over(line) - F.col("rows")).alias("begin"),
                       F.sum("rows").over(Window.partitionBy()).alias("total")))
-    # Rows arrive in any order: sorting by hash first makes the permutation repeatable.
-    held = (scattered.repartition(-(-buckets // BUCKETS_A_TASK), "bucket").groupBy("bucket")
+    # Buckets are dealt to tasks in turn. Rows arrive in any order: sorting by hash first makes the permutation repeatable.
+    held = (scattered.repartitionById(-(-buckets // BUCKETS_A_TASK), F.col("bucket")).groupBy("bucket")
             .agg(F.sort_array(F.collect_list(F.struct("mark", "row"))).alias("rows"))
             .sortWithinPartitions("bucket")
             .select("bucket", F.shuffle("rows", F.lit(seed)).alias("rows")))
