@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scour.llm.tables import other_columns, read_table, whole_text
+from scour.llm.tables import other_columns, read_table, stored, whole_text
 from scour.session import new_work_path
 
 BUCKET_BYTES = 8 << 20
@@ -42,11 +42,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 7,
     mark = F.xxhash64(F.lit(seed), *names)
     scattered = docs.select(F.pmod(mark, F.lit(buckets)).cast("int").alias("bucket"), mark.alias("mark"),
                             F.struct(*other_columns(docs, "shard", "slot")).alias("row"))
-    # One row for each bucket: where its rows begin in the whole line, and the line's length.
+    # One row for each bucket: where its rows begin in the whole line, and the line's length. Stored, so that
+    # Spark knows its size when it plans the join and needn't shuffle the buckets again.
     line = Window.orderBy("bucket")
-    places = (scattered.groupBy("bucket").agg(F.count("*").alias("rows"))
-              .select("bucket", (F.sum("rows").over(line) - F.col("rows")).alias("begin"),
-                      F.sum("rows").over(Window.partitionBy()).alias("total")))
+    places = stored(scattered.groupBy("bucket").agg(F.count("*").alias("rows"))
+                    .select("bucket", (F.sum("rows").over(line) - F.col("rows")).alias("begin"),
+                            F.sum("rows").over(Window.partitionBy()).alias("total")), "places")
     # Buckets are dealt to tasks in turn. Rows arrive in any order: sorting by hash first makes the permutation repeatable.
     held = (scattered.repartitionById(-(-buckets // BUCKETS_A_TASK), F.col("bucket")).groupBy("bucket")
             .agg(F.sort_array(F.collect_list(F.struct("mark", "row"))).alias("rows"))
