@@ -2,11 +2,12 @@
 
 One more coordinate gives all vectors the same length, so that a larger inner product is a
 smaller distance. The index keys each vector by its nearest pivot and its distance from it.
-Sorted by that key, vectors form rings around their pivots, which are stored as blocks.
+Sorted by that key, vectors form rings around their pivots.
 
-A query takes the rings in order of the least distance that the triangle inequality
-allows, and skips those that cannot hold anything better than its k-th result. Queries
-are searched in blocks, against a bounded number of rings at a time.
+The vectors are dealt into parts of bounded size, each held by one task, and the queries go
+past every part. A query takes the rings of a part in order of the least distance that the
+triangle inequality allows, and skips those that cannot hold anything better than its k-th
+result there. The best of all parts are its results.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from scour.llm.tables import read_table, stored
 SCALE = 64
 TOP = 20
 PIVOTS = 32  # vectors taken as pivots, chosen by a hash of their id
-RING = 1024  # vectors of a block of the index
-QUERIES = 256  # of a block
-RINGS = 32  # blocks that one task searches at a time
+RING = 1024  # vectors of a ring, at most
+QUERIES = 256  # searched together
+PART = 64 * 2 ** 20  # bytes of vectors that one task holds
 
 
 def _quantise(scale: int):
@@ -66,49 +67,71 @@ def _key(pivots: dict[int, np.ndarray], longest: float):
     return key
 
 
-def _pack_rings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for (size, pivot), part in frame.groupby(["size", "pivot"], sort=False):
-            for i in range(0, len(part), RING):
-                ring = part.iloc[i:i + RING]
-                yield pd.DataFrame([(size, pivot, ring["distance"].min(), ring["distance"].max(), ring["vec_id"].to_numpy().tobytes(),
-                                     b"".join(ring["vector"]))], columns=["size", "pivot", "near", "far", "ids", "vectors"])
+def _rings(part: pd.DataFrame) -> pd.DataFrame:
+    """Vectors of one length, sorted by pivot and distance, as rings."""
+    rows = []
+    for pivot, near in part.groupby("pivot"):
+        for i in range(0, len(near), RING):
+            ring = near.iloc[i:i + RING]
+            rows.append((pivot, ring["distance"].min(), ring["distance"].max(), ring["vec_id"].to_numpy(), b"".join(ring["vector"])))
+    return pd.DataFrame(rows, columns=["pivot", "near", "far", "ids", "vectors"])
 
 
-def _pack_queries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for size, part in frame.groupby("size"):
-            for i in range(0, len(part), QUERIES):
-                block = part.iloc[i:i + QUERIES]
-                yield pd.DataFrame([(size, block["vec_id"].to_numpy().tobytes(), b"".join(block["vector"]))], columns=["size", "query_ids", "queries"])
-
-
-def search(rings: pd.DataFrame, queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, longest: float, top: int) -> list[tuple]:
-    """(query's place, vector's id, score) of each query's ``top`` best vectors among ``rings``."""
+def _search_part(pivots: dict[int, np.ndarray], longest: float, top: int):
+    """Searches the vectors of a part, which come first, for the queries that follow them."""
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rings = [], None
+        for frame in frames:
+            asked = frame["place"] >= 0
+            if not asked.all():
+                held.append(frame[~asked])
+            if not asked.any():
+                continue
+            if rings is None:
+                rings = {size: _rings(part) for size, part in pd.concat(held).groupby("size")} if held else {}
+                held.clear()
+            for size, part in frame[asked].groupby("size"):
+                for i in range(0, len(part) if size in rings else 0, QUERIES):
+                    block = part.iloc[i:i + QUERIES]
+                    ids, places = block["vec_id"].to_numpy(np.int64), block["place"].to_numpy(np.int64)
+                    table = search(rings[size], _matrix(block["vector"], size), ids, pivots.get(size, np.zeros((1, size))), longest, top)
+                    yield table.assign(place=places[table["query"]], query_id=ids[table["query"]])[["place", "query_id", "vec_id", "score"]]
+    return find
+
+
+def search(rings: pd.DataFrame, queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, longest: float, top: int) -> pd.DataFrame:
+    """``query`` (its place), ``vec_id`` and ``score`` of each query's ``top`` best vectors among ``rings``."""
     size = queries.shape[1]
     squares = (queries ** 2).sum(axis=1)
     away = distances(queries, pivots, longest, query=True)[:, rings["pivot"]]
     least = np.maximum(np.maximum(rings["near"].to_numpy() - away, away - rings["far"].to_numpy()), 0)
     # The largest inner product at that distance; the margin covers rounding.
     most = (squares[:, None] + longest - least ** 2) / 2 + 1e-6 * (1 + squares[:, None] + longest)
-    best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in queries]
-    limit = np.full(len(queries), -np.inf)
+    limit = np.full(len(queries), -1e300)
+    places, names, values = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     for ring in np.argsort(least.mean(axis=0), kind="stable"):
         open_ = np.flatnonzero(most[:, ring] >= limit)
         if not len(open_):
             continue
-        ids = np.frombuffer(rings["ids"].iloc[ring], np.int64)
+        ids = rings["ids"].iloc[ring]
         scores = queries[open_] @ _matrix([rings["vectors"].iloc[ring]], size).T
-        scores[ids == query_ids[open_, None]] = -np.inf
-        for row in np.flatnonzero(scores.max(axis=1) >= np.maximum(limit[open_], -1e300)):
-            query = open_[row]
-            new = np.flatnonzero(scores[row] >= max(limit[query], -1e300))
-            names, values = np.append(best[query][0], ids[new]), np.append(best[query][1], scores[row, new])
-            order = np.lexsort((names, -values))[:top]
-            best[query] = names[order], values[order]
-            if len(order) == top:
-                limit[query] = values[order[-1]]
-    return [(q, int(n), int(v)) for q, (names, values) in enumerate(best) for n, v in zip(names, values)]
+        own = np.flatnonzero(np.isin(ids, query_ids))
+        scores[:, own] = np.where(ids[own] == query_ids[open_, None], -np.inf, scores[:, own])
+        good = scores >= limit[open_, None]
+        if len(ids) > top and good.sum() > 2 * top * len(open_):
+            limit[open_] = np.maximum(limit[open_], np.partition(scores, -top, axis=1)[:, -top])
+            good = scores >= limit[open_, None]
+        row, column = np.divmod(np.flatnonzero(good), len(ids))
+        if not len(row):
+            continue
+        places, names, values = np.append(places, open_[row]), np.append(names, ids[column]), np.append(values, scores[row, column])
+        order = np.lexsort((names, -values, places))
+        starts = np.searchsorted(places[order], np.arange(len(queries)))
+        rank = np.arange(len(order)) - starts[places[order]]
+        places, names, values = (part[order[rank < top]] for part in (places, names, values))
+        ends = np.cumsum(held := np.bincount(places, minlength=len(queries)))
+        limit[held == top] = np.maximum(limit[held == top], values[ends[held == top] - 1])
+    return pd.DataFrame({"query": places, "vec_id": names, "score": values.astype(np.int64)})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, scale: int = SCALE) -> DataFrame:
@@ -121,29 +144,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, scale: int =
     """
     schema = "vec_id long, size int, square double, vector binary"
     held = stored(vectors.select("vec_id", "vector").mapInArrow(_quantise(scale), schema), "vectors")
-    asked = queries.select("vec_id", "vector").mapInArrow(_quantise(scale), schema)
-    longest = held.agg(F.max("square")).first()[0] or 0.0
+    longest, count, width = held.agg(F.max("square"), F.count("*"), F.sum(F.octet_length("vector"))).first()
+    longest = longest or 0.0
     chosen = held.select("size", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas().drop_duplicates()
     pivots = {size: _matrix(part["vector"], size) for size, part in chosen.groupby("size")}
-    keyed = held.mapInPandas(_key(pivots, longest), "vec_id long, size int, pivot int, distance double, vector binary")
-    order = ["size", "pivot", "distance", "vec_id"]
-    rings = stored(keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInPandas(_pack_rings, "size int, pivot int, near double, far double, ids binary, vectors binary"), "rings")
-    parts = max(1, -(-rings.count() // RINGS))
-    blocks = stored(asked.mapInPandas(_pack_queries, "size int, query_ids binary, queries binary")
-                    .withColumn("block", F.monotonically_increasing_id()), "queries")
-    pairs = (blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-             .join(rings.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")), ["size", "part"]))
-
-    def find(group: pd.DataFrame) -> pd.DataFrame:
-        first, size = group.iloc[0], int(group["size"].iloc[0])
-        query_ids = np.frombuffer(first["query_ids"], np.int64)
-        found = search(group, _matrix([first["queries"]], size), query_ids, pivots.get(size, np.zeros((1, size))), longest, top)
-        table = pd.DataFrame(found, columns=["place", "vec_id", "score"])
-        return table.assign(block=first["block"], query_id=query_ids[table["place"].to_numpy(np.int64)])[["block", "place", "query_id", "vec_id", "score"]]
-
-    found = pairs.groupBy("block", "part").applyInPandas(find, "block long, place int, query_id long, vec_id long, score long")
-    ranking = Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id")
+    # Small tables are dealt to all cores too, but not in parts of less than a ring.
+    parts = max(1, -(-(width or 0) // PART), min(held.sparkSession.sparkContext.defaultParallelism, count // RING))
+    key, keyed = _key(pivots, longest), "vec_id long, size int, pivot int, distance double, vector binary"
+    asked = stored(queries.select("vec_id", "vector").mapInArrow(_quantise(scale), schema).mapInPandas(key, keyed)
+                   .withColumn("place", F.monotonically_increasing_id()), "queries")
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    rows = (held.mapInPandas(key, keyed).select("*", F.lit(-1).cast("long").alias("place"), part.alias("part"))
+            .unionByName(asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))))
+    found = (rows.repartitionById(parts, "part").sortWithinPartitions(F.col("place") >= 0, "size", "pivot", "distance")
+             .mapInPandas(_search_part(pivots, longest, top), "place long, query_id long, vec_id long, score long"))
+    ranking = Window.partitionBy("place").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -216,6 +216,23 @@ def test_nearest(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_nearest_in_many_parts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nearest, "PART", 2000)
+    monkeypatch.setattr(nearest, "RING", 7)
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(300, 4))
+    vectors[100:200] = vectors[100]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = nearest.nearest(table, table.where("vec_id % 3 = 0"), top=5)
+    whole = np.floor(64 * vectors)
+    want = {(q, k, int(i), int(whole[i] @ whole[q])) for q in range(0, 300, 3)
+            for k, i in enumerate([i for i in np.lexsort((np.arange(300), -(whole @ whole[q]))) if i != q][:5], 1)}
+    assert {tuple(r) for r in found.collect()} == want
+    # Queries go to every part: gathering these copies for a broadcast would fill the driver.
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_ids_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
