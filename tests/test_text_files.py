@@ -1,5 +1,7 @@
 """Text files as line tables: positions, splits, and a report straight from text."""
 
+import re
+
 import pytest
 
 from scour.__main__ import main
@@ -40,6 +42,13 @@ def test_positions_in_files_of_many_splits(spark, tmp_path, small_splits):
     assert {(r.file_name, r.byte_offset): r.line for r in rows} == want
 
 
+def test_text_is_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.txt").write_text("x\ny\n", encoding="utf-8")
+    read_text_files(spark, str(tmp_path)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(line|value)#", columns)]
+
+
 def test_report_from_text_files(spark, tmp_path):
     (tmp_path / "skills.txt").write_text("Spark,Java\nspark\n", encoding="utf-8")
     out = str(tmp_path / "out")
