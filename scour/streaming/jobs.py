@@ -39,13 +39,14 @@ def take_lines_once(stream: DataFrame) -> DataFrame:
 
 
 def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], out: str, checkpoint: str,
-           available_now: bool, processing_time: str) -> StreamingQuery:
+           available_now: bool, processing_time: str, stage: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Hand each micro-batch to ``handle``, after ``stage``, which runs once however many tables ``handle`` writes."""
     if folder_names(stream.sparkSession, out) and not folder_names(stream.sparkSession, checkpoint):
         # Micro-batches would count from 0 again and be taken for those written already.
         raise ValueError(f"{out} holds results of another checkpoint; a new checkpoint needs a new output folder")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = (stage(batch) if stage else batch).persist()
         try:
             # A repeated micro-batch may find its rows written already; its state must be updated all the same.
             batch.count()
@@ -93,15 +94,18 @@ def _posting_stream(stream: DataFrame, out: str, checkpoint: str, stage, columns
     rejected lines with their rule to ``out/rejects``, running counts to ``out/counts``."""
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = stage(batch)
+    def parsed(batch: DataFrame) -> DataFrame:
+        # Only rejected lines are written as they came.
+        return stage(batch).select(*columns, "file_name", "byte_offset", "rule", F.when(F.col("rule").isNotNull(), F.col("line")).alias("line"))
+
+    def handle(staged: DataFrame, batch_id: int) -> None:
         write_appended(staged.filter(F.col("rule").isNull()).select(*columns), f"{out}/rows", batch_id)
         write_appended(staged.filter(F.col("rule").isNotNull()).select("file_name", "byte_offset", "line", "rule"),
                        f"{out}/rejects", batch_id)
         write_merged(spark, _rule_counts(staged, postings.CLEAN_RULES), f"{out}/counts", batch_id,
                      COUNTS_SCHEMA, _sum_counts)
 
-    return _start(stream, handle, out, checkpoint, available_now, processing_time)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time, parsed)
 
 
 def postings_clean_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -139,8 +143,11 @@ def postings_flatten_stream(stream: DataFrame, out: str, checkpoint: str, availa
     lines to ``out/malformed``, running counts in ``out/counts``."""
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = results.flatten_results(results.parse_results(batch))
+    def parsed(batch: DataFrame) -> DataFrame:
+        return results.flatten_results(results.parse_results(batch)).select(
+            *results.RESULT_COLUMNS, "file_name", "byte_offset", "rule", F.when(F.col("rule") == "malformed", F.col("line")).alias("line"))
+
+    def handle(staged: DataFrame, batch_id: int) -> None:
         write_appended(staged.filter(F.col("rule").isNull()).select(*results.RESULT_COLUMNS),
                        f"{out}/rows", batch_id)
         write_appended(staged.filter(F.col("rule") == "malformed").select("file_name", "byte_offset", "line"),
@@ -148,7 +155,7 @@ def postings_flatten_stream(stream: DataFrame, out: str, checkpoint: str, availa
         write_merged(spark, _rule_counts(staged, results.FLATTEN_RULES), f"{out}/counts", batch_id,
                      COUNTS_SCHEMA, _sum_counts)
 
-    return _start(stream, handle, out, checkpoint, available_now, processing_time)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time, parsed)
 
 
 def read_flattened(spark: SparkSession, out: str) -> DataFrame:
@@ -163,15 +170,17 @@ def hotels_drop_sparse_stream(stream: DataFrame, out: str, checkpoint: str, avai
                               processing_time: str = "1 minute") -> StreamingQuery:
     """Filter hotel lines as they arrive: rows with at most three missing fields to
     ``out/rows``, malformed and sparse lines with their reason to ``out/rejects``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = hotels.split_hotel_lines(batch).filter(F.col("kind").isin("data", "malformed"))
-        staged = staged.withColumn("reason", hotels.sparse_rule())
+    def split(batch: DataFrame) -> DataFrame:
+        rows = hotels.split_hotel_lines(batch).filter(F.col("kind").isin("data", "malformed"))
+        return rows.withColumn("reason", hotels.sparse_rule())
+
+    def handle(staged: DataFrame, batch_id: int) -> None:
         write_appended(staged.filter(F.col("reason").isNull()).select(*hotels.HOTEL_COLUMNS),
                        f"{out}/rows", batch_id)
         write_appended(staged.filter(F.col("reason").isNotNull())
                        .select("file_name", "byte_offset", "line", "reason"), f"{out}/rejects", batch_id)
 
-    return _start(stream, handle, out, checkpoint, available_now, processing_time)
+    return _start(stream, handle, out, checkpoint, available_now, processing_time, split)
 
 
 def read_sparse_kept(spark: SparkSession, out: str) -> DataFrame:

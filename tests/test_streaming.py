@@ -63,6 +63,23 @@ def test_clean_stream_equals_batch_and_survives_restart(spark, tmp_path, posting
     assert counts == audit
 
 
+def test_lines_are_parsed_once(spark, tmp_path, posting_batches, monkeypatch):
+    folder, parse, seen = str(tmp_path), postings.parse_records, spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    monkeypatch.setattr(postings, "parse_records", lambda lines: parse(lines.mapInPandas(count, lines.schema)))
+    _arrivals(spark, folder, posting_batches)
+    for job in jobs.postings_clean_stream, jobs.postings_curated_stream:
+        seen.value = 0
+        out = os.path.join(folder, job.__name__)
+        _run(spark, job, _flat(folder), f"{out}/out", f"{out}/chk")
+        assert seen.value == len({(r["file_name"], r["byte_offset"]) for b in posting_batches for r in b})
+
+
 def test_running_totals_and_snapshot(spark, tmp_path):
     folder = str(tmp_path)
     early = line_rows(EXPORT, "hotels/a.csv", loaded_at=dt.datetime(2019, 1, 1))
