@@ -36,7 +36,8 @@ _END = "__scour_end_of_object__"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = (r"(?<![\w.+\-])(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+\-]?[0-9]++)?|[eE][+\-]?[0-9]++)|-0)"
            r"(?=[ \t\r\n]*+[,\]}])")
-_MAYBE_NUMBER = r"[0-9][.eE][0-9+\-]|-0(?![0-9])"
+# Two searches, the second only for texts with "-0", are faster than one for either.
+_MAYBE_NUMBER, _MAYBE_ZERO = r"[0-9][.eE][0-9+\-]", "-0(?![0-9])"
 _MARK = "\ufdd0number:"  # begins with a code point that no text may hold
 _BREAK = "\x01"  # never occurs unescaped in valid JSON
 
@@ -63,7 +64,8 @@ def _marked_numbers(text: Column) -> Column:
     split = F.regexp_replace(text, f"({_STRING})|({_NUMBER})", f"$1{_BREAK}$2{_BREAK}")
     whole = F.replace(split, F.lit(_BREAK * 2), F.lit(""))
     marked = F.regexp_replace(whole, f"{_BREAK}([^{_BREAK}]++){_BREAK}", f'"{_MARK}$1"')
-    return F.when(text.rlike(_MAYBE_NUMBER) & ~text.contains(_BREAK), marked).otherwise(text)
+    maybe = text.rlike(_MAYBE_NUMBER) | (text.contains("-0") & text.rlike(_MAYBE_ZERO))
+    return F.when(maybe & ~text.contains(_BREAK), marked).otherwise(text)
 
 
 def field_text(field: Column) -> Column:

@@ -19,7 +19,17 @@ def col_of(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Strip U+0000-U+0020 from both ends."""
-    return F.btrim(col_of(c), F.lit(ASCII_BLANKS))
+    c = col_of(c)
+    return F.when((c >= "!") & (last_byte(c) > F.lit(b" ")), c).otherwise(F.btrim(c, F.lit(ASCII_BLANKS)))
+
+
+def last_byte(c: Column) -> Column:
+    """The last byte of a text, empty for an empty one.
+
+    Trims for given characters walk through a whole text, however long, so callers look here first whether there is
+    anything to trim. In UTF-8 only ASCII characters have bytes below 0x80.
+    """
+    return F.substring(c.cast("binary"), -1, 1)
 
 
 def delete_chars(c: Column | str, chars: str) -> Column:
@@ -28,5 +38,6 @@ def delete_chars(c: Column | str, chars: str) -> Column:
 
 
 def strip_line_breaks(c: Column | str) -> Column:
-    """Delete CR and LF, leaving no space in their place."""
-    return delete_chars(c, "\r\n")
+    """Delete CR and LF, leaving no space in their place. Texts without them, nearly all, are only searched."""
+    c = col_of(c)
+    return F.when(c.contains("\n") | c.contains("\r"), delete_chars(c, "\r\n")).otherwise(c)

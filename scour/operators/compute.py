@@ -11,6 +11,8 @@ row, inside the same pipelined stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,17 @@ def with_computed_columns(df: DataFrame, columns: list[Column], keep: list[str]
     expressions), all evaluated exactly once per row behind one generator."""
     kept = list(df.columns if keep is None else keep)
     return df.select(*kept, computed(columns))
+
+
+def each_text(texts: Sequence[Column], change: Callable[[Column], Column]) -> Column:
+    """An array of ``texts``, each changed alike.
+
+    Written out column by column, a change to a dozen fields becomes one Java method of more than 8000 bytes, which
+    the JVM never compiles to machine code. Here it is one small expression, whatever the number of fields.
+    """
+    return F.transform(F.array(*texts), change)
+
+
+def items(array: str, names: Sequence[str]) -> list[Column]:
+    """The items of column ``array`` as columns ``names``."""
+    return [F.col(array)[i].alias(name) for i, name in enumerate(names)]

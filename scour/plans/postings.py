@@ -38,7 +38,7 @@ from scour.functions.dates import ISO_LAYOUT, date_layout, parse_layout_date
 from scour.functions.json import field_text, object_of, parse_wrapped, text_struct, with_json_object
 from scour.functions.numbers import digits_value
 from scour.functions.text import SKILL_BRACKETS, delete_chars, strip_blanks, strip_line_breaks
-from scour.operators.compute import computed
+from scour.operators.compute import computed, each_text, items
 from scour.operators.quality import any_contains, any_token, audit_counts, first_failing_rule, write_counted
 from scour.operators.strict import stop_at
 from scour.sources.delimited import read_delimited, write_delimited
@@ -96,8 +96,7 @@ def _parse_expressions() -> list[tuple[Column, Column]]:
 @functools.cache
 def _field_expressions() -> Column:
     detail = F.coalesce(F.col("_post.detail"), F.col("_inner"))
-    return computed([field_text(F.col("_post.name")).alias("title")]
-                    + [field_text(detail.getField(key)).alias(name) for key, name in DETAIL_FIELDS])
+    return computed([each_text([F.col("_post.name")] + [detail.getField(key) for key in DETAIL_KEYS], field_text).alias("_fields")])
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         columns = rec.columns
         rec = rec.select(*columns, generator).select(*columns, checked)
     keep = [c for c in rec.columns if c not in ("_as_text", "_inner")]
-    return rec.select(*rec.columns, _field_expressions()).select(*keep, *POSTING_COLUMNS)
+    return rec.select(*rec.columns, _field_expressions()).select(*keep, *items("_fields", POSTING_COLUMNS))
 
 
 # The stage expressions below name columns only, so each is built once per process
@@ -120,16 +119,16 @@ def parse_records(lines: DataFrame) -> DataFrame:
 # setting up a job.
 
 @functools.cache
-def _clean_expressions() -> tuple[tuple[Column, ...], Column]:
-    unbroken = tuple(strip_line_breaks(F.coalesce(F.col(c), F.lit(""))).alias(c) for c in POSTING_COLUMNS)
+def _clean_expressions() -> tuple[Column, Column]:
+    unbroken = each_text([F.coalesce(F.col(c), F.lit("")) for c in POSTING_COLUMNS], strip_line_breaks)
+    field = {c: F.col("_unbroken")[i] for i, c in enumerate(POSTING_COLUMNS)}
     rule = first_failing_rule([
         ("malformed", F.col("_post").isNull()),
-        ("incomplete", any_token(POSTING_COLUMNS)),
-        ("negative_salary", any_contains(["salary_max", "salary_min"], "-")),
+        ("incomplete", any_token(list(field.values()))),
+        ("negative_salary", any_contains([field["salary_max"], field["salary_min"]], "-")),
     ])
-    tidy = [strip_blanks(delete_chars(F.col(c), SKILL_BRACKETS) if c == "skills" else F.col(c)).alias(c)
-            for c in POSTING_COLUMNS]
-    return unbroken, computed([rule.alias("rule"), *tidy])
+    tidy = each_text([delete_chars(text, SKILL_BRACKETS) if c == "skills" else text for c, text in field.items()], strip_blanks)
+    return computed([unbroken.alias("_unbroken")]), computed([rule.alias("rule"), tidy.alias("_tidy")])
 
 
 def clean_postings(parsed: DataFrame) -> DataFrame:
@@ -143,7 +142,7 @@ def clean_postings(parsed: DataFrame) -> DataFrame:
     """
     keep = [c for c in parsed.columns if c not in POSTING_COLUMNS]
     unbroken, rule_and_fields = _clean_expressions()
-    return parsed.select(*keep, *unbroken).select(*keep, rule_and_fields)
+    return parsed.select(*keep, unbroken).select(*keep, rule_and_fields).select(*keep, "rule", *items("_tidy", POSTING_COLUMNS))
 
 
 @functools.cache

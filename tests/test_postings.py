@@ -1,9 +1,12 @@
 import json
 import os
+import re
 
 import pytest
 
+from scour.functions.text import strip_blanks, strip_line_breaks
 from scour.plans import posting_reports, postings, results
+from scour.sources.lines import framed_text, read_table
 from tests import brute
 from tests.conftest import as_multiset, line_rows, read_rows, write_tables
 
@@ -156,3 +159,26 @@ def test_file_check_framing_rules(spark, tmp_path):
            for r in postings.posting_dump_file_check(spark, folder).collect()}
     assert got == {"dump/closed.json": (6, 2, 0, True, True), "dump/open.json": (3, 2, 1, True, False),
                    "dump/no_open.json": (2, 1, 0, False, True)}
+
+
+def test_cleaning_compiles_to_machine_code(spark, tmp_path, capsys):
+    root = write_tables(spark, str(tmp_path), posting_dump_lines=line_rows(FEED_B))
+    lines = read_table(spark, root, "posting_dump_lines")
+    for stage in lambda rows: postings.clean_postings(postings.parse_records(rows)), postings.curate:
+        capsys.readouterr()
+        stage(lines).explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000  # the JVM only interprets larger methods
+
+
+def test_ends_and_breaks_of_texts(spark):
+    texts = [None, "", " ", ",", ",,", ", \r", "a,", "a, \t\r", "a\x00", "\x00a", "\x1f職\x20", "職", "職,", "　a　", "a\r\nb", "\r", "a\n", "!", "é,\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", framed_text("t").alias("framed"), strip_blanks("t").alias("stripped"), strip_line_breaks("t").alias("unbroken")).collect()
+    for t, framed, stripped, unbroken in rows:
+        if t is None:
+            assert framed is stripped is unbroken is None
+            continue
+        assert framed == t.rstrip(" \t\r").removesuffix(",")
+        assert stripped == t.strip("".join(map(chr, range(0x21))))
+        assert unbroken == t.replace("\r", "").replace("\n", "")
